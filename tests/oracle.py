@@ -28,26 +28,34 @@ def duckdb_rows(sql: str, tables_dir: str):
     return rel.columns, rel.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v if digits is None else round(v, digits)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return _norm(v.asDict())
+        return _norm(v.asDict(), digits)
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(type(x).__name__), repr(x)) for x in row)
+def _sort_key(row):
+    return tuple((x is None, type(x).__name__, repr(_norm(x, 3))) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def compare(df, sql: str, tables_dir: str):
@@ -61,6 +69,8 @@ def compare(df, sql: str, tables_dir: str):
     want = normalized(expected)
     if len(got) != len(want):
         problems.append(f"row count spark {len(got)} vs sql {len(want)}")
+    if len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want)):
+        return problems
     if got != want:
         gs, ws = set(got), set(want)
         only_g = [r for r in got if r not in ws][:3]
