@@ -133,3 +133,10 @@ def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy(weekday_name("end").alias("weekday"), hour_label("end").alias("hour")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
+
+
+def session_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the valid rows into a fresh sessions table keyed by id; return the merged table."""
+    from ..streaming.merge import merge_sessions
+
+    return merge_sessions(spark, run_folder(spark, "sessions_table"), 0, valid(spark, tables_dir))
