@@ -18,6 +18,11 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def odd_dir() -> str:
+    """The small table set with nulls, repeated rows and repeated keys."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "odd")
+
+
 def duckdb_rows(sql: str, tables_dir: str):
     con = duckdb.connect()
     for t in TABLES:
