@@ -218,7 +218,8 @@ def extract_matches(pages: DataFrame, matchers, with_text: bool = False) -> Data
                     out["text"].append(visible_text(nodes))
                     out["attr"].append(None)
                     out["parents"].append({})
-            yield pd.DataFrame(out)
+            if out["page_id"]:
+                yield pd.DataFrame(out)
 
     return pages.select("page_id", "html").mapInPandas(run, MATCH_SCHEMA)
 

@@ -64,15 +64,30 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Stand-in the CSV reader gives a quoted empty field, so it is not taken for a null
+# (an unquoted empty field); it is turned back into "" right after reading.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a CSV file set written by :func:`export_csv`."""
-    return (
+    """Read back a CSV file set written by :func:`export_csv`; null and "" stay distinct."""
+    from pyspark.sql import functions as F
+
+    df = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by=("provider",)) -> None:
