@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import has_text, html_escape
-from ..runtime import bounded_dimension
+from ..runtime import broadcast_if_small
 from ..sources.listings import listing_entries, slot_text
 
 CATALOG_FIELDS = ["phone", "email", "site", "address"]
@@ -98,7 +98,7 @@ def normalize_listings(listings: DataFrame, providers: DataFrame) -> DataFrame:
     and ``address_slot_missing`` (the entry is too short to hold its address).
     """
     entries = listing_entries(listings)
-    prov = bounded_dimension(providers.select("provider", "layout"))
+    prov = broadcast_if_small(providers.select("provider", "layout"))
     e = entries.join(prov, "provider", "left")
     cols = {}
     for field in CATALOG_FIELDS:
@@ -204,7 +204,7 @@ POPUP_SEPARATOR = "<br>"
 
 def marker_rows(cat: DataFrame, providers: DataFrame) -> DataFrame:
     """One styled marker per mapped venue: colour, tooltip and HTML popup text."""
-    prov = bounded_dimension(providers.select("provider", "color", "popup_fields"))
+    prov = broadcast_if_small(providers.select("provider", "color", "popup_fields"))
     m = mappable(cat).join(prov, "provider")
 
     def value_of(name):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import bbox, contains_point
 from ..functions.text import match_key, ustrip
-from ..runtime import bounded_dimension
+from ..runtime import bounded_dimension, broadcast_if_small
 
 PLACE_COLUMNS = [
     "formatted_address", "latitude", "longitude", "postal_code", "city",
@@ -28,6 +28,21 @@ PREFERRED_COUNTRY = "France"
 CELL_DEGREES = 1.0
 
 
+def venue_keys(df: DataFrame, source: str = "location") -> DataFrame:
+    """Distinct raw venue texts with their lookup text (stripped of surrounding white space).
+
+    Deduplicating the raw values first lets every task combine its rows
+    before the shuffle, and the strip runs once per distinct text instead of
+    once per session row.
+    """
+    return (
+        df.select(F.col(source).alias("location"))
+        .where(F.col("location").isNotNull())
+        .distinct()
+        .withColumn("address", ustrip("location"))
+    )
+
+
 def distinct_addresses(df: DataFrame) -> DataFrame:
     """Distinct lookup texts: ``address`` if the frame has one, else ``location``.
 
@@ -35,11 +50,7 @@ def distinct_addresses(df: DataFrame) -> DataFrame:
     results are dropped. Inner spacing and case are kept.
     """
     source = "address" if "address" in df.columns else "location"
-    return (
-        df.select(ustrip(source).alias("address"))
-        .where(F.col("address").isNotNull() & (F.col("address") != ""))
-        .distinct()
-    )
+    return venue_keys(df, source).where(F.col("address") != "").select("address").distinct()
 
 
 def best_gazetteer_places(gazetteer: DataFrame, prefer_country: str = PREFERRED_COUNTRY) -> DataFrame:
@@ -73,16 +84,16 @@ def geocode_addresses(addresses: DataFrame, gazetteer: DataFrame, prefer_country
     )
 
 
-def attach_by_stripped_location(sessions: DataFrame, dim: DataFrame, columns) -> DataFrame:
-    """Left-join a per-address dimension on the stripped ``location``; row count unchanged.
+def attach_by_location(sessions: DataFrame, dim: DataFrame, columns) -> DataFrame:
+    """Left-join a per-venue dimension on the exact ``location``; row count unchanged.
 
     The dimension holds one row per distinct venue text, so it is
-    materialised, measured and broadcast when small; session rows are not
-    shuffled in that case.
+    materialised, measured and broadcast when small; session rows are then
+    not shuffled. Null locations match nothing and get null columns.
     """
-    dim = bounded_dimension(dim.select(F.col("address").alias("__key"), *columns))
-    joined = sessions.withColumn("__key", ustrip("location")).join(dim, "__key", "left")
-    return joined.select(*sessions.columns, *columns)
+    dim = bounded_dimension(dim.select(F.col("location").alias("__loc"), *columns))
+    joined = sessions.join(dim, sessions["location"] == dim["__loc"], "left")
+    return joined.select(*[sessions[c] for c in sessions.columns], *columns)
 
 
 def distinct_coordinates(df: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def reverse_geocode(points: DataFrame, boundaries: DataFrame, cell: float = CELL
     bounding-box test, then even-odd ray casting over all rings. When
     several polygons contain a point, the smallest boundary_id wins.
     """
-    cells = bounded_dimension(boundary_cells(boundaries, cell))
+    cells = broadcast_if_small(boundary_cells(boundaries, cell))
     pts = points.select("latitude", "longitude").withColumns(
         {
             "cell_x": F.floor(F.col("longitude") / cell),
@@ -156,9 +167,19 @@ def point_subdivisions(points: DataFrame, boundaries: DataFrame, codes: DataFram
 
 
 def venue_dimension(cleaned: DataFrame, gazetteer: DataFrame, boundaries=None, codes=None) -> DataFrame:
-    """One row per distinct stripped venue text with its place (and admin) columns."""
-    geo = geocode_addresses(distinct_addresses(cleaned), gazetteer)
-    if boundaries is None:
-        return geo
-    pts = point_subdivisions(distinct_coordinates(geo), boundaries, codes)
-    return geo.join(pts, ["latitude", "longitude"], "left").select("address", *PLACE_COLUMNS, *ADMIN_COLUMNS)
+    """One row per distinct raw venue text with the place (and admin) columns of its stripped text.
+
+    Blank texts are kept as keys with null places, so the dimension covers
+    every non-null location of the log.
+    """
+    keys = venue_keys(cleaned)
+    places = best_gazetteer_places(gazetteer)
+    geo = (
+        keys.withColumn("match_key", F.when(F.col("address") != "", match_key("address")))
+        .join(places, "match_key", "left")
+        .select("location", "address", *PLACE_COLUMNS)
+    )
+    if boundaries is not None:
+        pts = point_subdivisions(distinct_coordinates(geo), boundaries, codes)
+        geo = geo.join(pts, ["latitude", "longitude"], "left").select("location", "address", *PLACE_COLUMNS, *ADMIN_COLUMNS)
+    return geo

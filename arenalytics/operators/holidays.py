@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import after_first_hyphen
-from ..runtime import bounded_dimension
+from ..runtime import broadcast_if_small
 
 
 def holiday_days(calendar: DataFrame) -> DataFrame:
@@ -30,6 +30,6 @@ def holiday_flag(national: str = "national", regions: str = "regions", code: str
 
 def flag_holidays(df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``is_holiday``; false when the date or country is missing or unknown."""
-    days = bounded_dimension(holiday_days(calendar))
+    days = broadcast_if_small(holiday_days(calendar))
     joined = df.join(days, ["country_iso2", "date"], "left")
     return joined.select(*df.columns, holiday_flag().alias("is_holiday"))

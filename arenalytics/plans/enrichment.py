@@ -17,7 +17,7 @@ from ..operators import attendance as att
 from ..operators import cleaning
 from ..operators import geocoding as geo
 from ..operators.holidays import flag_holidays, holiday_days, holiday_flag
-from ..runtime import bounded_dimension, run_folder
+from ..runtime import broadcast_if_small, run_folder
 from ..sources import sinks
 from ..tables import read_table
 from . import sessions
@@ -42,11 +42,13 @@ def distinct_venue_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geocode_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return venue_places(spark, tables_dir)
+    """Best gazetteer place of each distinct stripped venue text; misses keep null fields."""
+    addresses = distinct_venue_addresses(spark, tables_dir)
+    return geo.geocode_addresses(addresses, _gazetteer(spark, tables_dir))
 
 
 def attach_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.attach_by_stripped_location(
+    return geo.attach_by_location(
         sessions.cleaned(spark, tables_dir), venue_places(spark, tables_dir), geo.PLACE_COLUMNS
     )
 
@@ -56,6 +58,7 @@ def distinct_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.distinct_coordinates(venue_places(spark, tables_dir))
 
 
+
 def reverse_geocode_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = geo.distinct_coordinates(venue_places(spark, tables_dir))
     return geo.reverse_geocode(pts, read_table(spark, tables_dir, "boundaries"))
@@ -67,7 +70,7 @@ def subdivision_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_subdivisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.attach_by_stripped_location(
+    return geo.attach_by_location(
         sessions.cleaned(spark, tables_dir),
         venue_places(spark, tables_dir, with_admin=True),
         geo.PLACE_COLUMNS + geo.ADMIN_COLUMNS,
@@ -112,7 +115,7 @@ def _per_venue(cleaned: DataFrame, *keys) -> DataFrame:
 
 
 def _with_dim(agg: DataFrame, dim: DataFrame, columns) -> DataFrame:
-    return geo.attach_by_stripped_location(agg, dim, columns)
+    return geo.attach_by_location(agg, dim, columns)
 
 
 def geocode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def approx_geocode_coverage(spark: SparkSession, tables_dir: str, rsd: float = 0
     broadcast join, then each task folds its rows into fixed-size sketches.
     """
     cleaned = sessions.cleaned(spark, tables_dir)
-    rows = geo.attach_by_stripped_location(cleaned, venue_places(spark, tables_dir), ["latitude", "longitude"])
+    rows = geo.attach_by_location(cleaned, venue_places(spark, tables_dir), ["latitude", "longitude"])
     key = ustrip("location")
     has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return rows.agg(
@@ -196,7 +199,7 @@ def _holiday_days_of_venues(spark, tables_dir, base: DataFrame, *keys) -> DataFr
         venue_places(spark, tables_dir, with_admin=True),
         ["country", "country_iso2", "iso_3166_2"],
     )
-    days = bounded_dimension(holiday_days(read_table(spark, tables_dir, "holiday_calendar")))
+    days = broadcast_if_small(holiday_days(read_table(spark, tables_dir, "holiday_calendar")))
     return per.join(days, ["country_iso2", "date"], "left").withColumn("is_holiday", holiday_flag())
 
 

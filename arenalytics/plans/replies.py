@@ -24,5 +24,7 @@ def resolve_lookup_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_places_from_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place columns for every cleaned session from the resolved geocoder reply of its venue text."""
+    cleaned = sessions.cleaned(spark, tables_dir)
     places = rep.resolved_places(read_table(spark, tables_dir, "lookup_replies"))
-    return geo.attach_by_stripped_location(sessions.cleaned(spark, tables_dir), places, geo.PLACE_COLUMNS)
+    dim = geo.venue_keys(cleaned).join(places, "address", "left")
+    return geo.attach_by_location(cleaned, dim, geo.PLACE_COLUMNS)

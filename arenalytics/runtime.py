@@ -35,14 +35,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and continue from the written copy.
 
-    This cuts the lineage, so a lost executor does not force recomputation of
-    the whole upstream plan, and a value computed once is read many times.
+    One job computes the plan once; the returned frame reads the files, so
+    its lineage is cut (a lost executor does not recompute the upstream
+    plan) and a value computed once can be read many times. Unlike an RDD
+    checkpoint, which runs the plan a second time to write it, this costs a
+    single pass.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_dimension(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -51,5 +56,14 @@ def bounded_dimension(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     The row count is measured on the materialised copy; above ``limit`` the
     dimension is returned unmarked and joins against it are shuffled.
     """
-    dim = materialize(dim)
+    dim = materialize(dim, "dimension")
+    return F.broadcast(dim) if dim.count() <= limit else dim
+
+
+def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a cheaply recomputed dimension for broadcast after counting its rows.
+
+    For dimensions derived from small reference tables (calendar, polygons,
+    providers); no copy is written, the count is the size proof.
+    """
     return F.broadcast(dim) if dim.count() <= limit else dim
