@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Internal test sites whose sessions are not customer play.
 TEST_SITES = (
@@ -64,21 +65,32 @@ def drop_incomplete(df: DataFrame, columns) -> DataFrame:
     return df.select(*columns).na.drop("any")
 
 
-def positive_duration(col: str = "duration") -> Column:
-    """Duration strictly above zero; null (and NaN for float columns) fails."""
+def positive_duration(col: str = "duration", floating: bool = False) -> Column:
+    """Duration strictly above zero; null fails, and so does NaN for float columns.
+
+    Spark orders NaN above every number, so ``NaN > 0`` is true; the guard
+    is only needed (and only added) when the column is floating point.
+    """
     c = F.col(col)
-    return c.isNotNull() & ~F.isnan(c) & (c > 0)
+    ok = c.isNotNull() & (c > 0)
+    return ok & ~F.isnan(c) if floating else ok
+
+
+def _is_floating(df: DataFrame, col: str) -> bool:
+    return isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType))
 
 
 def strict_validity(
-    states=ERROR_STATES, sentinel=SENTINEL_TIME, low: int = 0, high: int = MAX_DURATION
+    states=ERROR_STATES, sentinel=SENTINEL_TIME, low: int = 0, high: int = MAX_DURATION, floating: bool = False
 ) -> Column:
     """All validity rules together: no error state, no placeholder time, ``low < duration < high``."""
     state_ok = not_in_keep_null("state", states)
     sentinel_lit = F.lit(sentinel).cast("timestamp_ntz")
     times_ok = ~F.col("start").eqNullSafe(sentinel_lit) & ~F.col("end").eqNullSafe(sentinel_lit)
     d = F.col("duration")
-    duration_ok = d.isNotNull() & ~F.isnan(d) & (d > low) & (d < high)
+    duration_ok = d.isNotNull() & (d > low) & (d < high)
+    if floating:
+        duration_ok = duration_ok & ~F.isnan(d)
     return state_ok & times_ok & duration_ok
 
 
@@ -88,7 +100,8 @@ def valid_sessions(df: DataFrame, strict: bool = False) -> DataFrame:
     By default only a positive duration is required; ``strict=True`` also
     removes error states, placeholder times and durations of an hour or more.
     """
-    return df.where(strict_validity() if strict else positive_duration())
+    floating = _is_floating(df, "duration")
+    return df.where(strict_validity(floating=floating) if strict else positive_duration(floating=floating))
 
 
 def year_range(col: str, first_year: int, last_year: int) -> Column:
