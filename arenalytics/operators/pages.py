@@ -220,6 +220,19 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """``latest_pages`` without the HTML: which page_id is current for each URL.
+
+    Aggregates narrow columns only, so choosing the current fetch never
+    moves page bodies across the network.
+    """
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "provider")).alias("p"))
+    return latest.select(
+        F.col("p.page_id").alias("page_id"), F.col("p.provider").alias("provider"), "url",
+        F.col("p.fetched_at").alias("fetched_at"),
+    )
+
+
 def catalog_from_pages(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Venue catalogue from stored pages across providers.
 
@@ -229,13 +242,14 @@ def catalog_from_pages(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     (provider, key), the most recently fetched wins.
     """
     from ..functions.text import has_text, match_key, null_if_in
-    from ..runtime import materialize
+    from ..runtime import bounded_dimension, materialize
     from .catalog import PLACEHOLDERS
     from .geocoding import best_gazetteer_places
 
-    latest = materialize(latest_pages(pages))
-    m = materialize(extract_matches(latest, ALL_MATCHERS, with_text=True))
-    meta = latest.select("page_id", "provider", "url", "fetched_at")
+    meta = materialize(latest_fetches(pages), "latest_fetches")
+    current = pages.join(bounded_dimension(meta.select("page_id")), "page_id", "left_semi")
+    m = materialize(extract_matches(current, ALL_MATCHERS, with_text=True), "page_matches")
+    latest = meta
 
     links = page_links(latest, m).select("detail_url").distinct()
     linked = latest.join(links, latest["url"] == links["detail_url"], "left_semi")
