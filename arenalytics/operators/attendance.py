@@ -124,3 +124,50 @@ def yearly_rollforward(
     if not wrote:
         counts.limit(0).select(F.col("year").cast("int"), "venue", "players").write.mode("overwrite").parquet(result_path)
     return spark.read.parquet(result_path)
+
+
+def yearly_counts(valid: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Rows per (year, venue) in the range, with each venue's first year."""
+    counts = (
+        attendance_rows(valid, first_year, last_year)
+        .groupBy("year", F.col("location").alias("venue"))
+        .agg(F.count(F.lit(1)).alias("players"))
+    )
+    return with_first_year(counts)
+
+
+def new_venues_per_year(valid: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Venues seen for the first time in each year, and their sessions in that year.
+
+    The first year of the range counts every venue active in it, since
+    history starts there.
+    """
+    firsts = yearly_counts(valid, first_year, last_year).where(F.col("year") == F.col("first_year"))
+    return firsts.groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("new_venues"),
+        F.sum("players").cast("bigint").alias("first_year_players"),
+    )
+
+
+def attendance_growth(valid: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Established attendance with the venue's players of the previous calendar year.
+
+    ``previous_players`` is null when the venue had no sessions the year
+    before (a gap); ``growth`` is players / previous_players - 1.
+    """
+    counts = yearly_counts(valid, first_year, last_year)
+    prev = F.lag("players").over(Window.partitionBy("venue").orderBy("year"))
+    prev_year = F.lag("year").over(Window.partitionBy("venue").orderBy("year"))
+    with_prev = counts.withColumns({"prev": prev, "prev_year": prev_year})
+    previous = F.when(F.col("prev_year") == F.col("year") - 1, F.col("prev"))
+    return (
+        with_prev.where(F.col("year") > F.col("first_year"))
+        .withColumn("previous_players", previous)
+        .select(
+            F.col("year").cast("int").alias("year"),
+            "venue",
+            "players",
+            "previous_players",
+            (F.col("players") / F.col("previous_players") - 1).alias("growth"),
+        )
+    )

@@ -20,6 +20,8 @@ JOBS = {
     "rank_venues": sessions.rank_venues,
     "yearly_attendance_rollforward": sessions.yearly_attendance_rollforward,
     "weekday_hour_profile": sessions.weekday_hour_profile,
+    "new_venues_per_year": sessions.new_venues_per_year,
+    "attendance_growth": sessions.attendance_growth,
     # enrichment and audits
     "distinct_venue_addresses": enrichment.distinct_venue_addresses,
     "geocode_venues": enrichment.geocode_venues,

@@ -140,3 +140,13 @@ def session_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..streaming.merge import merge_sessions
 
     return merge_sessions(spark, run_folder(spark, "sessions_table"), 0, valid(spark, tables_dir))
+
+
+def new_venues_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venues opening per year (first valid session in 2018-2025) and their first-year sessions."""
+    return att.new_venues_per_year(valid(spark, tables_dir))
+
+
+def attendance_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of each established venue's sessions."""
+    return att.attendance_growth(valid(spark, tables_dir))
