@@ -42,12 +42,68 @@ def merge_latest(
     return spark.read.parquet(out)
 
 
-def merge_sessions(spark: SparkSession, table_root: str, version: int, new_rows: DataFrame) -> DataFrame:
-    """Merge valid session rows by ``id``: newer merges replace earlier versions of an id.
+# Width of the id ranges the sessions table is stored in. Ids grow in arrival
+# order, so a merge of new sessions touches the last few ranges only, plus
+# the few older ranges holding re-exported ids.
+SESSION_BUCKET_WIDTH = 1_000_000
 
-    Within one merge, repeated ids keep one of their rows (identical rows
-    collapse to that row).
+
+def _manifest_path(table_root: str, version: int) -> str:
+    return f"{table_root.rstrip('/')}/_manifest/v={version:012d}"
+
+
+def _bucket_path(table_root: str, version: int, bucket: int) -> str:
+    return f"{table_root.rstrip('/')}/data/v={version:012d}/bucket={bucket}"
+
+
+def _manifest(spark: SparkSession, table_root: str, version: int) -> dict[int, int]:
+    """Bucket -> version holding its current rows (one small row per bucket)."""
+    if version < 0:
+        return {}
+    return {r.bucket: r.version for r in spark.read.parquet(_manifest_path(table_root, version)).collect()}
+
+
+def read_sessions_table(spark: SparkSession, table_root: str, version: int) -> DataFrame:
+    """The sessions table as of ``version``: each bucket read from the version that last wrote it."""
+    paths = [_bucket_path(table_root, v, b) for b, v in sorted(_manifest(spark, table_root, version).items())]
+    if not paths:
+        raise ValueError(f"no data in version {version} of {table_root}")
+    return spark.read.parquet(*paths)
+
+
+def merge_sessions(
+    spark: SparkSession,
+    table_root: str,
+    version: int,
+    new_rows: DataFrame,
+    bucket_width: int = SESSION_BUCKET_WIDTH,
+) -> DataFrame:
+    """Merge valid session rows by ``id``; a later merge replaces earlier versions of an id.
+
+    The table is stored in id-range buckets. Version ``version`` rewrites
+    only the buckets that ``new_rows`` touch, from their current rows plus
+    the new ones, and records in a small manifest which version holds each
+    bucket. Within one merge, repeated ids keep one of their rows
+    (identical rows collapse to that row). Re-running a version rewrites the
+    same buckets from the same inputs.
     """
-    tagged = new_rows.withColumn("_merge_version", F.lit(version))
-    merged = merge_latest(spark, table_root, version, tagged, ["id"], ["_merge_version"])
-    return merged.drop("_merge_version")
+    bucket = F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint")
+    cols = new_rows.columns
+    incoming = new_rows.withColumns({"bucket": bucket, "_merge_version": F.lit(version)})
+    touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
+    previous = _manifest(spark, table_root, version - 1)
+    prev_paths = [_bucket_path(table_root, previous[b], b) for b in touched if b in previous]
+    rows = incoming
+    if prev_paths:
+        old = spark.read.parquet(*prev_paths).select(*cols)
+        rows = old.withColumns({"bucket": bucket, "_merge_version": F.lit(-1)}).unionByName(rows)
+    rest = [c for c in cols if c != "id"]
+    best = rows.groupBy("bucket", "id").agg(F.max(F.struct("_merge_version", *rest)).alias("r"))
+    merged = best.select("bucket", "id", *[F.col(f"r.{c}").alias(c) for c in rest]).select("bucket", *cols)
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_root.rstrip('/')}/data/v={version:012d}")
+    manifest = dict(previous)
+    manifest.update({b: version for b in touched})
+    spark.createDataFrame(sorted(manifest.items()), "bucket bigint, version int").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(_manifest_path(table_root, version))
+    return read_sessions_table(spark, table_root, version)

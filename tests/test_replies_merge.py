@@ -55,3 +55,14 @@ def test_merge_sessions_keeps_one_row_per_id_newest_wins(spark, tmp_root):
     merged = merge_sessions(spark, f"{tmp_root}/s", 1, second)
     assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "b2"), (3, "c")]
     assert merged.groupBy("id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_merge_sessions_rewrites_only_touched_buckets(spark, tmp_root):
+    root = f"{tmp_root}/buckets"
+    first = spark.createDataFrame([(1, "a"), (2_500_000, "b")], "id bigint, location string")
+    merge_sessions(spark, root, 0, first)
+    second = spark.createDataFrame([(2_500_000, "b2"), (2_600_000, "c")], first.schema)
+    merged = merge_sessions(spark, root, 1, second)
+    assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2_500_000, "b2"), (2_600_000, "c")]
+    manifest = {r.bucket: r.version for r in spark.read.parquet(f"{root}/_manifest/v={1:012d}").collect()}
+    assert manifest == {0: 0, 2: 1}
