@@ -23,15 +23,22 @@ ends.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers. Shipping them by value
+# lets a session use them even where the package is not installed on the
+# executors (an installed package is still the better deployment).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class Matcher:

@@ -62,6 +62,7 @@ def live_attendance(
     available_now: bool = True,
     first_year: int = att.FIRST_YEAR,
     last_year: int = att.LAST_YEAR,
+    state_partitions: int = 16,
 ):
     """Keep the established-attendance table current as session files land.
 
@@ -71,6 +72,10 @@ def live_attendance(
     count table (one row per venue and year, small) is turned into
     established attendance and replaces the result table; replaying a batch
     rewrites the same result.
+
+    The state holds one row per venue and year, so it is kept in
+    ``state_partitions`` partitions (fixed in the checkpoint at the first
+    start) rather than the session's shuffle width.
     """
     rows = att.attendance_rows(valid_session_stream(spark, landing_dir, files_per_batch), first_year, last_year)
     counts = rows.groupBy("year", F.col("location").alias("venue")).agg(F.count(F.lit(1)).alias("players"))
@@ -89,7 +94,12 @@ def live_attendance(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
     if available_now:
         query.awaitTermination()
     return query
