@@ -98,7 +98,7 @@ def normalize_listings(listings: DataFrame, providers: DataFrame) -> DataFrame:
     and ``address_slot_missing`` (the entry is too short to hold its address).
     """
     entries = listing_entries(listings)
-    prov = broadcast_if_small(providers.select("provider", "layout"))
+    prov = broadcast_if_small(providers.select("provider", "layout"), bound=providers)
     e = entries.join(prov, "provider", "left")
     cols = {}
     for field in CATALOG_FIELDS:
@@ -204,7 +204,7 @@ POPUP_SEPARATOR = "<br>"
 
 def marker_rows(cat: DataFrame, providers: DataFrame) -> DataFrame:
     """One styled marker per mapped venue: colour, tooltip and HTML popup text."""
-    prov = broadcast_if_small(providers.select("provider", "color", "popup_fields"))
+    prov = broadcast_if_small(providers.select("provider", "color", "popup_fields"), bound=providers)
     m = mappable(cat).join(prov, "provider")
 
     def value_of(name):

@@ -110,35 +110,49 @@ def boundary_cells(boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFra
     )
 
 
-def reverse_geocode(points: DataFrame, boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """Country and first-level subdivision containing each point; a miss gives nulls.
-
-    Points meet candidate polygons through an equi-join on grid cell, a
-    bounding-box test, then even-odd ray casting over all rings. When
-    several polygons contain a point, the smallest boundary_id wins.
+def _cell_rows(boundaries: DataFrame, cell: float) -> DataFrame:
+    """One row per (boundary, cell) pair, without the polygon payload: the size of the cell table."""
+    b = boundaries.select(F.col("rings")).withColumns(bbox("rings"))
+    nx = F.floor(F.col("max_x") / cell) - F.floor(F.col("min_x") / cell) + 1
+    ny = F.floor(F.col("max_y") / cell) - F.floor(F.col("min_y") / cell) + 1
+    return b.select(F.explode(F.sequence(F.lit(1), (nx * ny).cast("int"))).alias("i"))
+
+
+def containing_boundary(df: DataFrame, boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Add ``country_iso2`` and ``admin1_name`` of the polygon containing each row's point.
+
+    ``df`` has ``latitude``, ``longitude`` and unique rows (a dimension or
+    distinct points). Rows meet candidate polygons through a broadcast
+    equi-join on grid cell, then a bounding-box test and even-odd ray
+    casting over all rings; the smallest containing boundary_id wins. A
+    point in no polygon, or without coordinates, gets nulls.
     """
-    cells = broadcast_if_small(boundary_cells(boundaries, cell))
-    pts = points.select("latitude", "longitude").withColumns(
+    cells = broadcast_if_small(boundary_cells(boundaries, cell), bound=_cell_rows(boundaries, cell))
+    keyed = df.withColumns(
         {
-            "cell_x": F.floor(F.col("longitude") / cell),
-            "cell_y": F.floor(F.col("latitude") / cell),
+            "__cx": F.floor(F.col("longitude") / cell),
+            "__cy": F.floor(F.col("latitude") / cell),
         }
     )
+    joined = keyed.join(
+        cells.withColumnsRenamed({"cell_x": "__cx", "cell_y": "__cy"}), ["__cx", "__cy"], "left"
+    )
     inside = (
-        pts.join(cells, ["cell_x", "cell_y"])
-        .where(
-            (F.col("longitude") >= F.col("min_x")) & (F.col("longitude") <= F.col("max_x"))
-            & (F.col("latitude") >= F.col("min_y")) & (F.col("latitude") <= F.col("max_y"))
-        )
-        .where(contains_point("rings", "longitude", "latitude"))
-        .groupBy("latitude", "longitude")
-        .agg(F.min(F.struct("boundary_id", "country_iso2", "admin1_name")).alias("b"))
+        (F.col("longitude") >= F.col("min_x")) & (F.col("longitude") <= F.col("max_x"))
+        & (F.col("latitude") >= F.col("min_y")) & (F.col("latitude") <= F.col("max_y"))
+        & contains_point("rings", "longitude", "latitude")
     )
-    return points.select("latitude", "longitude").join(inside, ["latitude", "longitude"], "left").select(
-        "latitude", "longitude", F.col("b.country_iso2").alias("country_iso2"), F.col("b.admin1_name").alias("admin1_name")
+    owner = F.min(F.when(inside, F.struct("boundary_id", "country_iso2", "admin1_name"))).alias("__b")
+    return joined.groupBy(*[F.col(c) for c in df.columns]).agg(owner).select(
+        *df.columns, F.col("__b.country_iso2").alias("country_iso2"), F.col("__b.admin1_name").alias("admin1_name")
     )
 
 
+def reverse_geocode(points: DataFrame, boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Country and first-level subdivision containing each distinct point; a miss gives nulls."""
+    return containing_boundary(points.select("latitude", "longitude"), boundaries, cell)
+
+
 def subdivision_codes_adm1(codes: DataFrame) -> DataFrame:
     """One ISO 3166-2 code per (country_iso2, admin1_name) among ADM1 features.
 
@@ -160,10 +174,14 @@ def lookup_subdivision_codes(regions: DataFrame, codes: DataFrame) -> DataFrame:
 
 def point_subdivisions(points: DataFrame, boundaries: DataFrame, codes: DataFrame) -> DataFrame:
     """Per point: country_iso2, iso_3166_2 and admin1_name."""
-    found = reverse_geocode(points, boundaries)
-    return found.join(subdivision_codes_adm1(codes), ["country_iso2", "admin1_name"], "left").select(
-        "latitude", "longitude", *ADMIN_COLUMNS
-    )
+    return with_admin_columns(points.select("latitude", "longitude"), boundaries, codes)
+
+
+def with_admin_columns(df: DataFrame, boundaries: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add country_iso2, iso_3166_2 and admin1_name to rows with unique points or keys."""
+    found = containing_boundary(df, boundaries)
+    adm1 = broadcast_if_small(subdivision_codes_adm1(codes), bound=codes)
+    return found.join(adm1, ["country_iso2", "admin1_name"], "left").select(*df.columns, *ADMIN_COLUMNS)
 
 
 def venue_dimension(cleaned: DataFrame, gazetteer: DataFrame, boundaries=None, codes=None) -> DataFrame:
@@ -173,13 +191,12 @@ def venue_dimension(cleaned: DataFrame, gazetteer: DataFrame, boundaries=None, c
     every non-null location of the log.
     """
     keys = venue_keys(cleaned)
-    places = best_gazetteer_places(gazetteer)
+    places = broadcast_if_small(best_gazetteer_places(gazetteer), bound=gazetteer)
     geo = (
         keys.withColumn("match_key", F.when(F.col("address") != "", match_key("address")))
         .join(places, "match_key", "left")
         .select("location", "address", *PLACE_COLUMNS)
     )
     if boundaries is not None:
-        pts = point_subdivisions(distinct_coordinates(geo), boundaries, codes)
-        geo = geo.join(pts, ["latitude", "longitude"], "left").select("location", "address", *PLACE_COLUMNS, *ADMIN_COLUMNS)
+        geo = with_admin_columns(geo, boundaries, codes)
     return geo

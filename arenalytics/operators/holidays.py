@@ -30,6 +30,6 @@ def holiday_flag(national: str = "national", regions: str = "regions", code: str
 
 def flag_holidays(df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``is_holiday``; false when the date or country is missing or unknown."""
-    days = broadcast_if_small(holiday_days(calendar))
+    days = broadcast_if_small(holiday_days(calendar), bound=calendar)
     joined = df.join(days, ["country_iso2", "date"], "left")
     return joined.select(*df.columns, holiday_flag().alias("is_holiday"))

@@ -199,7 +199,8 @@ def _holiday_days_of_venues(spark, tables_dir, base: DataFrame, *keys) -> DataFr
         venue_places(spark, tables_dir, with_admin=True),
         ["country", "country_iso2", "iso_3166_2"],
     )
-    days = broadcast_if_small(holiday_days(read_table(spark, tables_dir, "holiday_calendar")))
+    calendar = read_table(spark, tables_dir, "holiday_calendar")
+    days = broadcast_if_small(holiday_days(calendar), bound=calendar)
     return per.join(days, ["country_iso2", "date"], "left").withColumn("is_holiday", holiday_flag())
 
 

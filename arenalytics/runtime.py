@@ -60,10 +60,14 @@ def bounded_dimension(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(dim) if dim.count() <= limit else dim
 
 
-def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a cheaply recomputed dimension for broadcast after counting its rows.
+def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+    """Mark a cheaply recomputed dimension for broadcast once its size is proven small.
 
     For dimensions derived from small reference tables (calendar, polygons,
-    providers); no copy is written, the count is the size proof.
+    codes, providers); no copy is written. The proof is a row count of
+    ``bound`` when given -- a source table the dimension cannot outgrow, such
+    as the table it groups, whose Parquet count is read from file footers --
+    else of the dimension itself.
     """
-    return F.broadcast(dim) if dim.count() <= limit else dim
+    rows = (bound if bound is not None else dim).count()
+    return F.broadcast(dim) if rows <= limit else dim
