@@ -130,3 +130,25 @@ def last_or_default(col, default=None) -> Column:
     arr = _c(col)
     last = F.when(F.size(arr) > 0, F.element_at(arr, -1))
     return last if default is None else F.coalesce(last, F.lit(default))
+
+
+def as_array(col) -> Column:
+    """A JSON list text as ``array<string>``; any other value as a one-element array.
+
+    Element texts follow the JSON reader: strings unquoted, nested values as
+    JSON text.
+    """
+    c = _c(col)
+    parsed = F.when(F.ltrim(c).startswith("["), F.from_json(c, "array<string>"))
+    return F.when(c.isNull(), F.lit(None)).otherwise(F.coalesce(parsed, F.array(c)))
+
+
+def zip_by_position(left, right) -> Column:
+    """Pair two arrays element by element, stopping at the shorter one.
+
+    Spark's ``arrays_zip`` pads the shorter array with nulls; this keeps
+    Python's ``zip`` semantics. Elements are structs ``(left, right)``.
+    """
+    a, b = _c(left), _c(right)
+    n = F.least(F.size(a), F.size(b))
+    return F.slice(F.arrays_zip(a.alias("left"), b.alias("right")), 1, F.greatest(n, F.lit(0)))

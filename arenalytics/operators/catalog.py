@@ -217,3 +217,16 @@ def marker_rows(cat: DataFrame, providers: DataFrame) -> DataFrame:
     return m.select(
         "provider", "key", "latitude", "longitude", "color", F.col("key").alias("tooltip"), popup.alias("popup")
     )
+
+
+def union_providers(frames: dict) -> DataFrame:
+    """Union-all of per-provider listing frames, tagged with the provider name.
+
+    Columns absent from a frame are null; nothing is deduplicated across
+    providers.
+    """
+    tagged = [df.withColumn("provider", F.lit(name)) for name, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -118,3 +118,47 @@ def year_range(col: str, first_year: int, last_year: int) -> Column:
 def filter_years(df: DataFrame, first_year: int, last_year: int, col: str = "end") -> DataFrame:
     """Keep rows whose ``col`` falls in the given calendar years."""
     return df.where(year_range(col, first_year, last_year))
+
+
+def exclude_error_states(df: DataFrame, states=ERROR_STATES) -> DataFrame:
+    """Remove rows whose state is one of ``states``; null states are kept."""
+    return df.where(not_in_keep_null("state", states))
+
+
+def exclude_sentinel_times(df: DataFrame, columns=("start", "end"), sentinel=SENTINEL_TIME) -> DataFrame:
+    """Remove rows where any of ``columns`` equals the placeholder time exactly; nulls are kept."""
+    lit = F.lit(sentinel).cast("timestamp_ntz")
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & ~F.col(c).eqNullSafe(lit)
+    return df.where(cond)
+
+
+def filter_duration(df: DataFrame, low: int = 0, high: int = MAX_DURATION, col: str = "duration") -> DataFrame:
+    """Keep rows with ``low < duration < high``; null (and NaN) durations are dropped."""
+    c = F.col(col)
+    cond = c.isNotNull() & (c > low) & (c < high)
+    if _is_floating(df, col):
+        cond = cond & ~F.isnan(c)
+    return df.where(cond)
+
+
+def drop_unopened(df: DataFrame, column: str, marker: str = "Coming soon") -> DataFrame:
+    """Remove rows whose ``column`` contains ``marker`` (case-sensitive); nulls are kept."""
+    c = F.col(column)
+    return df.where(c.isNull() | ~c.contains(marker))
+
+
+def standardize_missing(df: DataFrame, columns, markers) -> DataFrame:
+    """Turn placeholder texts that stand for a missing value into nulls in ``columns``."""
+    markers = list(markers)
+    return df.withColumns({c: F.when(~F.col(c).isin(markers), F.col(c)) for c in columns})
+
+
+def preview_rows(df: DataFrame, columns, order, where=None, n: int = 5) -> DataFrame:
+    """First ``n`` rows of a projection in ``order`` (a top-k; Spark keeps only k rows per task)."""
+    from pyspark.sql import Window
+
+    rows = df.where(where) if where is not None else df
+    top = rows.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *columns)
