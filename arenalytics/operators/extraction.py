@@ -31,7 +31,6 @@ from typing import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Functions of this module run inside Python workers. Shipping them by value

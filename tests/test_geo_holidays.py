@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from arenalytics.functions.text import match_key, ustrip
 from arenalytics.operators import geocoding as geo

@@ -1,6 +1,5 @@
 """Property tests against brute-force Python versions on generated inputs."""
 
-import datetime as dt
 import random
 
 from hypothesis import given, settings
