@@ -112,7 +112,7 @@ def test_side_panel_and_phone_tokens(pages):
     assert tokens == {9: ["+33 1", "06 1"]}
 
 
-def test_text_phones_match_python_reference(pages):
+def test_text_phones_match_python_regex(pages):
     import re
 
     pattern = re.compile(r"\+?\d[\d\s().\-]{6,}\d")
