@@ -132,21 +132,27 @@ def geocode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_geocode_coverage(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """The four coverage counts from one pass of mergeable sketches, no shuffle of keys.
-
-    Distinct counts use HyperLogLog++ (relative standard deviation ``rsd``);
-    the row count is exact. Session rows meet the per-venue dimension in a
-    broadcast join, then each task folds its rows into fixed-size sketches.
+    """The four coverage counts in one pass over the rows, with mergeable sketches.
+
+    Session rows meet the per-venue dimension in a broadcast join (no
+    shuffle of rows), which also supplies each row's stripped lookup text,
+    so no per-row regular expression runs. Each task folds its rows into
+    fixed-size HyperLogLog++ sketches (relative standard deviation ``rsd``)
+    that are merged once, so no distinct key is shuffled. The row count is
+    exact.
     """
     cleaned = sessions.cleaned(spark, tables_dir)
-    rows = geo.attach_by_location(cleaned, venue_places(spark, tables_dir), ["latitude", "longitude"])
-    key = ustrip("location")
+    rows = geo.attach_by_location(
+        cleaned.select("location"), venue_places(spark, tables_dir), ["address", "latitude", "longitude"]
+    )
     has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return rows.agg(
         F.approx_count_distinct("location", rsd).cast("double").alias("distinct_venues"),
-        F.approx_count_distinct(F.when(key != "", key), rsd).cast("double").alias("addresses_looked_up"),
+        F.approx_count_distinct(F.when(F.col("address") != "", F.col("address")), rsd)
+        .cast("double")
+        .alias("addresses_looked_up"),
         F.count_if(has_point).cast("double").alias("rows_with_coordinates"),
-        F.approx_count_distinct(F.when(has_point, F.struct("latitude", "longitude")), rsd)
+        F.approx_count_distinct(F.when(has_point, F.xxhash64("latitude", "longitude")), rsd)
         .cast("double")
         .alias("distinct_pairs"),
     )

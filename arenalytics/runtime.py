@@ -17,13 +17,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 
-    A cluster names this folder in its configuration. Only when nothing is
-    configured (a local run or a test) is a fresh local folder created and
-    registered as the checkpoint directory.
+    A cluster names this folder in its configuration. Only a local session
+    (a laptop run or a test) without one gets a fresh local folder, which is
+    then registered as its checkpoint directory; on a cluster a missing
+    setting is an error, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="arenalytics-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
