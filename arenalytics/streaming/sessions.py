@@ -11,17 +11,25 @@ from ..sources.sessions import conform_session_columns
 from ..tables import RAW_SESSION_SCHEMA
 
 
-def raw_session_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """New raw play-log Parquet files of ``landing_dir`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(RAW_SESSION_SCHEMA)
+def raw_session_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, schema=RAW_SESSION_SCHEMA
+) -> DataFrame:
+    """New raw play-log Parquet files of ``landing_dir`` as a stream, with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(landing_dir)
 
 
-def valid_session_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Cleaned, valid session rows of newly landed files (fails on fewer than 25 columns)."""
-    raw = raw_session_stream(spark, landing_dir, files_per_batch)
+def valid_session_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, schema=RAW_SESSION_SCHEMA
+) -> DataFrame:
+    """Cleaned, valid session rows of newly landed files.
+
+    Fails before starting when the declared schema leaves fewer than 25
+    columns after dropping export-only ones.
+    """
+    raw = raw_session_stream(spark, landing_dir, files_per_batch, schema)
     return cleaning.valid_sessions(cleaning.exclude_test_venues(conform_session_columns(raw)))
 
 
