@@ -10,7 +10,7 @@ it emits one small row per matched element:
 ``ordinal`` is the element's position in document order, ``text`` its
 decoded descendant text (scripts, styles and comments excluded), ``attr``
 the matcher's chosen attribute, and ``parents`` maps each container matcher
-to the ordinal of the innermost enclosing element it matched. Everything
+to the ordinals of all enclosing elements it matched (outermost first). Everything
 else -- first match, pairing by position, containment, fallbacks -- is done
 by Spark over those rows with aggregations and equi-joins.
 
@@ -71,7 +71,7 @@ class Matcher:
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-SKIP_TAGS = frozenset(("script", "style", "template"))
+SKIP_TAGS = frozenset(("script", "style"))
 # Elements that may sit open inside a paragraph or list item and end with it.
 PHRASING_TAGS = frozenset(
     "a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span "
@@ -86,7 +86,7 @@ MATCH_SCHEMA = T.StructType(
         T.StructField("ordinal", T.LongType()),
         T.StructField("text", T.StringType()),
         T.StructField("attr", T.StringType()),
-        T.StructField("parents", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("parents", T.MapType(T.StringType(), T.ArrayType(T.LongType()))),
     ]
 )
 
@@ -148,11 +148,11 @@ class _PageParser(HTMLParser):
         attr_map = {k: (v if v is not None else "") for k, v in attrs}
         classes = set(attr_map.get("class", "").split())
         matched = [m for m in self.matchers if m.matches(tag, attr_map, classes)] if not self.skipping else []
-        parents = {}
+        parents: dict[str, list[int]] = {}
         for entry in self.stack:
             for m in entry[2]:
                 if m.container:
-                    parents[m.name] = entry[1]
+                    parents.setdefault(m.name, []).append(entry[1])
         skip = tag in SKIP_TAGS
         entry = [tag, self.count, matched, len(self.chunks), skip, parents, attr_map]
         if void:

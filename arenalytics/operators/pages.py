@@ -158,8 +158,7 @@ def accordion_sections(pages: DataFrame, matches: DataFrame | None = None) -> Da
     )
     inner = (
         m.where(F.col("matcher") != "open_block")
-        .withColumn("block", F.col("parents")["open_block"])
-        .where(F.col("block").isNotNull())
+        .withColumn("block", F.explode(F.col("parents")["open_block"]))
         .groupBy("page_id", "block")
         .agg(
             _first("block_city", F.col("text")).alias("city"),
@@ -189,7 +188,7 @@ def side_panel_contacts(pages: DataFrame, matches: DataFrame | None = None) -> D
     """All addresses and phones inside the first side panel of each page."""
     m = _matches(pages, matches, (SIDE_PANEL, ADDR, TEL))
     panels = m.where(F.col("matcher") == "side_panel").groupBy("page_id").agg(F.min("ordinal").alias("panel"))
-    inside = m.where(F.col("matcher").isin("addr", "tel")).withColumn("panel", F.col("parents")["side_panel"])
+    inside = m.where(F.col("matcher").isin("addr", "tel")).withColumn("panel", F.explode(F.col("parents")["side_panel"]))
     lists = inside.groupBy("page_id", "panel").agg(
         F.array_sort(F.collect_list(F.when(F.col("matcher") == "addr", F.struct("ordinal", ustrip("text").alias("t"))))).alias("a"),
         F.array_sort(F.collect_list(F.when(F.col("matcher") == "tel", F.struct("ordinal", ustrip("text").alias("t"))))).alias("p"),

@@ -88,7 +88,7 @@ def session_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.selectExpr(f"stack({len(QUALITY_RULES)}, {stack}) as (rule, rows)", "total").select(
         "rule",
         F.col("rows").cast("bigint").alias("rows"),
-        (F.col("rows") / F.col("total")).alias("share"),
+        F.try_divide(F.col("rows"), F.col("total")).alias("share"),
     )
 
 

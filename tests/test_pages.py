@@ -130,3 +130,17 @@ def test_latest_pages(spark):
     df = spark.createDataFrame(rows, PROVIDER_PAGES_SCHEMA)
     got = sorted((r.url, r.page_id) for r in pg.latest_pages(df).collect())
     assert got == [("u", 3), ("v", 4)]
+
+
+def test_nested_containers_count_for_every_enclosing_block(spark):
+    t = dt.datetime(2024, 1, 1)
+    html = (
+        '<aside class="side-panel"><p class="addr">A<aside class="side-panel"><p class="addr">B</p></aside>'
+        '<p class="tel">0 1</aside><aside class="side-panel"><p class="addr">C</p></aside>'
+        '<div class="acc-item open"><div class="acc-item open"><p class="addr">inner</div></div>'
+    )
+    df = spark.createDataFrame([(1, "P", "https://p.example/x", t, html)], PROVIDER_PAGES_SCHEMA)
+    row = pg.side_panel_contacts(df).collect()[0]
+    assert (row.addresses, row.phones) == (["AB", "B"], ["0 1"])
+    blocks = sorted(tuple(r) for r in pg.accordion_sections(df).collect())
+    assert blocks == [(1, 1, None, "inner", None), (1, 2, None, "inner", None)]
