@@ -166,8 +166,13 @@ def provider_counts(cat: DataFrame, providers: DataFrame) -> DataFrame:
     )
 
 
-def rank_providers(cat: DataFrame, providers: DataFrame) -> DataFrame:
-    """Providers ranked by mapped venues; ties keep display order. One row per provider."""
+def rank_providers(cat: DataFrame, providers: DataFrame, active=None) -> DataFrame:
+    """Providers ranked by mapped venues; ties keep display order. One row per provider.
+
+    ``active`` restricts the ranking to the named providers (all by default).
+    """
+    if active is not None:
+        providers = providers.where(F.col("provider").isin(list(active)))
     counts = provider_counts(cat, providers).join(providers.select("provider", "site_url"), "provider")
     w = Window.orderBy(F.desc("venues"), F.asc("position"), F.asc("provider"))
     return counts.select(F.row_number().over(w).cast("int").alias("rank"), "provider", "venues", "site_url")

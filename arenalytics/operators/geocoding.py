@@ -200,3 +200,21 @@ def venue_dimension(cleaned: DataFrame, gazetteer: DataFrame, boundaries=None, c
     if boundaries is not None:
         geo = with_admin_columns(geo, boundaries, codes)
     return geo
+
+
+def coordinate_collisions(placed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Points shared by more than one venue name.
+
+    ``placed`` has location, latitude and longitude. With ``distinct`` (the
+    default) a point is reported when it holds several different names; with
+    ``distinct=False`` it is reported when it holds several rows, so one
+    venue with two sessions collides with itself.
+    """
+    rows = placed.where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("location").isNotNull()
+    )
+    grouped = rows.groupBy("latitude", "longitude").agg(
+        F.array_sort(F.collect_set("location")).alias("venues"), F.count(F.lit(1)).alias("rows")
+    )
+    size = F.size("venues") if distinct else F.col("rows")
+    return grouped.where(size > 1).select("latitude", "longitude", "venues", F.size("venues").alias("venue_count"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, find_phone, keep_prefixed, strip_prefix, ustrip
+from ..functions.urls import absolute_url
 from .extraction import PAGE_TEXT, Matcher, extract_matches
 
 # Element matchers of the provider page shapes.
@@ -39,7 +40,6 @@ DETAIL_PATH_PREFIX = "/locations/"
 # Prefixes of entries that look like phone numbers.
 PHONE_PREFIXES = ("0", "+")
 
-_SCHEME_HOST = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)"
 _PATH = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)?([^?#]*)"
 
 
@@ -47,11 +47,6 @@ def url_path(col: str) -> Column:
     return F.regexp_extract(F.col(col), _PATH, 1)
 
 
-def absolute_url(href: Column, page_url: Column) -> Column:
-    """``href`` when it starts with 'http', else the page's scheme and host followed by it."""
-    return F.when(href.startswith("http"), href).otherwise(F.concat(F.regexp_extract(page_url, _SCHEME_HOST, 1), href))
-
-
 ALL_MATCHERS = (
     LOC_LINK, VENUE_TITLE, TEL_LINK, MAILTO_LINK, SITE_LINK, ADDRESS_BLOCK, PHONE_ELEMENT,
     CONTACT_ELEMENT, CARD_NAME, CARD_ADDRESS, OPEN_BLOCK, BLOCK_CITY, ADDR, TEL, SIDE_PANEL,

@@ -163,13 +163,7 @@ def coordinate_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = sessions.cleaned(spark, tables_dir)
     names = cleaned.where(F.col("location").isNotNull()).select("location").distinct()
     placed = _with_dim(names, venue_places(spark, tables_dir), ["latitude", "longitude"])
-    return (
-        placed.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .groupBy("latitude", "longitude")
-        .agg(F.array_sort(F.collect_set("location")).alias("venues"))
-        .withColumn("venue_count", F.size("venues"))
-        .where(F.col("venue_count") > 1)
-    )
+    return geo.coordinate_collisions(placed)
 
 
 def subdivision_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

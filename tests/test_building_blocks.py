@@ -68,3 +68,32 @@ def test_enrich_distinct_retries_and_keeps_rows(spark):
     out = enrich_distinct(df, ["name"], flaky_resolver, schema, backoff=0.01, partitions=2)
     got = sorted(((r.name or ""), r.size) for r in out.collect())
     assert got == [("", None), ("ab", 2), ("ab", 2), ("tcd", 3), ("xyz", None)]
+
+
+def test_url_builders(spark):
+    from arenalytics.functions.urls import absolute_url, from_template, rewrite_path
+
+    df = spark.createDataFrame([("/a/b", "https://h.example/x?y=1", "https://h.example/locations/z")], "href string, page string, u string")
+    r = df.select(
+        absolute_url("href", "page").alias("abs"),
+        rewrite_path("u", "/locations/", "/venue/").alias("rw"),
+        from_template("https://h.example/{}/info", F.lit("fr")).alias("tpl"),
+    ).collect()[0]
+    assert (r.abs, r.rw, r.tpl) == ("https://h.example/a/b", "https://h.example/venue/z", "https://h.example/fr/info")
+
+
+def test_rank_selected_providers_and_collision_variants(spark):
+    from arenalytics.operators import catalog as cat
+    from arenalytics.operators.geocoding import coordinate_collisions
+    from arenalytics.tables import PROVIDERS_SCHEMA
+
+    providers = spark.createDataFrame(
+        [("A", 1, "#1", None, ["key"], "coords_only"), ("B", 2, "#2", "u", ["key"], "coords_only")], PROVIDERS_SCHEMA
+    )
+    catalog = spark.createDataFrame([("A", "k", 1.0, 2.0), ("B", "j", 3.0, 4.0), ("B", "i", 5.0, 6.0)],
+                                    "provider string, key string, latitude double, longitude double")
+    assert [tuple(r) for r in cat.rank_providers(catalog, providers, active=["A"]).collect()] == [(1, "A", 1, None)]
+    placed = spark.createDataFrame([("v", 1.0, 1.0), ("v", 1.0, 1.0), ("w", 2.0, 2.0), ("x", 2.0, 2.0)],
+                                   "location string, latitude double, longitude double")
+    assert sorted(r.latitude for r in coordinate_collisions(placed).collect()) == [2.0]
+    assert sorted(r.latitude for r in coordinate_collisions(placed, distinct=False).collect()) == [1.0, 2.0]
