@@ -109,7 +109,7 @@ def normalize_listings(listings: DataFrame, providers: DataFrame) -> DataFrame:
     slot = _address_slot()
     cols["no_address"] = slot.isNull() | ((slot > 0) & (F.size("items") < slot))
     return e.select(
-        "file_id", "scraped_at", "provider", "key",
+        "file_id", "scraped_at", "entry", "provider", "key",
         *[cols[c].alias(c) for c in CATALOG_FIELDS], cols["latitude"].alias("latitude"),
         cols["longitude"].alias("longitude"), cols["no_address"].alias("no_address"),
     )
@@ -119,12 +119,14 @@ def latest_per_key(normalized: DataFrame) -> DataFrame:
     """One row per (provider, key) from the latest scrape (ties: larger file_id).
 
     A single aggregation whose maximum is a struct led by (scraped_at,
-    file_id); it combines partially before the shuffle, so a key repeated in
-    many files costs one row per task. Also counts the entries seen per key.
+    file_id, entry); it combines partially before the shuffle, so a key
+    repeated in many files costs one row per task. A key repeated within one
+    file resolves to its last occurrence. Also counts the entries seen per key.
     """
-    rest = [c for c in normalized.columns if c not in ("provider", "key", "scraped_at", "file_id")]
+    order = ["scraped_at", "file_id"] + (["entry"] if "entry" in normalized.columns else [])
+    rest = [c for c in normalized.columns if c not in ("provider", "key", *order)]
     agg = normalized.groupBy("provider", "key").agg(
-        F.max(F.struct("scraped_at", "file_id", *rest)).alias("latest"),
+        F.max(F.struct(*order, *rest)).alias("latest"),
         F.count(F.lit(1)).alias("entries_seen"),
     )
     return agg.select(

@@ -27,17 +27,19 @@ def slot_text(e: str) -> Column:
 def listing_entries(listings: DataFrame) -> DataFrame:
     """One row per (file, key): ``items`` holds the entry's slots as variants.
 
-    A non-list value becomes a one-element list; an empty object gives no rows.
+    A non-list value becomes a one-element list; an empty object gives no
+    rows. ``entry`` is the member's position in its file, so a key repeated
+    within one file can be resolved to its last occurrence downstream.
     """
     exploded = listings.select(
         "file_id", "provider", "scraped_at",
-        F.explode(F.from_json("body", "map<string,variant>")).alias("key", "value"),
+        F.posexplode(F.from_json("body", "map<string,variant>")).alias("entry", "key", "value"),
     )
     items = F.expr(
         "CASE WHEN schema_of_variant(value) LIKE 'ARRAY%' "
         "THEN variant_get(value, '$', 'array<variant>') ELSE array(value) END"
     )
-    return exploded.select("file_id", "provider", "scraped_at", "key", items.alias("items"))
+    return exploded.select("file_id", "provider", "scraped_at", "entry", "key", items.alias("items"))
 
 
 def read_listing_files(listings: DataFrame) -> DataFrame:

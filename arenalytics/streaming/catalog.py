@@ -8,7 +8,7 @@ from ..operators import catalog as cat
 from ..tables import PROVIDER_LISTINGS_SCHEMA
 from .merge import merge_latest, version_path
 
-STATE_COLUMNS = ["provider", "key", "scraped_at", "file_id", "phone", "email", "site", "address",
+STATE_COLUMNS = ["provider", "key", "scraped_at", "file_id", "entry", "phone", "email", "site", "address",
                  "latitude", "longitude", "no_address"]
 
 
@@ -40,7 +40,7 @@ def upsert_catalog(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         entries = cat.normalize_listings(batch, providers).select(*STATE_COLUMNS)
-        merge_latest(spark, table_root, batch_id, entries, ["provider", "key"], ["scraped_at", "file_id"])
+        merge_latest(spark, table_root, batch_id, entries, ["provider", "key"], ["scraped_at", "file_id", "entry"])
 
     writer = listings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -84,3 +84,11 @@ def test_csv_and_json_lines_round_trip_odd_values(spark, tmp_root):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     text = spark.read.text(f"{tmp_root}/jsonl").collect()[0].value
     assert "null" in text or all(v is not None for v in rows[0])
+
+
+def test_repeated_key_within_a_file_keeps_its_last_occurrence(spark):
+    body = '{"k": ["first", "01", [1, 1]], "j": ["x", "02", "err"], "k": ["last", "03", [2, 2]]}'
+    rows = [(1, "PA", T1, body)]
+    df = spark.createDataFrame(rows, PROVIDER_LISTINGS_SCHEMA)
+    got = {r.key: (r.address, r.latitude) for r in cat.catalog(df, providers(spark)).collect()}
+    assert got == {"k": ("last", 2.0), "j": ("x", None)}
