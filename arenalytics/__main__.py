@@ -37,7 +37,9 @@ def main(argv=None) -> int:
             p.add_argument("-n", type=int, default=20)
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            summary = (JOBS[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:32s} {summary}")
         return 0
     spark = _session(args.master)
     df = JOBS[args.job](spark, args.tables)

@@ -40,10 +40,12 @@ def catalog_frame(spark: SparkSession, tables_dir: str, keep_counts: bool = Fals
 
 
 def read_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entry of every listing file: key and positional slots as text."""
     return parse_listing_files(read_table(spark, tables_dir, "provider_listings"))
 
 
 def normalize_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing entry with its slots mapped to phone, email, site, address and coordinates."""
     listings, providers = _inputs(spark, tables_dir)
     return cat.normalize_listings(listings, providers).select(
         "file_id", "provider", "key", "phone", "email", "site", "address", "latitude", "longitude"
@@ -51,6 +53,7 @@ def normalize_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_listing_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One listing per provider and key, from the most recent scrape."""
     listings, providers = _inputs(spark, tables_dir)
     return cat.latest_per_key(cat.normalize_listings(listings, providers)).select(
         "file_id", "scraped_at", "provider", "key", "phone", "email", "site", "address", "latitude", "longitude"
@@ -58,6 +61,7 @@ def latest_listing_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_geocode_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geocoding outcome of each catalogue listing (ok, no_address, empty_address, not_found)."""
     return catalog_frame(spark, tables_dir).select("provider", "key", "geocode_status")
 
 
@@ -71,22 +75,27 @@ def catalog_from_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mappable_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue venues with both coordinates."""
     return cat.mappable(catalog_frame(spark, tables_dir))
 
 
 def provider_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped venues per provider, zero included, for the map legend."""
     return cat.provider_counts(catalog_frame(spark, tables_dir), read_table(spark, tables_dir, "providers"))
 
 
 def rank_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Providers ranked by mapped venues, with their site links."""
     return cat.rank_providers(catalog_frame(spark, tables_dir), read_table(spark, tables_dir, "providers"))
 
 
 def contact_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider: catalogue listings, and those with both an address and a phone."""
     return cat.contact_completeness(catalog_frame(spark, tables_dir))
 
 
 def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per provider and geocoding outcome: entries seen over all files and keys kept."""
     return cat.extraction_audit(catalog_frame(spark, tables_dir, keep_counts=True))
 
 
@@ -112,6 +121,7 @@ def network_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_venue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped venues per provider and country of the containing boundary."""
     mapped = cat.mappable(catalog_frame(spark, tables_dir))
     return _with_country(spark, tables_dir, mapped).groupBy("provider", "country_iso2").agg(
         F.count(F.lit(1)).alias("venues")
@@ -119,18 +129,22 @@ def country_venue_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_point_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points shared by several catalogue listings, with the listings at each."""
     return cat.point_collisions(catalog_frame(spark, tables_dir))
 
 
 def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid clusters (40 px cells) of each provider's mapped venues for zoom levels 0-12."""
     return mapping.cluster_points(cat.mappable(catalog_frame(spark, tables_dir)))
 
 
 def map_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One styled marker per mapped venue: colour, tooltip and escaped popup text."""
     return cat.marker_rows(catalog_frame(spark, tables_dir), read_table(spark, tables_dir, "providers"))
 
 
 def marker_clusters_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Radius clusters (40 px) of each provider's markers per zoom level."""
     return mapping.radius_clusters(cat.mappable(catalog_frame(spark, tables_dir)))
 
 
@@ -158,12 +172,14 @@ def map_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalogue as CSV with a header and return it as read back."""
     out = run_folder(spark, "catalog_csv")
     sinks.export_csv(catalog_frame(spark, tables_dir), out)
     return sinks.read_csv(spark, out, CATALOG_SCHEMA)
 
 
 def export_listings_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalogue as JSON Lines per provider folder and return it as read back."""
     out = run_folder(spark, "catalog_jsonl")
     sinks.write_json_lines(catalog_frame(spark, tables_dir), out)
     return sinks.read_json_lines(spark, out, CATALOG_SCHEMA).select(*CATALOG_SCHEMA.fieldNames())

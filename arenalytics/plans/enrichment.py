@@ -38,6 +38,7 @@ def venue_places(spark: SparkSession, tables_dir: str, with_admin: bool = False)
 
 
 def distinct_venue_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stripped, non-blank venue texts of the cleaned log: the lookups to make."""
     return geo.distinct_addresses(sessions.cleaned(spark, tables_dir))
 
 
@@ -48,6 +49,7 @@ def geocode_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned session with the eight place columns of its venue text; row count unchanged."""
     return geo.attach_by_location(
         sessions.cleaned(spark, tables_dir), venue_places(spark, tables_dir), geo.PLACE_COLUMNS
     )
@@ -60,16 +62,19 @@ def distinct_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reverse_geocode_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country and first-level subdivision containing each distinct geocoded point."""
     pts = geo.distinct_coordinates(venue_places(spark, tables_dir))
     return geo.reverse_geocode(pts, read_table(spark, tables_dir, "boundaries"))
 
 
 def subdivision_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISO 3166-2 code of each subdivision found, among first-level features."""
     regions = reverse_geocode_points(spark, tables_dir)
     return geo.lookup_subdivision_codes(regions, read_table(spark, tables_dir, "subdivision_codes"))
 
 
 def attach_subdivisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned session with place columns plus country code, ISO code and subdivision name."""
     return geo.attach_by_location(
         sessions.cleaned(spark, tables_dir),
         venue_places(spark, tables_dir, with_admin=True),
@@ -78,6 +83,7 @@ def attach_subdivisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched sessions with calendar columns and a national or regional public-holiday flag."""
     enriched = calendar_features(attach_subdivisions(spark, tables_dir))
     return flag_holidays(enriched, read_table(spark, tables_dir, "holiday_calendar"))
 
@@ -119,6 +125,7 @@ def _with_dim(agg: DataFrame, dim: DataFrame, columns) -> DataFrame:
 
 
 def geocode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: distinct venues, texts looked up, rows with coordinates and distinct points."""
     cleaned = sessions.cleaned(spark, tables_dir)
     per = _with_dim(_per_venue(cleaned), venue_places(spark, tables_dir), ["latitude", "longitude"])
     key = ustrip("location")
@@ -167,6 +174,7 @@ def coordinate_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subdivision_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: rows with an ISO code, countries found, rows ready or not for holiday checks."""
     cleaned = sessions.cleaned(spark, tables_dir)
     per = _with_dim(
         _per_venue(cleaned, F.col("end").isNotNull().alias("has_date")),
@@ -183,6 +191,7 @@ def subdivision_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regional_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid 2018-2025 sessions per year, country and subdivision."""
     rows = cleaning.filter_years(sessions.valid(spark, tables_dir), att.FIRST_YEAR, att.LAST_YEAR)
     per = _with_dim(
         _per_venue(rows, F.year("end").alias("year")),
@@ -205,6 +214,7 @@ def _holiday_days_of_venues(spark, tables_dir, base: DataFrame, *keys) -> DataFr
 
 
 def holidays_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holiday session rows per country (rows, not days)."""
     per = _holiday_days_of_venues(spark, tables_dir, sessions.cleaned(spark, tables_dir))
     return (
         per.where(F.col("is_holiday") & F.col("country_iso2").isNotNull() & F.col("country").isNotNull())
@@ -214,6 +224,7 @@ def holidays_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: total, holiday, ordinary and unevaluated session rows."""
     per = _holiday_days_of_venues(spark, tables_dir, sessions.cleaned(spark, tables_dir))
     unevaluated = F.col("country_iso2").isNull() | F.col("date").isNull()
 
@@ -229,6 +240,7 @@ def holiday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid 2018-2025 sessions per venue and year, split into holiday and ordinary days."""
     rows = cleaning.filter_years(sessions.valid(spark, tables_dir), att.FIRST_YEAR, att.LAST_YEAR).where(
         F.col("location").isNotNull()
     )

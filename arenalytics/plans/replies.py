@@ -11,14 +11,17 @@ from . import sessions
 
 
 def parse_geocode_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place fields of each stored successful geocoder reply."""
     return rep.parse_geocode_replies(read_table(spark, tables_dir, "lookup_replies"))
 
 
 def parse_admin_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country, subdivision and code of each stored administrative reply, with its outcome class."""
     return rep.parse_admin_replies(read_table(spark, tables_dir, "lookup_replies"))
 
 
 def resolve_lookup_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final reply per lookup request after retries: attempts, reply id and outcome."""
     return rep.resolve_lookup_replies(read_table(spark, tables_dir, "lookup_replies"))
 
 

@@ -32,10 +32,12 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_session_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw play log with export-only columns dropped and the first 25 columns given standard names; nothing filtered."""
     return conformed(spark, tables_dir)
 
 
 def exclude_test_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed rows without internal test sites, with the venue alias replaced by its canonical name."""
     return cleaned(spark, tables_dir)
 
 
@@ -47,10 +49,12 @@ def valid_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_sessions_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows without error states, placeholder times or durations outside (0, 3600) seconds."""
     return cleaning.valid_sessions(cleaned(spark, tables_dir), strict=True)
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows with year, weekday name, hour label and date taken from the end time."""
     return add_calendar(cleaned(spark, tables_dir))
 
 
@@ -93,6 +97,7 @@ def session_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def venue_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sessions per venue and year, every year kept (a venue's first year included)."""
     return att.venue_attendance(valid(spark, tables_dir))
 
 
@@ -108,6 +113,7 @@ def established_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def established_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid 2018-2025 session rows of venues already seen in an earlier year; columns unchanged."""
     v = valid(spark, tables_dir)
     rows = att.attendance_rows(v)
     first_seen = bounded_dimension(rows.groupBy("location").agg(F.min("year").alias("first_year")))
@@ -119,10 +125,12 @@ def established_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Established attendance ranked within each year by sessions, ties by venue name."""
     return att.rank_venues(established_attendance_frame(spark, tables_dir))
 
 
 def yearly_attendance_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Established attendance computed one year at a time, carrying the venues seen so far."""
     out = run_folder(spark, "rollforward")
     return att.yearly_rollforward(spark, valid(spark, tables_dir), f"{out}/result", work_path=f"{out}/work")
 
