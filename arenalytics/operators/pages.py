@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_text, find_phone, keep_prefixed, strip_prefix, ustrip
+from ..functions.text import clean_text, find_phone, has_text, keep_prefixed, match_key, null_if_in, strip_prefix, ustrip
 from ..functions.urls import absolute_url
+from ..runtime import bounded_dimension, broadcast_if_small, materialize
+from .catalog import PLACEHOLDERS
 from .extraction import PAGE_TEXT, Matcher, extract_matches
+from .geocoding import best_gazetteer_places
 
 # Element matchers of the provider page shapes.
 LOC_LINK = Matcher("loc_link", "a", ("loc-link",), attr="href")
@@ -235,33 +238,28 @@ def catalog_from_pages(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     directly. Addresses are geocoded against the gazetteer. One row per
     (provider, key), the most recently fetched wins.
     """
-    from ..functions.text import has_text, match_key, null_if_in
-    from ..runtime import bounded_dimension, materialize
-    from .catalog import PLACEHOLDERS
-    from .geocoding import best_gazetteer_places
-
     meta = materialize(latest_fetches(pages), "latest_fetches")
     current = pages.join(bounded_dimension(meta.select("page_id")), "page_id", "left_semi")
     m = materialize(extract_matches(current, ALL_MATCHERS, with_text=True), "page_matches")
-    latest = meta
 
-    links = page_links(latest, m).select("detail_url").distinct()
-    linked = latest.join(links, latest["url"] == links["detail_url"], "left_semi")
-    details = detail_page_fields(linked, m).drop("phone").join(page_phones(linked, m).select("page_id", "phone"), "page_id", "left")
+    links = page_links(meta, m).select("detail_url").distinct()
+    linked = meta.join(links, meta["url"] == links["detail_url"], "left_semi")
+    phones = page_phones(linked, m).select("page_id", "phone")
+    details = detail_page_fields(linked, m).drop("phone").join(phones, "page_id", "left")
     details = details.where(F.col("status") == "ok").select(
         "page_id", F.col("url").alias("key"), "name", "phone", "email", "site", "address",
         F.lit("detail").alias("shape"), F.lit(0).alias("position"),
     )
     none = F.lit(None).cast("string")
-    cards = card_venues(latest, m).select(
+    cards = card_venues(meta, m).select(
         "page_id", F.col("name").alias("key"), "name", none.alias("phone"), none.alias("email"), none.alias("site"),
         "address", F.lit("card").alias("shape"), "position",
     )
-    blocks = accordion_sections(latest, m).where(has_text("city")).select(
+    blocks = accordion_sections(meta, m).where(has_text("city")).select(
         "page_id", F.col("city").alias("key"), F.col("city").alias("name"), "phone", none.alias("email"),
         none.alias("site"), "address", F.lit("accordion").alias("shape"), "position",
     )
-    panels = side_panel_contacts(latest, m).join(meta.select("page_id", "url"), "page_id").select(
+    panels = side_panel_contacts(meta, m).join(meta.select("page_id", "url"), "page_id").select(
         "page_id", F.col("url").alias("key"), none.alias("name"),
         F.get(keep_prefixed("phones", PHONE_PREFIXES), 0).alias("phone"), none.alias("email"), none.alias("site"),
         F.col("first_address").alias("address"), F.lit("side_panel").alias("shape"), F.lit(0).alias("position"),
@@ -272,7 +270,7 @@ def catalog_from_pages(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.max(F.struct(F.col("fetched_at"), F.col("page_id"), (-F.col("position")).alias("neg_position"),
                        "name", "phone", "email", "site", "address", "shape")).alias("e")
     ).select("provider", "key", *[F.col(f"e.{c}").alias(c) for c in ("name", "phone", "email", "site", "address", "shape")])
-    best = best_gazetteer_places(gazetteer).select("match_key", "latitude", "longitude")
+    best = broadcast_if_small(best_gazetteer_places(gazetteer).select("match_key", "latitude", "longitude"), bound=gazetteer)
     placed = latest_entry.withColumn("match_key", F.when(has_text("address"), match_key("address"))).join(
         best, "match_key", "left"
     )

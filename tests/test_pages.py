@@ -144,3 +144,17 @@ def test_nested_containers_count_for_every_enclosing_block(spark):
     assert (row.addresses, row.phones) == (["AB", "B"], ["0 1"])
     blocks = sorted(tuple(r) for r in pg.accordion_sections(df).collect())
     assert blocks == [(1, 1, None, "inner", None), (1, 2, None, "inner", None)]
+
+
+def test_catalog_from_pages_shapes(spark, pages):
+    from arenalytics.tables import GAZETTEER_SCHEMA
+
+    gazetteer = spark.createDataFrame([("Lyon", 1, "Lyon FR", 45.0, 4.0, None, "Lyon", "d", "r", "France")], GAZETTEER_SCHEMA)
+    got = sorted(tuple(r) for r in pg.catalog_from_pages(pages, gazetteer).collect())
+    assert got == [
+        ("P", "Lyon", "Lyon", "T", None, None, "A", None, None, "not_found", "accordion"),
+        ("P", "N1", "N1", None, None, None, "A1", None, None, "not_found", "card"),
+        ("P", "https://p.example/locations/a-0", "Alpha", "0102030405", "a@p.example", "https://a.example",
+         "1 rue Neuve,    Ville", None, None, "not_found", "detail"),
+        ("P", "https://p.example/venue/x", None, "+33 1", None, None, "A1", None, None, "not_found", "side_panel"),
+    ]
