@@ -16,7 +16,7 @@ from .plans.jobs import JOBS
 def _session(master: str | None):
     from pyspark.sql import SparkSession
 
-    builder = SparkSession.builder.appName("arenalytics")
+    builder = SparkSession.builder.appName("arenalytics").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
