@@ -30,17 +30,21 @@ def replace_table(df: DataFrame, target: str, jdbc_url: str | None = None, prope
         write_table(df, target)
 
 
-def write_prepared(df: DataFrame, all_path: str, valid_path: str, valid_rule) -> DataFrame:
+def write_prepared(df: DataFrame, all_path: str, valid_path: str, valid_rule, partition_by=("year",)) -> DataFrame:
     """Write every enriched row, then the valid rows as a second output.
 
-    The valid output is computed from the written all-rows table, so the
-    enrichment runs once. Returns the valid output as read back.
+    Both outputs are partitioned by ``partition_by`` (the calendar year by
+    default), so readers filtering on it skip whole folders. The valid
+    output is computed from the written all-rows table, so the enrichment
+    runs once. Returns the valid output as read back, with the original
+    column order and types.
     """
     spark = df.sparkSession
-    write_table(df, all_path)
-    written = spark.read.parquet(all_path)
-    write_table(written.where(valid_rule), valid_path)
-    return spark.read.parquet(valid_path)
+    parts = [c for c in partition_by if c in df.columns]
+    write_table(df, all_path, parts)
+    written = spark.read.schema(df.schema).parquet(all_path).select(*df.columns)
+    write_table(written.where(valid_rule), valid_path, parts)
+    return spark.read.schema(df.schema).parquet(valid_path).select(*df.columns)
 
 
 CSV_OPTIONS = {
