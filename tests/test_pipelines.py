@@ -22,7 +22,7 @@ def test_prepare_sessions_writes_all_and_valid_outputs(spark):
     assert summary["clean"].rows == flagged.count()
     assert summary["valid"].rows == valid.count()
     assert summary["clean"].holiday_rows == flagged.where("is_holiday").count()
-    written = spark.read.parquet(summary["valid"].path)
+    written = spark.read.parquet(summary["valid"].path).select(*valid.columns)
     assert written.exceptAll(valid).count() == 0 and valid.exceptAll(written).count() == 0
 
 
