@@ -10,10 +10,30 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped whole to every task. Dimensions
-# here are keyed by venue, point, provider or calendar day, so they stay far
-# below this even for very large logs; above it the join is shuffled instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension shipped whole to every executor, in estimated in-memory
+# bytes. Dimensions here are keyed by venue, point, provider or calendar day,
+# so they stay far below this even for very large logs; above it the join is
+# shuffled instead (and adaptive execution splits skewed keys).
+BROADCAST_BYTES_LIMIT = 256 * 1024 * 1024
+
+# Estimated in-memory bytes per value: fixed-width types, then text and
+# nested values (a typical short string or small array with its overhead).
+_FIXED_BYTES = 8
+_VARIABLE_BYTES = 64
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough in-memory width of one row of ``df``, from its schema."""
+    from pyspark.sql import types as T
+
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    width = sum(_FIXED_BYTES if isinstance(f.dataType, fixed) else _VARIABLE_BYTES for f in df.schema.fields)
+    return max(width, _FIXED_BYTES) + 16
+
+
+def row_limit(df: DataFrame, byte_limit: int = BROADCAST_BYTES_LIMIT) -> int:
+    """Most rows of ``df`` that fit the broadcast budget."""
+    return byte_limit // estimated_row_bytes(df)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,17 +77,19 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bounded_dimension(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_dimension(dim: DataFrame, limit: int | None = None) -> DataFrame:
     """Materialise a dimension and mark it for broadcast only if its size is proven small.
 
-    The row count is measured on the materialised copy; above ``limit`` the
+    The row count is measured on the materialised copy; above ``limit``
+    (by default, the rows that fit the byte budget for this schema) the
     dimension is returned unmarked and joins against it are shuffled.
     """
     dim = materialize(dim, "dimension")
+    limit = row_limit(dim) if limit is None else limit
     return F.broadcast(dim) if dim.count() <= limit else dim
 
 
-def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, limit: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Mark a cheaply recomputed dimension for broadcast once its size is proven small.
 
     For dimensions derived from small reference tables (calendar, polygons,
@@ -77,4 +99,5 @@ def broadcast_if_small(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound:
     else of the dimension itself.
     """
     rows = (bound if bound is not None else dim).count()
+    limit = row_limit(dim) if limit is None else limit
     return F.broadcast(dim) if rows <= limit else dim

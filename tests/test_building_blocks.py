@@ -97,3 +97,15 @@ def test_rank_selected_providers_and_collision_variants(spark):
                                    "location string, latitude double, longitude double")
     assert sorted(r.latitude for r in coordinate_collisions(placed).collect()) == [2.0]
     assert sorted(r.latitude for r in coordinate_collisions(placed, distinct=False).collect()) == [1.0, 2.0]
+
+
+def test_broadcast_only_within_the_budget(spark):
+    from arenalytics import runtime
+
+    small = spark.range(10).withColumn("s", F.lit("x"))
+    assert runtime.row_limit(small) == runtime.BROADCAST_BYTES_LIMIT // (8 + 64 + 16)
+    marked = runtime.broadcast_if_small(small)
+    unmarked = runtime.broadcast_if_small(small, limit=5)
+    plan = lambda df: df._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in plan(marked).lower()
+    assert "broadcast" not in plan(unmarked).lower()
