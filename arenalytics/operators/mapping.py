@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ..functions.geo import mercator_pixel_x, mercator_pixel_y
-
-# Functions of this module run inside Python workers. Shipping them by value
-# lets a session use them even where the package is not installed on the
-# executors (an installed package is still the better deployment).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ..runtime import materialize
 
 ZOOM_LEVELS = tuple(range(0, 13))
 CELL_PIXELS = 40
@@ -48,11 +40,6 @@ def exact_mean(col: str) -> F.Column:
     return F.avg(F.col(col).cast(T.DecimalType(38, 18))).cast("double")
 
 
-# Radius clusters are formed inside square tiles of TILE_CELLS x TILE_CELLS grid
-# cells, so every group handed to Python holds at most TILE_CELLS**2 cells
-# whatever the number of venues.
-TILE_CELLS = 64
-
 RADIUS_SCHEMA = T.StructType(
     [
         T.StructField("provider", T.StringType()),
@@ -65,75 +52,137 @@ RADIUS_SCHEMA = T.StructType(
     ]
 )
 
+_GROUP = ["provider", "zoom"]
+_CELL = ["provider", "zoom", "cx", "cy"]
+_PRED = ["provider", "zoom", "qx", "qy"]
 
-def _greedy_radius(pdf: pd.DataFrame, radius: float) -> pd.DataFrame:
-    """Greedy clustering of weighted cell centres within one tile.
 
-    Cells are visited from the heaviest (ties by position); each joins the
-    nearest existing cluster whose seed lies within ``radius`` pixels, else
-    seeds a new one. Seeds are looked up through a hash grid of ``radius``
-    cells, so each visit checks at most nine buckets.
-    """
-    pdf = pdf.sort_values(["points", "px", "py"], ascending=[False, True, True], kind="mergesort")
-    seeds: list[list[float]] = []
-    grid: dict[tuple[int, int], list[int]] = {}
-    r2 = radius * radius
-    for px, py, n, slat, slon in pdf[["px", "py", "points", "sum_lat", "sum_lon"]].itertuples(index=False):
-        gx, gy = int(math.floor(px / radius)), int(math.floor(py / radius))
-        best, best_d = -1, r2
-        for dx in (-1, 0, 1):
-            for dy in (-1, 0, 1):
-                for idx in grid.get((gx + dx, gy + dy), ()):
-                    s = seeds[idx]
-                    d = (s[0] - px) ** 2 + (s[1] - py) ** 2
-                    if d <= best_d:
-                        best, best_d = idx, d
-        if best < 0:
-            grid.setdefault((gx, gy), []).append(len(seeds))
-            seeds.append([px, py, n, slat, slon, px * n, py * n])
-        else:
-            s = seeds[best]
-            s[2] += n
-            s[3] += slat
-            s[4] += slon
-            s[5] += px * n
-            s[6] += py * n
-    provider = pdf["provider"].iloc[0]
-    zoom = int(pdf["zoom"].iloc[0])
-    return pd.DataFrame(
-        {
-            "provider": [provider] * len(seeds),
-            "zoom": [zoom] * len(seeds),
-            "cluster_x": [s[5] / s[2] for s in seeds],
-            "cluster_y": [s[6] / s[2] for s in seeds],
-            "points": [int(s[2]) for s in seeds],
-            "latitude": [s[3] / s[2] for s in seeds],
-            "longitude": [s[4] / s[2] for s in seeds],
-        }
-    )
+def weighted_cells(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: int = CELL_PIXELS) -> DataFrame:
+    """Markers summed per provider, zoom and ``radius_px`` pixel cell.
 
-
-def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: int = CELL_PIXELS) -> DataFrame:
-    """Radius clustering of markers per provider and zoom, like a browser marker-cluster layer.
-
-    Points are first summed per ``radius_px`` grid cell on the JVM (so a
-    dense spot becomes one weighted cell), then cells are merged greedily
-    within bounded tiles by a grouped pandas function. Clusters do not
-    cross tile borders (tiles are 64 cells wide), which only matters for
-    clusters straddling a border.
+    A dense spot (even one holding most markers) becomes one weighted row:
+    ``points`` markers at mean pixel position (``px``, ``py``), with the sums
+    of their coordinates.
     """
     z = mapped.select("provider", "latitude", "longitude").withColumn(
         "zoom", F.explode(F.array(*[F.lit(int(v)) for v in zooms]))
     )
     z = z.withColumns({"px": mercator_pixel_x("longitude", "zoom"), "py": mercator_pixel_y("latitude", "zoom")})
-    cells = z.groupBy(
+    return z.groupBy(
         "provider", "zoom",
         F.floor(F.col("px") / radius_px).alias("cx"), F.floor(F.col("py") / radius_px).alias("cy"),
     ).agg(
         F.count(F.lit(1)).alias("points"),
         F.avg("px").alias("px"), F.avg("py").alias("py"),
         F.sum("latitude").alias("sum_lat"), F.sum("longitude").alias("sum_lon"),
-    ).withColumns({"tx": F.floor(F.col("cx") / TILE_CELLS), "ty": F.floor(F.col("cy") / TILE_CELLS)})
-    return cells.groupBy("provider", "zoom", "tx", "ty").applyInPandas(
-        lambda pdf: _greedy_radius(pdf, float(radius_px)), RADIUS_SCHEMA
+    )
+
+
+def _visit_order(points: str, px: str, py: str) -> F.Column:
+    """Sort key of the greedy visit: heaviest cell first, ties by position."""
+    return F.struct(F.negative(F.col(points)).alias("w"), F.col(px).alias("x"), F.col(py).alias("y"))
+
+
+def earlier_neighbours(cells: DataFrame, radius_px: float) -> DataFrame:
+    """Pairs (cell, earlier cell) of one provider and zoom whose positions lie within ``radius_px``.
+
+    Positions within one radius lie in adjacent grid cells, so each cell
+    probes its eight neighbours by an equi-join: the pair list stays linear
+    in the number of cells, whatever their density.
+    """
+    offsets = F.explode(F.array(*[
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+        for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)
+    ]))
+    probe = cells.select(*_CELL, "points", "px", "py", offsets.alias("o")).select(
+        *_CELL, "points", "px", "py", (F.col("cx") + F.col("o.dx")).alias("qx"), (F.col("cy") + F.col("o.dy")).alias("qy")
+    )
+    other = cells.select(
+        *_GROUP, F.col("cx").alias("qx"), F.col("cy").alias("qy"),
+        F.col("points").alias("q_points"), F.col("px").alias("q_px"), F.col("py").alias("q_py"),
+    )
+    d2 = (F.col("q_px") - F.col("px")) * (F.col("q_px") - F.col("px")) + (F.col("q_py") - F.col("py")) * (F.col("q_py") - F.col("py"))
+    return (
+        probe.join(other, _PRED)
+        .withColumn("d2", d2)
+        .where((F.col("d2") <= F.lit(float(radius_px) * float(radius_px)))
+               & (_visit_order("q_points", "q_px", "q_py") < _visit_order("points", "px", "py")))
+        .select(*_CELL, "qx", "qy", "d2", _visit_order("q_points", "q_px", "q_py").alias("q_order"))
+    )
+
+
+def _as_pred(decided: DataFrame) -> DataFrame:
+    return decided.select(*_GROUP, F.col("cx").alias("qx"), F.col("cy").alias("qy"), F.col("is_seed").alias("q_seed"))
+
+
+def greedy_seeds(cells: DataFrame, edges: DataFrame) -> DataFrame:
+    """Which cells seed a cluster when cells are visited in order and join an earlier seed within reach.
+
+    A cell seeds a cluster exactly when none of its earlier neighbours is a
+    seed. This is resolved in rounds of joins: cells with no earlier
+    neighbour are seeds; each round a waiting cell becomes a member once an
+    earlier neighbour is known to be a seed, and a seed once all of them are
+    known to be members. Every round settles at least the first waiting
+    cell, and all providers and zooms advance together, so the number of
+    rounds is the longest chain of dependent cells, not the number of cells.
+    Each round's state is written to the checkpoint folder, so lineage stays
+    one round deep. Returns (provider, zoom, cx, cy, is_seed) for every cell.
+    """
+    waiting = edges.select(*_CELL, "qx", "qy")
+    newly = cells.select(*_CELL).join(waiting.select(*_CELL).distinct(), _CELL, "left_anti").withColumn("is_seed", F.lit(True))
+    settled = [newly]
+    per_cell = Window.partitionBy(*_CELL)
+    while not waiting.isEmpty():
+        step = waiting.join(_as_pred(newly), _PRED, "left").select(
+            *_CELL, "qx", "qy",
+            F.max(F.coalesce(F.col("q_seed"), F.lit(False))).over(per_cell).alias("hit"),
+            F.sum(F.when(F.col("q_seed").isNull(), 1).otherwise(0)).over(per_cell).alias("open"),
+            F.col("q_seed").isNull().alias("pending"),
+        )
+        step = materialize(step, "radius-round")
+        newly = step.where(F.col("hit") | (F.col("open") == 0)).select(*_CELL, (~F.col("hit")).alias("is_seed")).distinct()
+        settled.append(newly)
+        waiting = step.where(~F.col("hit") & F.col("pending")).select(*_CELL, "qx", "qy")
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: int = CELL_PIXELS) -> DataFrame:
+    """Radius clustering of markers per provider and zoom, like a browser marker-cluster layer.
+
+    Markers are summed per ``radius_px`` grid cell on the JVM. Cells are then
+    visited from the heaviest (ties by position); a cell joins the nearest
+    earlier seed within ``radius_px`` pixels (ties to the earlier seed), else
+    it seeds a new cluster. The visit is resolved with joins over each
+    cell's neighbours (see ``greedy_seeds``), so the result is the same as
+    one sequential pass over all cells of a provider and zoom, while no task
+    ever holds more than a cell and its neighbours. Cluster positions are
+    the marker-weighted means of their cells.
+    """
+    cells = materialize(weighted_cells(mapped, zooms, radius_px), "radius-cells")
+    edges = materialize(earlier_neighbours(cells, float(radius_px)), "radius-edges")
+    status = greedy_seeds(cells, edges)
+    seeds = status.where("is_seed").select(*_GROUP, F.col("cx").alias("qx"), F.col("cy").alias("qy"))
+    nearest = edges.join(seeds, _PRED, "left_semi").groupBy(*_CELL).agg(
+        F.min_by(F.struct("qx", "qy"), F.struct("d2", "q_order")).alias("seed")
+    )
+    own = status.where("is_seed").select(*_CELL, F.struct(F.col("cx").alias("qx"), F.col("cy").alias("qy")).alias("seed"))
+    members = status.where(~F.col("is_seed")).select(*_CELL).join(nearest, _CELL)
+    assigned = cells.join(own.unionByName(members), _CELL)
+    return assigned.groupBy(*_GROUP, "seed").agg(
+        F.sum("points").alias("points"),
+        F.sum(F.col("px") * F.col("points")).alias("sx"),
+        F.sum(F.col("py") * F.col("points")).alias("sy"),
+        F.sum("sum_lat").alias("slat"),
+        F.sum("sum_lon").alias("slon"),
+    ).select(
+        "provider",
+        F.col("zoom").cast("int").alias("zoom"),
+        (F.col("sx") / F.col("points")).alias("cluster_x"),
+        (F.col("sy") / F.col("points")).alias("cluster_y"),
+        F.col("points").cast("bigint").alias("points"),
+        (F.col("slat") / F.col("points")).alias("latitude"),
+        (F.col("slon") / F.col("points")).alias("longitude"),
     )
