@@ -11,7 +11,7 @@ from oracle import data_dir
 
 PYTHON_JOBS = {
     "page_links", "detail_page_fields", "accordion_sections", "card_venues", "side_panel_contacts",
-    "phone_tokens", "page_text", "text_phones", "page_phones", "catalog_from_pages", "marker_clusters_radius",
+    "phone_tokens", "page_text", "text_phones", "page_phones", "catalog_from_pages",
 }
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON_NODES = ("MapInPandas", "FlatMapGroupsInPandas", "BatchEvalPython", "ArrowEvalPython")
