@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ..runtime import run_folder
 from ..tables import table_path
-from . import mixing, packing, sharding, simhash, token_files
-from .subwords import vocabulary_path
+from . import attention_lm, exact_search, language, mixing, packing, permutation_index, sharding, simhash, token_files, toxicity
+from .subwords import RANK_FILE, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
+TOXICITY_CATEGORIES = ["quality", "toxic"]
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +66,41 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     token_files.write_token_files(_documents(spark, tables_dir), path, vocabulary_path())
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = _documents(spark, tables_dir)
+    held_out = language.id_remainder(F.col("doc_id"), 3) == 1
+    model = language.fit_languages(docs.where(~held_out))
+    found = language.predict_languages(docs, model, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each labelled category for every document, and whether it counts as toxic."""
+    docs = _documents(spark, tables_dir)
+    model = toxicity.fit_chain(docs, spark.read.parquet(table_path(tables_dir, "labels")), TOXICITY_CATEGORIES)
+    scored = toxicity.score_toxicity(docs, model, ["doc_id"])
+    return scored.withColumn("is_toxic", F.col("toxic_probability") >= toxicity.THRESHOLD)
+
+
+def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches by integer inner product for every fiftieth vector, among all vectors."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return exact_search.exact_top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty near vectors by inner product for every twentieth vector, among all vectors."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return permutation_index.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    docs = _documents(spark, tables_dir)
+    held_out = language.id_remainder(F.col("doc_id"), 5) == 1
+    model, words = attention_lm.fit_language_model(docs.where(~held_out), vocabulary_path(RANK_FILE))
+    rows = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return attention_lm.score_texts(rows, model, words, ["doc_id", "held_out"])

@@ -81,25 +81,25 @@ def _join_sources(rows: DataFrame, sources: DataFrame, how: str = "inner") -> Da
     return rows.join(sources.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), how).drop("_s")
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights=WEIGHTS,
-    share: float = MIX_SHARE,
-    max_repeats: int = MAX_REPEATS,
-    bucket_bits: int = BUCKET_BITS,
-) -> DataFrame:
-    """``(doc_id, size, source_size, target, copies)`` for each row of ``docs`` (``doc_id, text, source``)."""
+def _keyed(docs: DataFrame, bucket_bits: int, *columns: Column) -> DataFrame:
     hashed = F.xxhash64(F.col("doc_id"), F.lit(HASH_SEED))
-    rows = materialize(
-        docs.select(
-            "doc_id",
-            "source",
-            word_count(F.col("text")).alias("size"),
-            hashed.alias("hash"),
-            F.shiftrightunsigned(hashed, 64 - bucket_bits).alias("bucket"),
-        ),
-        "mix",
+    return docs.select(
+        *columns, "source", hashed.alias("hash"), F.shiftrightunsigned(hashed, 64 - bucket_bits).alias("bucket")
     )
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame, max_repeats: int) -> DataFrame:
+    """Add the plan's columns and ``copies`` to keyed rows; a filter by hash, without an order."""
+    at_edge, at_last = F.col("bucket") == F.col("edge"), F.col("hash") == F.col("last_hash")
+    under = (F.col("bucket") < F.col("edge")) | (
+        at_edge & ((F.col("hash") < F.col("last_hash")) | (at_last & F.col("take_last")))
+    )
+    copies = F.col("whole") + F.coalesce(under, F.lit(False)).cast("int")
+    return _join_sources(rows, plan).withColumn("copies", F.least(copies, F.lit(max_repeats)))
+
+
+def _plan(rows: DataFrame, weights, share: float, max_repeats: int) -> DataFrame:
+    """Target and hash threshold of each source, from keyed rows with their ``size``."""
     buckets = materialize(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "buckets")
     targets = source_targets(buckets.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -124,15 +124,33 @@ def mix_sources(
     take_last = (F.col("under") + F.col("size") - F.col("budget")) < (F.col("budget") - F.col("under"))
     limits = last.select("source", F.col("hash").alias("last_hash"), take_last.alias("take_last"))
     plan = _join_sources(_join_sources(targets, edge.select("source", "edge"), "left"), limits, "left")
-    plan = broadcast_if_small(
+    return broadcast_if_small(
         materialize(plan.select("source", "source_size", "target", "whole", "edge", "last_hash", "take_last"), "plan")
     )
-    under = (F.col("bucket") < F.col("edge")) | (
-        (F.col("bucket") == F.col("edge"))
-        & (
-            (F.col("hash") < F.col("last_hash"))
-            | ((F.col("hash") == F.col("last_hash")) & F.col("take_last"))
-        )
-    )
-    copies = F.least(F.col("whole") + F.coalesce(under, F.lit(False)).cast("int"), F.lit(max_repeats))
-    return _join_sources(rows, plan).select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights=WEIGHTS,
+    share: float = MIX_SHARE,
+    max_repeats: int = MAX_REPEATS,
+    bucket_bits: int = BUCKET_BITS,
+) -> DataFrame:
+    """``(doc_id, size, source_size, target, copies)`` for each row of ``docs`` (``doc_id, text, source``)."""
+    rows = materialize(_keyed(docs, bucket_bits, F.col("doc_id"), word_count(F.col("text")).alias("size")), "sizes")
+    mixed = _with_copies(rows, _plan(rows, weights, share, max_repeats), max_repeats)
+    return mixed.select("doc_id", "size", "source_size", "target", "copies")
+
+
+def draw_mixture(
+    docs: DataFrame,
+    weights=WEIGHTS,
+    share: float = MIX_SHARE,
+    max_repeats: int = MAX_REPEATS,
+    bucket_bits: int = BUCKET_BITS,
+) -> DataFrame:
+    """The rows of the mix, with all columns of ``docs``, each as often as the mix takes it."""
+    sizes = materialize(_keyed(docs, bucket_bits, word_count(F.col("text")).alias("size")), "sizes")
+    rows = _keyed(docs, bucket_bits, F.struct(*docs.columns).alias("row"))
+    mixed = _with_copies(rows, _plan(sizes, weights, share, max_repeats), max_repeats).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -9,6 +9,7 @@ once.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from array import array
@@ -18,35 +19,61 @@ import numpy as np
 from .words import spread, text_groups, word_codes
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
+
+# How texts are split before merging; the rank file does not hold it.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A space inside or at the end of a longer run of white space starts no part.
 _INNER_SPACE = re.compile(r"\s (?!\S)")
 _CUT = re.compile(r"(?<=\S) ")
 
 
-def vocabulary_path(tokenizer_dir: str | None = None) -> str:
-    """Path of the vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+def vocabulary_path(name: str = VOCABULARY_FILE, tokenizer_dir: str | None = None) -> str:
+    """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def _json_vocabulary(path: str):
+    """Batch encoder and vocabulary of a file of the tokenizers library."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    # Marker strings such as an end-of-text tag are ordinary text here.
+    tokenizer.encode_special_tokens = True
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens[[i for piece, i in tokenizer.get_vocab().items() if piece.startswith("Ġ")]] = True
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return encode, opens
+
+
+def _rank_vocabulary(path: str):
+    """The same for a rank file of the tiktoken library, which is faster on words not met before."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    coding = tiktoken.Encoding("ranks", pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    opens = np.zeros(max(ranks.values()) + 1, bool)
+    opens[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
+    return lambda texts: list(map(coding.encode_ordinary, texts)), opens
 
 
 class SubwordEncoder:
     """Encodes texts to ids; remembers up to ``memory`` distinct words between calls."""
 
     def __init__(self, vocabulary: str, memory: int = 800_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(vocabulary)
-        # Marker strings such as an end-of-text tag are ordinary text here.
-        self._tokenizer.encode_special_tokens = True
-        self._opens_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._opens_word[[i for piece, i in self._tokenizer.get_vocab().items() if piece.startswith("Ġ")]] = True
+        read = _rank_vocabulary if vocabulary.endswith(".tiktoken") else _json_vocabulary
+        self._encode_texts, self.opens_word = read(vocabulary)
         self._memory = memory
         self._words: dict[str, bytes] = {}
 
     def _one_by_one(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+        return [array("I", ids).tobytes() for ids in self._encode_texts(texts)]
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words as they stand after a space, most of them in one call."""
@@ -54,8 +81,8 @@ class SubwordEncoder:
         if text.count(" ") != len(words) or _INNER_SPACE.search(text):
             plain = [w for w in words if w and " " not in w and not w[0].isspace()]
             text = " " + " ".join(plain)
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = (np.flatnonzero(self._opens_word[ids]) * 4).tolist()
+        ids = np.array(self._encode_texts([text])[0], np.uint32)
+        cuts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist()
         if len(cuts) == len(plain):
             data = ids.tobytes()
             self._words.update(zip(plain, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)]))))
