@@ -244,18 +244,15 @@ class AttentionModel:
         masked anyway, so only windows at the start of a text need a mask, and
         scores are small enough to do without a common shift.
         """
-        w = self.weights
-        x = w["embed"][symbols]
-        here = x[:, CONTEXT:]
-        a = (here @ self.query) @ (x @ w["key"]).transpose(0, 2, 1)
+        here = symbols[:, CONTEXT:]
+        a = self.queries[here] @ self.keys[symbols].transpose(0, 2, 1)
         a += self.offsets
         opening = np.flatnonzero(~inside[:, 0])
         a[opening] += np.where(inside[opening], np.float32(0), np.float32(_NEVER * 1e3))[:, None]
-        h = rise(a) @ (x @ w["value"])
-        h /= (a @ self.ones)
-        h += here
-        z = h.reshape(-1, WIDTH) @ w["out"]
-        z += self.class_follow[symbols[:, CONTEXT:].ravel()]
+        h = rise(a) @ self.values[symbols]
+        # The last column of the values is one, so the last sum is the total weight.
+        z = (h[..., :-1] / h[..., -1:]).reshape(-1, WIDTH) @ self.weights["out"]
+        z += self.own_part[here.ravel()]
         wanted = z[np.arange(len(z)), targets.ravel()]
         total, fresh = (rise(z) @ self.sums).T
         return np.log(rise(wanted) / total).reshape(targets.shape), np.log(fresh / total).reshape(targets.shape)
@@ -265,9 +262,13 @@ class AttentionModel:
 
         Texts run from start to last id and lie end to end.
         """
-        self.query = self.weights["query"] * np.float32(WIDTH**-0.5)
-        self.offsets = self.weights["near"][self.distance] + self.future
-        self.ones = np.ones((CONTEXT + SCORED, 1), np.float32)
+        w = self.weights
+        # A symbol's vectors do not depend on its place, so they are computed once.
+        self.queries = w["embed"] @ w["query"] * np.float32(WIDTH**-0.5)
+        self.keys = w["embed"] @ w["key"]
+        self.values = np.c_[w["embed"] @ w["value"], np.ones(len(w["embed"]), np.float32)]
+        self.own_part = w["embed"] @ w["out"] + self.class_follow
+        self.offsets = w["near"][self.distance] + self.future
         self.sums = np.stack([np.ones(len(self.class_opens)), self.class_opens], axis=1).astype(np.float32)
         following = np.append(symbols[1:], self.counts.end)
         following[np.cumsum(lengths) - 1] = self.counts.end
