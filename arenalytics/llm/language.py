@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .linear import fit_logistic
 from .words import known_rows, segment_sums, text_groups, word_codes
 
-SAMPLE_DOCS = 6_000
+SAMPLE_DOCS = 4_000
 SAMPLE_SEED = 11
 FEATURES = 2_048
 UNDETERMINED = "und"
@@ -39,6 +39,19 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _MEMORY = 500_000
 
 
+class _GramNumbers(dict):
+    """Feature number of each n-gram met so far; starts anew when it grows too large."""
+
+    def __missing__(self, gram: str) -> int:
+        if len(self) > _MEMORY:
+            self.clear()
+        number = self[gram] = zlib.crc32(gram.encode("utf-8", "surrogatepass")) % FEATURES
+        return number
+
+
+_NUMBERS = _GramNumbers()
+
+
 def word_grams(word: str) -> list[int]:
     """Feature numbers of the letter n-grams (1 to 3) of a word, repeats included."""
     grams = []
@@ -47,7 +60,7 @@ def word_grams(word: str) -> list[int]:
         grams += run[1:-1]
         grams += map("".join, zip(run, run[1:]))
         grams += map("".join, zip(run, run[1:], run[2:]))
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % FEATURES for g in grams]
+    return [_NUMBERS[g] for g in grams]
 
 
 def codewords(languages: int) -> np.ndarray:
