@@ -12,12 +12,14 @@ def year_of(col) -> Column:
 
 def weekday_name(col) -> Column:
     """Full English day name ('Monday')."""
-    return F.date_format(F.col(col) if isinstance(col, str) else col, "EEEE")
+    return F.date_format(F.to_date(F.col(col) if isinstance(col, str) else col), "EEEE")
 
 
 def hour_label(col) -> Column:
     """Two-digit 24-hour hour followed by ':00' ('07:00')."""
-    return F.date_format(F.col(col) if isinstance(col, str) else col, "HH:00")
+    # Formatting would first move the time to the session's zone, where it may not exist.
+    hour = F.hour(F.col(col) if isinstance(col, str) else col)
+    return F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":00"))
 
 
 def calendar_features(df: DataFrame, ts: str = "end") -> DataFrame:

@@ -103,6 +103,7 @@ class _PageParser(HTMLParser):
         self.rows: list[tuple] = []
         self.count = 0
         self.skipping = 0
+        self.in_text = False  # whether the last event was text, which the next piece continues
 
     # -- tree building -------------------------------------------------------------
     def _pop(self) -> None:
@@ -115,6 +116,7 @@ class _PageParser(HTMLParser):
                 self.rows.append((m.name, ordinal, text if m.text else None, attrs.get(m.attr) if m.attr else None, parents))
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         if tag in AUTO_CLOSE:
             self._close_open_item(tag)
         self._open(tag, attrs, void=tag in VOID_TAGS)
@@ -125,22 +127,20 @@ class _PageParser(HTMLParser):
         Inline elements left open inside it end with it; a block element in
         between means the open item is an ancestor, which stays open.
         """
-        passable = PHRASING_TAGS | ({"p"} if tag == "li" else set())
-        i = len(self.stack) - 1
-        while i >= 0:
+        ends_at = len(self.stack)
+        for i in range(len(self.stack) - 1, -1, -1):
             open_tag = self.stack[i][0]
             if open_tag == tag or (open_tag == "p" and tag == "li"):
-                if open_tag == "p" and tag == "li":
-                    i -= 1
-                    continue
-                while len(self.stack) > i:
-                    self._pop()
-                return
-            if open_tag not in passable:
-                return
-            i -= 1
+                ends_at = i
+                if open_tag == tag:
+                    break
+            elif open_tag not in PHRASING_TAGS:
+                break
+        while len(self.stack) > ends_at:
+            self._pop()
 
     def handle_startendtag(self, tag, attrs):
+        self.in_text = False
         self._open(tag, attrs, void=True)
 
     def _open(self, tag, attrs, void: bool):
@@ -164,7 +164,11 @@ class _PageParser(HTMLParser):
             self.skipping += 1
         self.stack.append(entry)
 
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 while len(self.stack) > i:
@@ -175,7 +179,11 @@ class _PageParser(HTMLParser):
         if self.skipping:
             return
         self.chunks.append(data)
-        self.nodes.append(data)
+        if self.in_text:  # a bare "<" makes the parser hand over one text in pieces
+            self.nodes[-1] += data
+        else:
+            self.nodes.append(data)
+        self.in_text = True
 
     def finish(self):
         self.close()

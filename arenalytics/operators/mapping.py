@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ..functions.geo import mercator_pixel_x, mercator_pixel_y
 from ..runtime import materialize
@@ -52,137 +51,92 @@ RADIUS_SCHEMA = T.StructType(
     ]
 )
 
-_GROUP = ["provider", "zoom"]
 _CELL = ["provider", "zoom", "cx", "cy"]
-_PRED = ["provider", "zoom", "qx", "qy"]
 
 
-def weighted_cells(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: int = CELL_PIXELS) -> DataFrame:
-    """Markers summed per provider, zoom and ``radius_px`` pixel cell.
+def marker_spots(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CELL_PIXELS) -> DataFrame:
+    """Markers per provider, zoom and exact position, with their pixel position and grid cell.
 
-    A dense spot (even one holding most markers) becomes one weighted row:
-    ``points`` markers at mean pixel position (``px``, ``py``), with the sums
-    of their coordinates.
+    Any two positions of a cell lie within ``radius_px`` of each other, and
+    positions that near lie at most two cells apart.
     """
     z = mapped.select("provider", "latitude", "longitude").withColumn(
         "zoom", F.explode(F.array(*[F.lit(int(v)) for v in zooms]))
     )
     z = z.withColumns({"px": mercator_pixel_x("longitude", "zoom"), "py": mercator_pixel_y("latitude", "zoom")})
-    return z.groupBy(
-        "provider", "zoom",
-        F.floor(F.col("px") / radius_px).alias("cx"), F.floor(F.col("py") / radius_px).alias("cy"),
-    ).agg(
-        F.count(F.lit(1)).alias("points"),
-        F.avg("px").alias("px"), F.avg("py").alias("py"),
-        F.sum("latitude").alias("sum_lat"), F.sum("longitude").alias("sum_lon"),
+    side = radius_px / 1.4143
+    spots = z.groupBy("provider", "zoom", "px", "py").agg(
+        F.count(F.lit(1)).alias("points"), F.sum("latitude").alias("sum_lat"), F.sum("longitude").alias("sum_lon")
+    )
+    return spots.withColumns(
+        {
+            "cx": F.floor(F.col("px") / side),
+            "cy": F.floor(F.col("py") / side),
+            "turn": F.struct(F.negative("points").alias("w"), F.col("px").alias("x"), F.col("py").alias("y")),
+        }
     )
 
 
-def _visit_order(points: str, px: str, py: str) -> F.Column:
-    """Sort key of the greedy visit: heaviest cell first, ties by position."""
-    return F.struct(F.negative(F.col(points)).alias("w"), F.col(px).alias("x"), F.col(py).alias("y"))
-
-
-def earlier_neighbours(cells: DataFrame, radius_px: float) -> DataFrame:
-    """Pairs (cell, earlier cell) of one provider and zoom whose positions lie within ``radius_px``.
-
-    Positions within one radius lie in adjacent grid cells, so each cell
-    probes its eight neighbours by an equi-join: the pair list stays linear
-    in the number of cells, whatever their density.
-    """
-    offsets = F.explode(F.array(*[
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-        for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)
-    ]))
-    probe = cells.select(*_CELL, "points", "px", "py", offsets.alias("o")).select(
-        *_CELL, "points", "px", "py", (F.col("cx") + F.col("o.dx")).alias("qx"), (F.col("cy") + F.col("o.dy")).alias("qy")
-    )
-    other = cells.select(
-        *_GROUP, F.col("cx").alias("qx"), F.col("cy").alias("qy"),
-        F.col("points").alias("q_points"), F.col("px").alias("q_px"), F.col("py").alias("q_py"),
-    )
-    d2 = (F.col("q_px") - F.col("px")) * (F.col("q_px") - F.col("px")) + (F.col("q_py") - F.col("py")) * (F.col("q_py") - F.col("py"))
-    return (
-        probe.join(other, _PRED)
-        .withColumn("d2", d2)
-        .where((F.col("d2") <= F.lit(float(radius_px) * float(radius_px)))
-               & (_visit_order("q_points", "q_px", "q_py") < _visit_order("points", "px", "py")))
-        .select(*_CELL, "qx", "qy", "d2", _visit_order("q_points", "q_px", "q_py").alias("q_order"))
+def _in_reach(cells: DataFrame, *columns: str) -> DataFrame:
+    """Repeat each row for every cell that may hold a position within the radius."""
+    steps = F.explode(F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x in range(-2, 3) for y in range(-2, 3)]))
+    return cells.select(*_CELL, *columns, steps.alias("step")).select(
+        "provider", "zoom", (F.col("cx") + F.col("step.x")).alias("cx"), (F.col("cy") + F.col("step.y")).alias("cy"), *columns
     )
 
 
-def _as_pred(decided: DataFrame) -> DataFrame:
-    return decided.select(*_GROUP, F.col("cx").alias("qx"), F.col("cy").alias("qy"), F.col("is_seed").alias("q_seed"))
+def _squared_distance() -> F.Column:
+    dx, dy = F.col("seed.x") - F.col("px"), F.col("seed.y") - F.col("py")
+    return dx * dx + dy * dy
 
 
-def greedy_seeds(cells: DataFrame, edges: DataFrame) -> DataFrame:
-    """Which cells seed a cluster when cells are visited in order and join an earlier seed within reach.
+def cluster_seeds(spots: DataFrame, radius_px: float) -> DataFrame:
+    """Positions that start a cluster when positions take turns and join an earlier seed within reach.
 
-    A cell seeds a cluster exactly when none of its earlier neighbours is a
-    seed. This is resolved in rounds of joins: cells with no earlier
-    neighbour are seeds; each round a waiting cell becomes a member once an
-    earlier neighbour is known to be a seed, and a seed once all of them are
-    known to be members. Every round settles at least the first waiting
-    cell, and all providers and zooms advance together, so the number of
-    rounds is the longest chain of dependent cells, not the number of cells.
-    Each round's state is written to the checkpoint folder, so lineage stays
-    one round deep. Returns (provider, zoom, cx, cy, is_seed) for every cell.
+    In each round, the first open position of a cell becomes a seed if its turn
+    comes before the first ones of all cells within reach; then every open
+    position within the radius of a new seed is settled. A crowded cell so
+    takes part with one position, and the rounds follow the longest chain of
+    positions that wait for each other, not their number.
     """
-    waiting = edges.select(*_CELL, "qx", "qy")
-    newly = cells.select(*_CELL).join(waiting.select(*_CELL).distinct(), _CELL, "left_anti").withColumn("is_seed", F.lit(True))
-    settled = [newly]
-    per_cell = Window.partitionBy(*_CELL)
-    while not waiting.isEmpty():
-        step = waiting.join(_as_pred(newly), _PRED, "left").select(
-            *_CELL, "qx", "qy",
-            F.max(F.coalesce(F.col("q_seed"), F.lit(False))).over(per_cell).alias("hit"),
-            F.sum(F.when(F.col("q_seed").isNull(), 1).otherwise(0)).over(per_cell).alias("open"),
-            F.col("q_seed").isNull().alias("pending"),
-        )
-        step = materialize(step, "radius-round")
-        newly = step.where(F.col("hit") | (F.col("open") == 0)).select(*_CELL, (~F.col("hit")).alias("is_seed")).distinct()
-        settled.append(newly)
-        waiting = step.where(~F.col("hit") & F.col("pending")).select(*_CELL, "qx", "qy")
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: int = CELL_PIXELS) -> DataFrame:
+    seeds, waiting = None, spots.select(*_CELL, "px", "py", "turn")
+    while seeds is None or not waiting.isEmpty():
+        firsts = waiting.groupBy(*_CELL).agg(F.min("turn").alias("seed"))
+        earliest = _in_reach(firsts, "seed").groupBy(*_CELL).agg(F.min("seed").alias("earliest"))
+        new = materialize(firsts.join(earliest, _CELL).where("seed = earliest").select(*_CELL, "seed"), "radius-seeds")
+        seeds = new if seeds is None else seeds.unionByName(new)
+        near = _in_reach(new, "seed").withColumnsRenamed({c: f"n_{c}" for c in _CELL})
+        same_cell = [F.col(c) == F.col(f"n_{c}") for c in _CELL]
+        settled = _squared_distance() <= float(radius_px) ** 2
+        waiting = materialize(waiting.join(near, [*same_cell, settled], "left_anti"), "radius-waiting")
+    return seeds
+
+
+def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CELL_PIXELS) -> DataFrame:
     """Radius clustering of markers per provider and zoom, like a browser marker-cluster layer.
 
-    Markers are summed per ``radius_px`` grid cell on the JVM. Cells are then
-    visited from the heaviest (ties by position); a cell joins the nearest
-    earlier seed within ``radius_px`` pixels (ties to the earlier seed), else
-    it seeds a new cluster. The visit is resolved with joins over each
-    cell's neighbours (see ``greedy_seeds``), so the result is the same as
-    one sequential pass over all cells of a provider and zoom, while no task
-    ever holds more than a cell and its neighbours. Cluster positions are
-    the marker-weighted means of their cells.
+    Positions take turns, the one with most markers first (ties by position).
+    Each joins the nearest earlier seed within ``radius_px`` pixels (ties to
+    the earlier seed), else it starts a cluster. The result equals one
+    sequential pass over all positions, while no task holds more than the
+    seeds near a cell. Cluster positions are the means of their markers.
     """
-    cells = materialize(weighted_cells(mapped, zooms, radius_px), "radius-cells")
-    edges = materialize(earlier_neighbours(cells, float(radius_px)), "radius-edges")
-    status = greedy_seeds(cells, edges)
-    seeds = status.where("is_seed").select(*_GROUP, F.col("cx").alias("qx"), F.col("cy").alias("qy"))
-    nearest = edges.join(seeds, _PRED, "left_semi").groupBy(*_CELL).agg(
-        F.min_by(F.struct("qx", "qy"), F.struct("d2", "q_order")).alias("seed")
-    )
-    own = status.where("is_seed").select(*_CELL, F.struct(F.col("cx").alias("qx"), F.col("cy").alias("qy")).alias("seed"))
-    members = status.where(~F.col("is_seed")).select(*_CELL).join(nearest, _CELL)
-    assigned = cells.join(own.unionByName(members), _CELL)
-    return assigned.groupBy(*_GROUP, "seed").agg(
-        F.sum("points").alias("points"),
+    spots = materialize(marker_spots(mapped, zooms, radius_px), "radius-spots")
+    seeds = cluster_seeds(spots, radius_px)
+    pairs = spots.join(_in_reach(seeds, "seed"), _CELL).withColumn("d2", _squared_distance())
+    pairs = pairs.where((F.col("d2") <= float(radius_px) ** 2) & (F.col("seed") <= F.col("turn")))
+    sums = ["points", "sum_lat", "sum_lon"]
+    joined = pairs.groupBy("provider", "zoom", "px", "py", *sums).agg(F.min_by("seed", F.struct("d2", "seed")).alias("seed"))
+    return joined.groupBy("provider", "zoom", "seed").agg(
         F.sum(F.col("px") * F.col("points")).alias("sx"),
         F.sum(F.col("py") * F.col("points")).alias("sy"),
-        F.sum("sum_lat").alias("slat"),
-        F.sum("sum_lon").alias("slon"),
+        *[F.sum(c).alias(c) for c in sums],
     ).select(
         "provider",
         F.col("zoom").cast("int").alias("zoom"),
         (F.col("sx") / F.col("points")).alias("cluster_x"),
         (F.col("sy") / F.col("points")).alias("cluster_y"),
         F.col("points").cast("bigint").alias("points"),
-        (F.col("slat") / F.col("points")).alias("latitude"),
-        (F.col("slon") / F.col("points")).alias("longitude"),
+        (F.col("sum_lat") / F.col("points")).alias("latitude"),
+        (F.col("sum_lon") / F.col("points")).alias("longitude"),
     )

@@ -64,6 +64,12 @@ def _matches(pages: DataFrame, matches: DataFrame | None, matchers, with_text: b
     return matches.where(F.col("matcher").isin(names)).join(pages.select("page_id"), "page_id", "left_semi")
 
 
+def _parsed_once(pages: DataFrame, matches: DataFrame | None, matchers) -> DataFrame:
+    """Like ``_matches``, for results that read the elements more than once: pages are parsed and written first."""
+    found = _matches(pages, matches, matchers)
+    return materialize(found, "page_matches") if matches is None else found
+
+
 def _first(matcher: str, value: Column) -> Column:
     """First (lowest ordinal) value of a matcher within a page group, plus whether one exists."""
     return F.min(F.when(F.col("matcher") == matcher, F.struct(F.col("ordinal"), value.alias("v"))))
@@ -149,7 +155,7 @@ def page_phones(pages: DataFrame, matches: DataFrame | None = None) -> DataFrame
 
 def accordion_sections(pages: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """City, address and phone of each open accordion block, in document order."""
-    m = _matches(pages, matches, (OPEN_BLOCK, BLOCK_CITY, ADDR, TEL))
+    m = _parsed_once(pages, matches, (OPEN_BLOCK, BLOCK_CITY, ADDR, TEL))
     blocks = m.where(F.col("matcher") == "open_block").select(
         "page_id", F.col("ordinal").alias("block"),
         F.row_number().over(Window.partitionBy("page_id").orderBy("ordinal")).cast("int").alias("position"),
@@ -174,7 +180,7 @@ def accordion_sections(pages: DataFrame, matches: DataFrame | None = None) -> Da
 
 def card_venues(pages: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Card names paired with card addresses by position, up to the shorter list."""
-    m = _matches(pages, matches, (CARD_NAME, CARD_ADDRESS))
+    m = _parsed_once(pages, matches, (CARD_NAME, CARD_ADDRESS))
     w = Window.partitionBy("page_id", "matcher").orderBy("ordinal")
     m = m.withColumn("position", F.row_number().over(w).cast("int")).withColumn("text", ustrip("text"))
     names = m.where(F.col("matcher") == "card_name").select("page_id", "position", F.col("text").alias("name"))
@@ -184,7 +190,7 @@ def card_venues(pages: DataFrame, matches: DataFrame | None = None) -> DataFrame
 
 def side_panel_contacts(pages: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """All addresses and phones inside the first side panel of each page."""
-    m = _matches(pages, matches, (SIDE_PANEL, ADDR, TEL))
+    m = _parsed_once(pages, matches, (SIDE_PANEL, ADDR, TEL))
     panels = m.where(F.col("matcher") == "side_panel").groupBy("page_id").agg(F.min("ordinal").alias("panel"))
     inside = m.where(F.col("matcher").isin("addr", "tel")).withColumn("panel", F.explode(F.col("parents")["side_panel"]))
     lists = inside.groupBy("page_id", "panel").agg(
@@ -210,11 +216,8 @@ def text_phones(texts: DataFrame) -> DataFrame:
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Most recent fetch of each URL (ties: larger page_id), all columns unchanged."""
-    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "provider", "html")).alias("p"))
-    return latest.select(
-        F.col("p.page_id").alias("page_id"), F.col("p.provider").alias("provider"), "url",
-        F.col("p.fetched_at").alias("fetched_at"), F.col("p.html").alias("html"),
-    )
+    current = latest_fetches(pages).select("page_id")
+    return pages.join(current, "page_id", "left_semi").select("page_id", "provider", "url", "fetched_at", "html")
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from ..operators import geocoding as geo
 from ..operators import mapping
 from ..runtime import run_folder
 from ..sources import sinks
+from ..sources.results import replace_result, result_path
 from ..sources.listings import read_listing_files as parse_listing_files
 from ..tables import read_table
 
@@ -150,11 +151,8 @@ def marker_clusters_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish marker, cluster and ranking tables for the map; return one row per table."""
-    out = run_folder(spark, "map")
     providers = read_table(spark, tables_dir, "providers")
-    table_dir = f"{out}/catalog"
-    sinks.write_table(catalog_frame(spark, tables_dir), table_dir)
-    c = spark.read.parquet(table_dir)
+    c = replace_result(catalog_frame(spark, tables_dir), "map_catalog")
     tables = {
         "markers": cat.marker_rows(c, providers),
         "clusters": mapping.cluster_points(cat.mappable(c)),
@@ -162,9 +160,9 @@ def map_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     summary = None
     for name, df in tables.items():
-        path = f"{out}/{name}"
-        sinks.write_table(df, path)
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        written = replace_result(df, f"map_{name}")
+        path = result_path(spark, f"map_{name}")
+        part = written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows", F.lit(path).alias("path")
         )
         summary = part if summary is None else summary.unionByName(part)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.text import has_text
 from ..operators import geocoding as geo
 from ..operators import replies as rep
 from ..tables import read_table
@@ -29,5 +30,6 @@ def attach_places_from_replies(spark: SparkSession, tables_dir: str) -> DataFram
     """Place columns for every cleaned session from the resolved geocoder reply of its venue text."""
     cleaned = sessions.cleaned(spark, tables_dir)
     places = rep.resolved_places(read_table(spark, tables_dir, "lookup_replies"))
+    places = places.where(has_text("address"))  # a blank venue has no place, whatever was replied to a blank request
     dim = geo.venue_keys(cleaned).join(places, "address", "left")
     return geo.attach_by_location(cleaned, dim, geo.PLACE_COLUMNS)

@@ -12,6 +12,7 @@ from ..operators import attendance as att
 from ..operators import cleaning
 from ..runtime import bounded_dimension, run_folder
 from ..sources import sinks
+from ..sources.results import replace_result
 from ..sources.sessions import conform_session_columns, read_sessions
 from ..tables import table_path
 
@@ -96,6 +97,10 @@ def session_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# First year of the second merge of ``session_table_upsert``.
+UPSERT_YEAR = 2023
+
+
 def venue_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sessions per venue and year, every year kept (a venue's first year included)."""
     return att.venue_attendance(valid(spark, tables_dir))
@@ -107,9 +112,7 @@ def established_attendance_frame(spark: SparkSession, tables_dir: str) -> DataFr
 
 def established_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: replace the attendance result table and return it as read back."""
-    out = run_folder(spark, "stats_venues")
-    sinks.replace_table(established_attendance_frame(spark, tables_dir), out)
-    return spark.read.parquet(out)
+    return replace_result(established_attendance_frame(spark, tables_dir), "stats_venues")
 
 
 def established_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,10 +147,16 @@ def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the valid rows into a fresh sessions table keyed by id; return the merged table."""
+    """Build a sessions table keyed by id from older sessions, merge the later ones into it, and return it.
+
+    A session exported again with a later end replaces its earlier version.
+    """
     from ..streaming.merge import merge_sessions
 
-    return merge_sessions(spark, run_folder(spark, "sessions_table"), 0, valid(spark, tables_dir))
+    table, rows = run_folder(spark, "sessions_table"), valid(spark, tables_dir)
+    later = F.coalesce(F.year("end") >= UPSERT_YEAR, F.lit(False))
+    merge_sessions(spark, table, 0, rows.where(~later))
+    return merge_sessions(spark, table, 1, rows.where(later))
 
 
 def new_venues_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,13 +27,15 @@ def slot_text(e: str) -> Column:
 def listing_entries(listings: DataFrame) -> DataFrame:
     """One row per (file, key): ``items`` holds the entry's slots as variants.
 
-    A non-list value becomes a one-element list; an empty object gives no
+    A body that is not a JSON object stops the run with the file's id: losing a
+    whole scrape unnoticed would look like closed venues. A non-list value becomes a one-element list; an empty object gives no
     rows. ``entry`` is the member's position in its file, so a key repeated
     within one file can be resolved to its last occurrence downstream.
     """
+    unreadable = F.raise_error(F.concat(F.lit("listing file is not a JSON object: file_id "), F.col("file_id").cast("string")))
+    entries = F.coalesce(F.from_json("body", "map<string,variant>"), unreadable.cast("map<string,variant>"))
     exploded = listings.select(
-        "file_id", "provider", "scraped_at",
-        F.posexplode(F.from_json("body", "map<string,variant>")).alias("entry", "key", "value"),
+        "file_id", "provider", "scraped_at", F.posexplode(entries).alias("entry", "key", "value")
     )
     items = F.expr(
         "CASE WHEN schema_of_variant(value) LIKE 'ARRAY%' "

@@ -11,10 +11,16 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Overwrite a Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Overwrite a Parquet table at ``path``.
+
+    With ``partition_by``, rows are first brought together by those columns in
+    pieces of even size, so the number of files follows the data and not the
+    number of tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
 
 
@@ -95,8 +101,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by=("provider",)) -> None:
-    """Write UTF-8 JSON Lines, one folder per partition value, nulls written explicitly."""
-    df.write.mode("overwrite").partitionBy(*partition_by).option("ignoreNullFields", "false").json(path)
+    """Write UTF-8 JSON Lines, one folder per partition value, nulls written explicitly.
+
+    Folders are named by copies of the columns, so every line still holds them.
+    """
+    copies = {f"by_{c}": df[c] for c in partition_by}
+    writer = df.withColumns(copies).write.mode("overwrite").partitionBy(*copies)
+    writer.option("ignoreNullFields", "false").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

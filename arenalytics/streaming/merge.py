@@ -100,7 +100,8 @@ def merge_sessions(
     rest = [c for c in cols if c != "id"]
     best = rows.groupBy("bucket", "id").agg(F.max(F.struct("_merge_version", *rest)).alias("r"))
     merged = best.select("bucket", "id", *[F.col(f"r.{c}").alias(c) for c in rest]).select("bucket", *cols)
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_root.rstrip('/')}/data/v={version:012d}")
+    # Each range is written by few tasks, whatever the number of shuffle partitions.
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_root.rstrip('/')}/data/v={version:012d}")
     manifest = dict(previous)
     manifest.update({b: version for b in touched})
     spark.createDataFrame(sorted(manifest.items()), "bucket bigint, version int").coalesce(1).write.mode(

@@ -21,6 +21,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
+        .config("spark.arenalytics.results.dir", f"{ckpt}/results")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

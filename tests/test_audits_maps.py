@@ -39,7 +39,7 @@ def test_radius_clusters_conserve_points_and_keep_seeds_apart(spark):
 
 
 def sequential_radius(cells, radius):
-    """One pass over each provider's and zoom's cells, heaviest first: join the nearest earlier seed or seed."""
+    """One pass over each provider's and zoom's positions, most markers first: join the nearest earlier seed or seed."""
     groups = {}
     for c in cells:
         groups.setdefault((c.provider, c.zoom), []).append(c)
@@ -74,7 +74,7 @@ def lon_at_pixel(px, zoom):
 
 def test_radius_clusters_match_a_sequential_pass_on_listings(spark):
     mapped = cat.mappable(catalog_jobs.catalog_frame(spark, data_dir("sf0.01")))
-    cells = mapping.weighted_cells(mapped).collect()
+    cells = mapping.marker_spots(mapped).collect()
     assert clusters_of(mapping.radius_clusters(mapped)) == sequential_radius(cells, float(mapping.CELL_PIXELS))
 
 
@@ -91,7 +91,7 @@ def test_radius_clusters_match_a_sequential_pass_on_odd_markers(spark):
     rows += [("ties", 10.0, 20.0), ("ties", 10.0, 20.0002), ("ties", 10.0002, 20.0), ("ties", 89.9, -179.9)]
     rows.append(("single", -33.0, 151.0))
     mapped = spark.createDataFrame(rows, "provider string, latitude double, longitude double")
-    cells = mapping.weighted_cells(mapped).collect()
+    cells = mapping.marker_spots(mapped).collect()
     got = clusters_of(mapping.radius_clusters(mapped))
     assert got == sequential_radius(cells, float(mapping.CELL_PIXELS))
     per_zoom = {}
@@ -114,3 +114,10 @@ def test_grid_clusters_sum_to_provider_counts(spark):
     counts = {r.provider: r.venues for r in cat.provider_counts(c, spark.read.parquet(f"{tables}/providers.parquet")).collect()}
     sums = mapping.cluster_points(cat.mappable(c)).groupBy("provider", "zoom").agg(F.sum("points").alias("n")).collect()
     assert sums and all(r.n == counts[r.provider] for r in sums)
+
+
+def test_radius_clusters_never_reach_beyond_the_radius(spark):
+    # 54 pixels apart.
+    rows = [("p", 45.0, lon_at_pixel(512000 + x, 12)) for x in (0, 54)]
+    mapped = spark.createDataFrame(rows, "provider string, latitude double, longitude double")
+    assert [r.points for r in mapping.radius_clusters(mapped, zooms=(12,)).collect()] == [1, 1]
