@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import catalog, enrichment, pages, replies, sessions
+from . import catalog, dashboard, enrichment, pages, replies, sessions
 
 JOBS = {
     # session preparation
@@ -22,6 +22,11 @@ JOBS = {
     "weekday_hour_profile": sessions.weekday_hour_profile,
     "new_venues_per_year": sessions.new_venues_per_year,
     "attendance_growth": sessions.attendance_growth,
+    # dashboard
+    "dashboard_refresh": dashboard.dashboard_refresh,
+    "venue_directory": dashboard.venue_directory,
+    "peak_occupancy": dashboard.peak_occupancy,
+    "catalog_history": dashboard.catalog_history,
     # enrichment and audits
     "distinct_venue_addresses": enrichment.distinct_venue_addresses,
     "geocode_venues": enrichment.geocode_venues,

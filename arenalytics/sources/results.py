@@ -47,15 +47,15 @@ def result_path(spark: SparkSession, name: str) -> str:
     return f"{table}/{folder}"
 
 
-def replace_result(df: DataFrame, name: str) -> DataFrame:
+def replace_result(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Make ``df`` the content of result table ``name``; returns it as read back."""
     spark = df.sparkSession
     table = f"{results_root(spark)}/{name}"
     folder = f"rows-{uuid.uuid4().hex}"
-    write_table(df, f"{table}/{folder}")
+    write_table(df, f"{table}/{folder}", partition_by)
     version = _current(spark, table)[0] + 1
     spark.createDataFrame([(version, folder)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{table}/versions")
-    return spark.read.parquet(f"{table}/{folder}")
+    return spark.read.schema(df.schema).parquet(f"{table}/{folder}").select(*df.columns)
 
 
 def read_result(spark: SparkSession, name: str) -> DataFrame:
