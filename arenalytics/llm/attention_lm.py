@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import materialize
 from .subwords import SubwordEncoder
-from .words import segment_sums, spread, text_groups, word_codes
+from .words import row_slices, segment_sums, spread, text_groups, word_codes
 
 COMMON_WORDS = 1 << 17
 SYMBOLS = 1_000
@@ -314,7 +314,7 @@ def symbol_classes(counts: Counts, sequences: np.ndarray, lengths: np.ndarray, c
 
 
 def _count_batches(batches):
-    for batch in batches:
+    for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(0).to_pylist()]
         for start, stop in text_groups(texts):
             codes, distinct, _ = word_codes([text_words(t) for t in texts[start:stop]])
@@ -336,7 +336,7 @@ def _piece_batches(batches, vocabulary):
     """Rows (kind, id before, id, n): where ids stand in words, summed over a batch of distinct words."""
     encoder = SubwordEncoder(vocabulary)
     size = len(encoder.opens_word)
-    for batch in batches:
+    for batch in row_slices(batches):
         ids, lengths = _ids(encoder, batch.column(0).to_pylist())
         n = np.repeat(batch.column(1).to_numpy(), lengths)
         ends = np.cumsum(lengths)
@@ -442,7 +442,7 @@ def mixed_scores(model: LanguageModel, encoder: SubwordEncoder, texts: list[list
 def _score_batches(batches, model: LanguageModel):
     encoder = SubwordEncoder(model.vocabulary)
     base = np.log10(model.tokens + 0.5 * (model.distinct + 1))
-    for batch in batches:
+    for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for start, stop in text_groups(texts):
             words = [text_words(t) for t in texts[start:stop]]

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .linear import fit_logistic
-from .words import known_rows, segment_sums, text_groups, word_codes
+from .words import known_rows, row_slices, segment_sums, text_groups, word_codes
 
 SAMPLE_DOCS = 4_000
 SAMPLE_SEED = 11
@@ -36,7 +36,7 @@ UNDETERMINED = "und"
 AMBIGUOUS_LEAD = 0.2
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_MEMORY = 500_000
+_MEMORY = 400_000
 
 
 class _GramNumbers(dict):
@@ -53,11 +53,10 @@ _NUMBERS = _GramNumbers()
 
 
 def word_grams(word: str) -> list[int]:
-    """Feature numbers of the letter n-grams (1 to 3) of a word, repeats included."""
+    """Feature numbers of the pairs and triples of letters of a word, edges marked, repeats included."""
     grams = []
     for run in _LETTERS.findall(word.lower()):
         run = f" {run} "
-        grams += run[1:-1]
         grams += map("".join, zip(run, run[1:]))
         grams += map("".join, zip(run, run[1:], run[2:]))
     return [_NUMBERS[g] for g in grams]
@@ -133,10 +132,18 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageMo
     return LanguageModel(languages, grams, np.searchsorted(languages, names)) if languages else None
 
 
+def _word_shares(words: list[str], model: LanguageModel) -> np.ndarray:
+    """Each word's sum of weights in every bit, and its number of n-grams."""
+    grams = [word_grams(w) for w in words]
+    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, grams), np.int64, len(grams)))])
+    flat = np.fromiter(chain.from_iterable(grams), np.int64, int(ends[-1]))
+    return np.c_[segment_sums(model.weights[flat], ends), np.diff(ends)]
+
+
 def _predict_batches(batches, model):
     width = model.weights.shape[1]
     seen, table = {}, np.zeros((0, width + 1))
-    for batch in batches:
+    for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         totals = np.zeros((len(texts), width + 1))
         for start, stop in text_groups(texts):
@@ -144,10 +151,7 @@ def _predict_batches(batches, model):
             if len(seen) > _MEMORY:
                 seen, table = {}, table[:0]
             rows, new = known_rows(distinct, seen)
-            grams = [word_grams(w) for w in new]
-            ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, grams), np.int64, len(grams)))])
-            flat = np.fromiter((g for word in grams for g in word), np.int64, int(ends[-1]))
-            table = np.concatenate([table, np.c_[segment_sums(model.weights[flat], ends), np.diff(ends)]])
+            table = np.concatenate([table, *(_word_shares(new[i : i + 5_000], model) for i in range(0, len(new), 5_000))])
             totals[start:stop] = segment_sums(table[rows][codes], bounds) if len(codes) else 0
         lettered = totals[:, -1] > 0
         best, chance, lead = model.decode(totals[:, :-1] / np.maximum(totals[:, -1:], 1) + model.intercepts)

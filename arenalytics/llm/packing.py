@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from ..runtime import materialize
 from .subwords import SubwordEncoder
+from .words import row_slices
 
 END_ID = 0
 PARTITION_PIECES = 50_000
@@ -44,7 +45,7 @@ _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long
 def _cut_batches(batches, vocabulary, capacity):
     encoder = SubwordEncoder(vocabulary)
     end = np.array([END_ID], "<u4").tobytes()
-    for batch in batches:
+    for batch in row_slices(batches):
         ids, lengths = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
         data, at, rows = memoryview(ids.astype("<u4").tobytes()), 0, []
         for doc_id, n in zip(batch.column(0).to_pylist(), lengths.tolist()):

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import materialize
 from .components import connected_components
-from .words import segment_sums, text_groups
+from .words import row_slices, segment_sums, text_groups
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -62,7 +62,7 @@ def fingerprints(texts: list[str], size: int = SHINGLE_WORDS) -> np.ndarray:
     from xxhash import xxh64_intdigest
 
     out = np.zeros(len(texts), np.uint64)
-    for start, stop in text_groups(texts, 2_000_000):
+    for start, stop in text_groups(texts, 400_000):
         parts = [_shingles(t, size) for t in texts[start:stop]]
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
         total = int(counts.sum())
@@ -76,7 +76,7 @@ def fingerprints(texts: list[str], size: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def _fingerprint_batches(batches, size):
-    for batch in batches:
+    for batch in row_slices(batches):
         found = fingerprints([t or "" for t in batch.column(1).to_pylist()], size)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "print"])
 

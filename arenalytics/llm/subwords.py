@@ -66,7 +66,7 @@ def _rank_vocabulary(path: str):
 class SubwordEncoder:
     """Encodes texts to ids; remembers up to ``memory`` distinct words between calls."""
 
-    def __init__(self, vocabulary: str, memory: int = 800_000):
+    def __init__(self, vocabulary: str, memory: int = 400_000):
         read = _rank_vocabulary if vocabulary.endswith(".tiktoken") else _json_vocabulary
         self._encode_texts, self.opens_word = read(vocabulary)
         self._memory = memory

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .subwords import SubwordEncoder
+from .words import row_slices
 
 END_ID = 0
 ROW_GROUP_BYTES = 32 * 1024 * 1024
@@ -37,7 +38,7 @@ _FILE_SCHEMA = "part int, doc_id long, part_start long, n_tokens long, ids array
 def _ids_of_batches(batches, vocabulary):
     encoder = SubwordEncoder(vocabulary)
     part, position = TaskContext.get().partitionId(), 0
-    for batch in batches:
+    for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         ids, lengths = encoder.encode(texts)
         ends = np.cumsum(lengths + 1)
@@ -111,7 +112,7 @@ def read_token_files(spark: SparkSession, path: str, first_id: int | None = None
 
 
 def _checksums(batches):
-    for batch in batches:
+    for batch in row_slices(batches):
         lists = batch.column(3)
         bounds = lists.offsets.to_numpy().astype(np.int64)
         bounds = (bounds - bounds[0]) * 4 if len(bounds) else bounds

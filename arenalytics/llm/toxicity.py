@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .linear import fit_logistic, sigmoid
-from .words import known_rows, segment_sums, text_groups, word_codes
+from .words import known_rows, row_slices, segment_sums, text_groups, word_codes
 
 SAMPLE_ROWS = 8_000
 SAMPLE_SEED = 23
@@ -46,7 +46,7 @@ _UPPER, _SYMBOLS = (
     bytes(range(65, 91)),
     bytes(c for c in range(33, 127) if not chr(c).isalnum()),
 )
-_MEMORY = 500_000
+_MEMORY = 400_000
 
 
 def word_features(word: str) -> set[int]:
@@ -193,7 +193,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_
 
 def _score_batches(batches, model):
     seen, table = {}, np.zeros((0, len(model.categories)))
-    for batch in batches:
+    for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         found = []
         for start, stop in text_groups(texts):

@@ -15,7 +15,14 @@ import numpy as np
 import pyarrow as pa
 
 # Characters of text handled at a time; bounds the words held in memory.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 2_000_000
+
+
+def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only a few texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def text_groups(texts: list[str], chars: int = GROUP_CHARS) -> Iterator[tuple[int, int]]:
