@@ -11,15 +11,14 @@ Texts are read in windows: each starts with ids of the window before it, which
 only serve as context, so every id is scored once. Windows of many texts go
 through masked attention together.
 
-A word's probability is a mixture of what its ids give and, for the most
-frequent words (``COMMON_WORDS``), their share in the training texts. Both are
-distributions over words, so the mixture is one.
+A word's probability is a mixture of what its ids give and its share in the
+training texts. Both are distributions over words, so the mixture is one.
 
 The weights of the attention layer are trained in numpy on a bounded sample of
 training texts (``SAMPLE_DOCS``); all counts cover every training text. For
 comparison each text also gets the score of a smoothed unigram model of words.
-Its counts are joined by word; only those of the most frequent words
-(``COMMON_WORDS``) are sent to every task, so that few words of a text travel.
+The counts of the most frequent words (``COMMON_WORDS``) are sent to every task;
+the other words of a text travel to their counts with what their ids give.
 
 Null texts count as empty and have an end only. Without training texts all
 counts are zero. Repeated rows are scored and counted as often as they occur.
@@ -28,6 +27,7 @@ An empty table gives an empty result. Other columns of the input are ignored.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +44,7 @@ SYMBOLS = 1_000
 CLASSES = 48
 WIDTH = 16
 SCORED, CONTEXT = 32, 16
-#: Weight of the frequent words' shares in the mixture.
+#: Weight of the words' shares in the mixture.
 SHARE_WEIGHT = 0.2
 SAMPLE_DOCS = 2_000
 SEED = 5
@@ -421,22 +421,26 @@ def fit_language_model(training: DataFrame, vocabulary: str, sample_docs: int =
     return LanguageModel(vocabulary, attention, common, totals["n"] + texts, distinct, texts), words
 
 
-def mixed_scores(model: LanguageModel, encoder: SubwordEncoder, texts: list[list[bytes]], bounds: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """Natural log probability of each text; ``number`` counts its words in training, -1 for rare ones."""
+def mixed_scores(model: LanguageModel, encoder: SubwordEncoder, texts: list[list[bytes]], bounds: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of each text without its rare words, and the ids' part in that of each rare word.
+
+    ``number`` counts the words in training and is -1 for rare ones.
+    """
     symbols, sizes, pieces, shares = _symbol_sequences(encoder, model.attention.counts, texts, False)
     chance, fresh = model.attention.score(symbols, sizes)
     upto = np.append(0, np.cumsum(chance, dtype=np.float64))
     # Each text has one start symbol before its ids.
     stop = np.cumsum(pieces) + np.repeat(np.arange(len(texts)), np.diff(bounds))
     start = stop - pieces
-    own = upto[stop] - upto[start] - fresh[start] + fresh[stop] + shares
+    rest = np.log(1 - SHARE_WEIGHT)
+    own = upto[stop] - upto[start] - fresh[start] + fresh[stop] + shares + rest
     last = np.cumsum(sizes) - 1
     with np.errstate(divide="ignore"):
         known = np.log(SHARE_WEIGHT * np.maximum(number, 0) / max(model.tokens, 1))
         known_end = np.log(SHARE_WEIGHT * model.texts / max(model.tokens, 1))
-    rest = np.log(1 - SHARE_WEIGHT)
     ends = np.logaddexp(known_end, chance[last].astype(np.float64) - fresh[last] + rest)
-    return segment_sums(np.logaddexp(known, own + rest), bounds) + ends
+    common = number >= 0
+    return segment_sums(np.where(common, np.logaddexp(known, own), 0), bounds) + ends, own[~common]
 
 
 def _score_batches(batches, model: LanguageModel):
@@ -448,10 +452,12 @@ def _score_batches(batches, model: LanguageModel):
             words = [text_words(t) for t in texts[start:stop]]
             codes, distinct, bounds = word_codes(words)
             number = np.fromiter((model.common.get(w, -1) for w in distinct), np.int64, len(distinct))[codes] if len(codes) else codes
-            chances = mixed_scores(model, encoder, words, bounds, number)
+            chances, own = mixed_scores(model, encoder, words, bounds, number)
             common = number >= 0
             rare = np.concatenate([[0], np.cumsum(~common)])[bounds].astype(np.int32)
-            travelling = pa.array(distinct, pa.binary()).take(pa.array(codes[~common]))
+            travelling = pa.StructArray.from_arrays(
+                [pa.array(distinct, pa.binary()).take(pa.array(codes[~common])), pa.array(own)], names=["word", "own"]
+            )
             ends = np.log10(model.texts + 0.5) - base
             tokens = np.diff(bounds) + 1
             yield pa.RecordBatch.from_arrays(
@@ -473,15 +479,22 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, keep: l
     kind = rows.schema["row"].dataType.simpleString()
     scored = rows.mapInArrow(
         lambda batches: _score_batches(batches, model),
-        f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>",
+        f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, own: double>>",
     )
     scored = materialize(scored, "scored")
     found = F.coalesce("n", F.lit(0))
+    # The log of a sum of two exponentials; words without a count have only the ids' part.
+    share = F.log(F.col("n") * (SHARE_WEIGHT / max(model.tokens, 1)))
+    mixed = F.greatest(share, "own") + F.coalesce(F.log1p(F.exp(-F.abs(share - F.col("own")))), F.lit(0.0))
     rare = (
-        scored.select(F.col("row.number").alias("number"), F.explode("rare").alias("word"))
+        scored.select(F.col("row.number").alias("number"), F.inline("rare"))
         .join(words, "word", "left")
         .groupBy("number")
-        .agg(F.sum(F.log10(found + 0.5)).alias("more"), F.count_if(found > 0).alias("known"))
+        .agg(
+            F.sum(F.log10(found + 0.5)).alias("more"),
+            F.count_if(found > 0).alias("known"),
+            (F.sum(mixed) / math.log(10)).alias("mixed"),
+        )
     )
     return scored.join(rare, F.col("row.number") == rare["number"], "left").select(
         *[F.col(f"row.{c}").alias(c) for c in keep],
@@ -489,5 +502,5 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, keep: l
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("mixed", F.lit(0.0))).alias("score"),
     )

@@ -80,6 +80,10 @@ def test_unigram_scores_are_exact_and_attention_helps_on_held_out_texts(spark, m
         base = sum(math.log10((counts[w] + 0.5) / (tokens + 0.5 * (len(counts) + 1))) for w in t)
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(t), sum(counts[w] > 0 for w in t), tokens)
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
+    # A word's count matters equally whether it is sent to the tasks or joined.
+    model.common = {r.word: r.n for r in words.collect()}
+    sent = {r.doc_id: r.score for r in lm.score_texts(docs, model, words, ["doc_id"]).collect()}
+    assert all(rows[i].score == pytest.approx(sent[i], rel=1e-9) for i in rows)
     model.attention.weights["out"][:] = 0  # the counts alone
     plain = {r.doc_id: r.score for r in lm.score_texts(docs, model, words, ["doc_id"]).collect()}
     unseen = [i for i in rows if i % 5 == 1]
