@@ -14,9 +14,12 @@ through masked attention together.
 A word's probability is a mixture of what its ids give and its share in the
 training texts. Both are distributions over words, so the mixture is one.
 
-The weights of the attention layer are trained in numpy on a bounded sample of
-training texts (``SAMPLE_DOCS``); all counts cover every training text. For
-comparison each text also gets the score of a smoothed unigram model of words.
+The attention layer and the classes are learned from every training text, like
+the counts. The texts are dealt into parts; in each of ``ROUNDS`` rounds Spark
+tasks sum the gradients over one part, and the driver moves the weights. Only
+sums of a fixed size reach the driver. Small corpora are gone through repeatedly.
+
+For comparison each text also gets the score of a smoothed unigram model of words.
 The counts of the most frequent words (``COMMON_WORDS``) are sent to every task;
 the other words of a text travel to their counts with what their ids give.
 
@@ -27,6 +30,7 @@ An empty table gives an empty result. Other columns of the input are ignored.
 
 from __future__ import annotations
 
+import copy
 import math
 from dataclasses import dataclass
 
@@ -35,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..runtime import materialize
+from ..runtime import materialize, run_folder
 from .subwords import SubwordEncoder
 from .words import row_slices, segment_sums, spread, text_groups, word_codes
 
@@ -46,9 +50,10 @@ WIDTH = 16
 SCORED, CONTEXT = 32, 16
 #: Weight of the words' shares in the mixture.
 SHARE_WEIGHT = 0.2
-SAMPLE_DOCS = 2_000
 SEED = 5
-STEPS, WINDOWS_PER_STEP, RATE = 400, 192, 0.01
+ROUNDS, RATE = 64, 0.06
+#: Subword ids that a part of the training texts holds at least.
+PART_IDS = 50_000
 _WINDOWS_AT_ONCE = 128
 _NEVER = -30.0
 
@@ -166,7 +171,7 @@ class AttentionModel:
         self.future = np.where(ahead > 0, _NEVER * 1e3, 0).astype(np.float32)
 
     def forward(self, symbols: np.ndarray, inside: np.ndarray):
-        """Log probability of each class after every scored position, and what training needs."""
+        """Probability of each class after every scored position, and what training needs."""
         w = self.weights
         x = w["embed"][symbols]
         here = x[:, CONTEXT:]
@@ -182,18 +187,19 @@ class AttentionModel:
         z = h @ w["out"]
         z += self.class_follow[symbols[:, CONTEXT:]]
         z -= z.max(2, keepdims=True)
-        z -= np.log(np.exp(z).sum(2, keepdims=True))
+        np.exp(z, out=z)
+        z /= z.sum(2, keepdims=True)
         return z, (x, here, q, k, v, a, h)
 
     def gradients(self, symbols, inside, targets):
         """Mean loss over scored positions and its gradients; ``targets`` are the classes that follow."""
         w = self.weights
-        z, (x, here, q, k, v, a, h) = self.forward(symbols, inside)
+        dz, (x, here, q, k, v, a, h) = self.forward(symbols, inside)
         real = inside[:, CONTEXT:]
         total = real.sum()
-        loss = -np.take_along_axis(z, targets[..., None], 2)[..., 0][real].sum() / total
-        dz = np.exp(z)
-        np.put_along_axis(dz, targets[..., None], np.take_along_axis(dz, targets[..., None], 2) - 1, 2)
+        chance = np.take_along_axis(dz, targets[..., None], 2)
+        loss = -np.log(np.maximum(chance[..., 0][real], np.exp(_NEVER))).sum() / total
+        np.put_along_axis(dz, targets[..., None], chance - 1, 2)
         dz *= (real / total).astype(np.float32)[..., None]
         flat = lambda m: m.reshape(-1, m.shape[-1])
         dh = dz @ w["out"].T
@@ -205,7 +211,9 @@ class AttentionModel:
         dx = dk @ w["key"].T + dv @ w["value"].T
         dx[:, CONTEXT:] += dh + dq @ w["query"].T
         embed = np.zeros_like(w["embed"])
-        np.add.at(embed, symbols.ravel(), flat(dx))
+        order = np.argsort(symbols.ravel().astype(np.uint16), kind="stable")
+        met, begin = np.unique(symbols.ravel()[order], return_index=True)
+        embed[met] = np.add.reduceat(flat(dx)[order], begin, axis=0)
         return loss, {
             "embed": embed,
             "query": flat(here).T @ flat(dq),
@@ -215,26 +223,40 @@ class AttentionModel:
             "out": flat(h).T @ flat(dz),
         }
 
-    def train(self, sequences: np.ndarray, lengths: np.ndarray, steps: int = STEPS, seed: int = SEED) -> list[float]:
-        """Adam steps over random windows; ``sequences`` holds symbols from start to end, laid end to end."""
+    def gradient_sums(self, sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Gradients of all weights, one after the other, summed over every position; then the loss and the positions.
+
+        ``sequences`` holds symbols from start to end, laid end to end.
+        """
         places, inside = windows(lengths - 1)
-        shift = np.repeat(np.arange(len(lengths)), -(-(lengths - 1) // SCORED))[:, None]
-        places = places + shift  # each sequence has one symbol more than it has predictions
-        rng, losses = np.random.default_rng(seed), []
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            some = rng.integers(0, len(places), min(WINDOWS_PER_STEP, len(places)))
-            at = places[some]
+        # Each sequence has one symbol more than it has predictions.
+        places += np.repeat(np.arange(len(lengths)), -(-(lengths - 1) // SCORED))[:, None]
+        sums = np.zeros(sum(w.size for w in self.weights.values()) + 2)
+        for start in range(0, len(places), _WINDOWS_AT_ONCE):
+            at, real = places[start : start + _WINDOWS_AT_ONCE], inside[start : start + _WINDOWS_AT_ONCE]
             targets = self.classes[sequences[np.minimum(at[:, CONTEXT:] + 1, len(sequences) - 1)]]
-            loss, slopes = self.gradients(sequences[at], inside[some], targets)
-            losses.append(float(loss))
-            rate = RATE * min(1, step / 20) * (1 - step / (steps + 1))
-            for name, slope in slopes.items():
-                mean[name] = 0.9 * mean[name] + 0.1 * slope
-                square[name] = 0.99 * square[name] + 0.01 * slope**2
-                usual = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8
-                self.weights[name] -= (rate * mean[name] / (1 - 0.9**step) / usual).astype(np.float32)
+            loss, slopes = self.gradients(sequences[at], real, targets)
+            sums += real[:, CONTEXT:].sum() * np.concatenate([*(slopes[name].ravel() for name in self.weights), [loss, 1]])
+        return sums
+
+    def train(self, round_sums, rounds: int = ROUNDS) -> list[float]:
+        """Adam steps; ``round_sums(model, i)`` gives the ``gradient_sums`` of round i over its texts."""
+        # Tasks need neither the counts nor what they say inside a class.
+        learner = copy.copy(self)
+        learner.counts = learner.within = None
+        losses, mean, square = [], 0.0, 0.0
+        sizes = np.cumsum([w.size for w in self.weights.values()])
+        for step in range(1, rounds + 1):
+            *slope, loss, positions = round_sums(learner, step - 1)
+            losses.append(loss / max(positions, 1))
+            slope = np.array(slope) / max(positions, 1)
+            mean = 0.9 * mean + 0.1 * slope
+            square = 0.99 * square + 0.01 * slope**2
+            usual = np.sqrt(square / (1 - 0.99**step)) + 1e-8
+            rate = RATE * min(1, step / 4) * (1 - step / (rounds + 1))
+            moves = np.split(rate * mean / (1 - 0.9**step) / usual, sizes[:-1])
+            for weights, move in zip(self.weights.values(), moves):
+                weights -= move.reshape(weights.shape).astype(np.float32)
         return losses
 
     def follow_chances(self, symbols: np.ndarray, inside: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -283,18 +305,23 @@ class AttentionModel:
         return chance + self.within[symbols, following], fresh
 
 
-def symbol_classes(counts: Counts, sequences: np.ndarray, lengths: np.ndarray, classes: int = CLASSES) -> np.ndarray:
-    """Group symbols that occur in the same texts; openers and others stay apart."""
+def shared_texts(sequences: np.ndarray, lengths: np.ndarray, symbols: int) -> np.ndarray:
+    """How much each two symbols (row up to column) occur in the same texts, summed over the texts."""
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    seen = np.bincount(text * symbols + sequences, minlength=len(lengths) * symbols).reshape(-1, symbols)
+    seen = np.log1p(seen, dtype=np.float32)
+    return np.triu(seen.T @ seen)
+
+
+def symbol_classes(counts: Counts, shared: np.ndarray, classes: int = CLASSES) -> np.ndarray:
+    """Group symbols that occur in the same texts (``shared_texts``); openers and others stay apart."""
     n = len(counts.opens)
-    if not len(lengths):
+    if not shared.any():
         return np.concatenate([counts.opens[:-2], [2, 3]]).astype(np.int64)
-    text = np.repeat(np.arange(len(lengths)), lengths)
-    seen = np.zeros((n, len(lengths)), np.float32)
-    np.add.at(seen, (sequences, text), 1)
-    seen = np.log1p(seen)
-    seen /= np.maximum(np.linalg.norm(seen, axis=1, keepdims=True), 1e-6)
-    values, vectors = np.linalg.eigh((seen.T @ seen).astype(np.float64))
-    points = seen @ vectors[:, -12:]
+    shared = shared + np.triu(shared, 1).T
+    norms = np.maximum(np.sqrt(np.diag(shared)), 1e-6)
+    values, vectors = np.linalg.eigh(shared / np.outer(norms, norms))
+    points = vectors[:, -12:] * np.sqrt(np.maximum(values[-12:], 0))
     rng, found = np.random.default_rng(SEED), np.zeros(n, np.int64)
     used = 0
     for side in (counts.opens, ~counts.opens):
@@ -374,6 +401,63 @@ def _symbol_sequences(encoder, counts: Counts, texts: list[list[bytes]], end: bo
     return symbols, sizes, per_word, shares[codes] if len(codes) else np.zeros(0)
 
 
+def _sequence_batches(batches, vocabulary: str, counts: Counts):
+    """Rows (part, symbols): each text from start to end, as unsigned 16-bit integers."""
+    encoder = SubwordEncoder(vocabulary)
+    for batch in row_slices(batches):
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        for start, stop in text_groups(texts):
+            symbols, sizes, *_ = _symbol_sequences(encoder, counts, [text_words(t) for t in texts[start:stop]], True)
+            edges = np.append(0, 2 * np.cumsum(sizes)).astype(np.int32)
+            data = [None, pa.py_buffer(edges), pa.py_buffer(symbols.astype("<u2"))]
+            rows = pa.Array.from_buffers(pa.binary(), len(sizes), data)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), rows], names=["part", "symbols"])
+
+
+def _sum_batches(batches, sums_of):
+    """Rows (place, value): the array ``sums_of(sequences, lengths)`` summed over all texts of a task, without zeros."""
+    total = np.zeros(0)
+    for batch in row_slices(batches, 200):
+        texts = batch.column(0).to_pylist()
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts)) // 2
+        if len(texts):
+            found = sums_of(np.frombuffer(b"".join(texts), "<u2").astype(np.int64), lengths).ravel()
+            total = total + found if len(total) else found.astype(np.float64)
+    places = np.flatnonzero(total)
+    for start in range(0, len(places), 100_000):
+        some = places[start : start + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "value"])
+
+
+def summed(sequences: DataFrame, sums_of, size: int) -> np.ndarray:
+    """``sums_of`` over the column ``symbols`` of all rows; only the ``size`` sums reach the driver."""
+    # One task per core, as each task sends its own sums.
+    rows = sequences.select("symbols").coalesce(sequences.sparkSession.sparkContext.defaultParallelism)
+    parts = rows.mapInArrow(lambda b: _sum_batches(b, sums_of), "place long, value double")
+    found = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size)
+    total[found["place"].to_numpy()] = found["value"].to_numpy()
+    return total
+
+
+def train_attention(training: DataFrame, vocabulary: str, counts: Counts, ids: int) -> AttentionModel:
+    """The attention layer learned from the column ``text`` of all rows, which hold about ``ids`` subword ids."""
+    spark, n = training.sparkSession, len(counts.opens)
+    parts = int(min(ROUNDS, max(1, ids // PART_IDS)))
+    rows = training.select(F.pmod(F.monotonically_increasing_id(), F.lit(parts)).alias("part"), "text")
+    rows = rows.mapInArrow(lambda b: _sequence_batches(b, vocabulary, counts), "part long, symbols binary")
+    path = run_folder(spark, "sequences")
+    # One file per core and part, so that all cores share each round.
+    rows.repartition(spark.sparkContext.defaultParallelism).write.partitionBy("part").parquet(path)
+    sequences = spark.read.schema("symbols binary, part long").parquet(path)
+    shared = summed(sequences, lambda s, lengths: shared_texts(s, lengths, n), n * n).reshape(n, n)
+    attention = AttentionModel(counts, symbol_classes(counts, shared))
+    size = sum(w.size for w in attention.weights.values()) + 2
+    if shared.any():
+        attention.train(lambda model, i: summed(sequences.where(F.col("part") == i % parts), model.gradient_sums, size))
+    return attention
+
+
 @dataclass
 class LanguageModel:
     """What scoring tasks need: the attention model, common words and totals of the training texts."""
@@ -386,7 +470,7 @@ class LanguageModel:
     texts: int
 
 
-def fit_language_model(training: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) -> tuple[LanguageModel, DataFrame]:
+def fit_language_model(training: DataFrame, vocabulary: str) -> tuple[LanguageModel, DataFrame]:
     """The model and the table ``(word, n)`` of all words of ``training`` (``doc_id, text``)."""
     words = training.select("text").mapInArrow(_count_batches, "word binary, n long")
     words = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -411,12 +495,7 @@ def fit_language_model(training: DataFrame, vocabulary: str, sample_docs: int =
     table[pairs["before"].to_numpy(), pairs["id"].to_numpy()] = pairs["n"].to_numpy()
     counts = id_counts(first, last, inside, table, symbol_of, opens, texts)
 
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_003)) / 1_000_003
-    sample = training.where(chance < sample_docs / max(texts, 1)).select("doc_id", "text").toArrow().sort_by("doc_id")
-    symbols, sizes, *_ = _symbol_sequences(encoder, counts, [text_words(t) for t in sample["text"].to_pylist()], True)
-    attention = AttentionModel(counts, symbol_classes(counts, symbols, sizes))
-    if len(sizes):
-        attention.train(symbols, sizes)
+    attention = train_attention(training, vocabulary, counts, int((first + inside).sum()))
     distinct = totals["distinct"] + (texts > 0)
     return LanguageModel(vocabulary, attention, common, totals["n"] + texts, distinct, texts), words
 

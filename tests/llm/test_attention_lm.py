@@ -90,6 +90,22 @@ def test_unigram_scores_are_exact_and_attention_helps_on_held_out_texts(spark, m
     assert sum(rows[i].score for i in unseen) > 0.97 * sum(plain[i] for i in unseen)
 
 
+def test_every_training_text_reaches_the_attention_layer(spark, monkeypatch):
+    monkeypatch.setattr(lm, "ROUNDS", 3)
+    monkeypatch.setattr(lm, "PART_IDS", 1_000)
+    positions = []
+
+    def train(model, round_sums):
+        positions.extend(round_sums(model, i)[-1] for i in range(3))
+
+    monkeypatch.setattr(lm.AttentionModel, "train", train)
+    texts = odd_texts() + [f"w{i % 7}" for i in range(2_500)]
+    vocabulary = vocabulary_path(RANK_FILE)
+    lm.fit_language_model(frame(spark, texts), vocabulary)
+    _, lengths = lm._ids(lm.SubwordEncoder(vocabulary), [w for t in texts for w in lm.text_words(t)])
+    assert min(positions) > 0 and sum(positions) == lengths.sum() + len(texts)
+
+
 def test_without_training_texts(spark):
     docs = frame(spark, ["a b", None])
     model, words = lm.fit_language_model(docs.limit(0), vocabulary_path(RANK_FILE))
