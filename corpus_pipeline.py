@@ -21,8 +21,13 @@ from arenalytics.tables import table_path
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without one or between two go."""
+    """Documents whose language can be told; those without one or between two go.
+
+    Without any labelled document to learn from, all texts with a letter stay.
+    """
     model = language.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict_languages(docs, model, docs.columns)
     return found.where(~F.col("ambiguous") & (F.col("lang_pred") != language.UNDETERMINED)).select(*docs.columns)
 
