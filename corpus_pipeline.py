@@ -41,9 +41,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = materialize(simhash.near_duplicates(docs), "groups")
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, a null id only if there is no other."""
+    # Ids may repeat or be null, so rows are told apart by a written number.
+    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number")
+    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,10 +1,25 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from texts import frame
+from texts import frame, prose
 
 
 def test_without_language_labels_texts_with_letters_stay(spark):
     docs = frame(spark, ["ba de fi", None, "", " 12 !", "é", "go lu"], langs=[None] * 6)
     kept = corpus_pipeline.keep_clear_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
+
+
+def test_one_document_of_each_group_stays_with_repeated_and_null_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    ids = [None, 7, 3, 3, None, None, 5, 5]
+    docs = frame(spark, [a, a, a, a, b, b, c, d])
+    docs = docs.withColumn("doc_id", F.element_at(F.array(*map(F.lit, ids)), (F.col("doc_id") + 1).cast("int")).cast("long"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 3), (b, None), (c, 5), (d, 5)])
