@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 
 from ..runtime import run_folder
 from ..tables import table_path
-from . import attention_lm, exact_search, language, mixing, packing, permutation_index, sharding, simhash, token_files, toxicity
+from . import (
+    attention_lm,
+    exact_search,
+    language,
+    lexical_search,
+    mixing,
+    packing,
+    permutation_index,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from .subwords import RANK_FILE, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
@@ -104,3 +117,14 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, words = attention_lm.fit_language_model(docs.where(~held_out), vocabulary_path(RANK_FILE))
     rows = docs.select("doc_id", held_out.alias("held_out"), "text")
     return attention_lm.score_texts(rows, model, words, ["doc_id", "held_out"])
+
+
+def ranked_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return lexical_search.rank_documents(_documents(spark, tables_dir), items, 50)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it reads like those labelled good."""
+    return quality.judge_documents(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels")))
