@@ -8,8 +8,9 @@ counts first; otherwise trusted texts would look better than equal ones that
 nobody has rated.
 
 Every document is judged by one threshold, without chance. It is read off the
-scores of all rated documents: the score at which the share of poor texts let
-through plus ``LOSS`` times the share of trusted texts lost is least.
+scores of all rated documents: where the share of poor texts let through plus
+``LOSS`` times the share of trusted texts lost is least, in the middle between
+the nearest scores below and above.
 
 A null text counts as empty. Ratings are 1 (trusted) or 0 (poor); null ratings
 are left out and the lower one of several counts. Without trusted or without
@@ -170,9 +171,11 @@ def best_threshold(scores: DataFrame, loss: float = LOSS) -> float | None:
     if not trusted.sum() or not poor.sum():
         return None
     # Cost of a threshold right below each step; of equal ones the lowest keeps most.
+    # Halfway down to the step before it, texts that nobody rated have room on both sides.
     lost = np.concatenate([[0], np.cumsum(trusted)[:-1]]) / trusted.sum()
     cost = 1 - np.concatenate([[0], np.cumsum(poor)[:-1]]) / poor.sum() + loss * lost
-    return float(steps[np.argmin(cost)] * SCORE_STEP)
+    at = int(np.argmin(cost))
+    return float((steps[at] + steps[max(at - 1, 0)]) / 2 * SCORE_STEP)
 
 
 def base_failed(least_words: int = LEAST_WORDS, most_repeated: int = MOST_REPEATED_PERCENT) -> Column:

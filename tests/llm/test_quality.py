@@ -75,6 +75,13 @@ def test_score_leaves_out_the_document_itself(spark):
         assert r.score == pytest.approx((share([0, 1]) - share(range(4)))[own].mean())
 
 
+def test_threshold_lies_between_the_kinds(spark):
+    scores = [(-0.9, False), (-0.5, False), (-0.1, True), (0.2, True), (0.3, False), *[(0.1 * i, True) for i in range(1, 9)]]
+    frame_ = spark.createDataFrame(scores, "score double, trusted boolean")
+    assert quality.best_threshold(frame_) == pytest.approx(-0.3, abs=0.002)
+    assert quality.best_threshold(frame_.where("trusted")) is None
+
+
 def test_window_keys_stay_exact_with_many_words():
     codes = np.array([0, 1, 2, 3, 0, 1, 2, 4, 0, 1])
     assert quality.repeated_words(codes, 5) == quality.repeated_words(codes, 1 << 40) == 6
