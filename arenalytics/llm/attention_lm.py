@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import materialize, run_folder
 from .subwords import SubwordEncoder
-from .words import row_slices, segment_sums, spread, text_groups, word_codes
+from .words import row_schema, row_slices, segment_sums, spread, text_groups, word_codes
 
 COMMON_WORDS = 1 << 17
 SYMBOLS = 1_000
@@ -555,10 +555,9 @@ def _score_batches(batches, model: LanguageModel):
 def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs`` with ``n_tokens, n_known, train_tokens, base_score`` and ``score`` (log10)."""
     rows = docs.select(F.struct(F.monotonically_increasing_id().alias("number"), *keep).alias("row"), "text")
-    kind = rows.schema["row"].dataType.simpleString()
     scored = rows.mapInArrow(
         lambda batches: _score_batches(batches, model),
-        f"row {kind}, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, own: double>>",
+        row_schema(rows, "n_tokens long, n_known long, base_score double, score double, rare array<struct<word: binary, own: double>>"),
     )
     scored = materialize(scored, "scored")
     found = F.coalesce("n", F.lit(0))

@@ -9,8 +9,9 @@ read further. Bounds decide what is skipped, never what is returned.
 
 Products are exact while they stay below 2**53. Null or empty vectors and those
 with null or non-finite components take no part; vectors are compared with
-those of equal length. Rows with the query's own id are no candidates for it.
-Ties go to the smaller id. Fewer than ``k`` candidates are all returned. An
+those of equal length. Every row but the query's own is a candidate, also one
+with its id, and each of several query rows with one id has its own hits. Ties
+go to the smaller id. Fewer than ``k`` candidates are all returned. An
 empty table gives an empty result. Other columns are ignored.
 """
 
@@ -19,9 +20,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from .vectors import hits_table, matrix, search_blocks, usable
+from .vectors import hits_table, matrix, numbered, search_blocks
 
 SCALE = 256
 STEP_DIMENSIONS = 8
@@ -76,19 +76,18 @@ def branch_and_bound(queries: np.ndarray, columns: np.ndarray, own: np.ndarray,
 
 def _search(some: pa.Table, rows: pa.Table, scale: int, k: int) -> pa.Table:
     queries, columns = np.floor(scale * matrix(some, "embedding")), np.floor(scale * matrix(rows, "embedding")).T.copy()
-    query_ids, ids = some["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+    query_rows, numbers = some["row"].to_numpy(), rows["row"].to_numpy()
     found = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
-        own = query_ids[part, None] == ids
+        own = query_rows[part, None] == numbers
         for i, alive, scores in branch_and_bound(queries[part], columns, own, k):
             best = np.lexsort((alive, -scores))[:k]  # columns are in the order of ids
-            found.append((np.full(len(best), query_ids[start + i]), ids[alive[best]], scores[best].astype(np.int64)))
-    return hits_table(*map(np.concatenate, zip(*found)))
+            found.append((start + i, alive[best], scores[best].astype(np.int64)))
+    return hits_table(some, rows, found)
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = SCALE, **blocks) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the rows of ``vectors`` where ``is_query`` holds, against all rows."""
-    rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(usable(F.col("embedding")))
-    rows = rows.where("vec_id is not null")
+    rows = numbered(vectors, is_query)
     return search_blocks(rows, rows.where("is_query"), lambda q, r: _search(q, r, scale, k), "long", k, **blocks)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .linear import fit_logistic
-from .words import known_rows, row_slices, segment_sums, text_groups, word_codes
+from .words import known_rows, row_schema, row_slices, segment_sums, text_groups, word_codes
 
 SAMPLE_DOCS = 4_000
 SAMPLE_SEED = 11
@@ -56,6 +56,10 @@ def word_grams(word: str) -> list[int]:
     """Feature numbers of the pairs and triples of letters of a word, edges marked, repeats included."""
     grams = []
     for run in _LETTERS.findall(word.lower()):
+        if not run.isalpha():  # the pattern also lets number signs such as 1/2 in one character pass
+            run = "".join(filter(str.isalpha, run))
+            if not run:
+                continue
         run = f" {run} "
         grams += map("".join, zip(run, run[1:]))
         grams += map("".join, zip(run, run[1:], run[2:]))
@@ -121,7 +125,7 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageMo
         return None
     share = sample_docs / len(counts)
     kept = F.lit(False)
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(SAMPLE_SEED)), F.lit(1_000_003)) / 1_000_003
+    chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(SAMPLE_SEED)), F.lit(1_000_003)) / 1_000_003
     for lang, n in counts.items():
         kept = kept | ((F.col("lang") == lang) & (chance < share / n))
     rows = labelled.where(kept).select("lang", "text").mapInArrow(_frequency_batches, "lang string, grams binary").toArrow()
@@ -174,7 +178,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: list[s
             *keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous")
         )
     rows = docs.select(F.struct(*keep).alias("row"), "text")
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, ambiguous boolean"
+    schema = row_schema(rows, "lang_pred string, score double, ambiguous boolean")
     return rows.mapInArrow(lambda batches: _predict_batches(batches, model), schema).select(
         "row.*", "lang_pred", "score", "ambiguous"
     )

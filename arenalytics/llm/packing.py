@@ -10,8 +10,8 @@
 2. Partitions with a gap give up the pieces of all sequences that are not
    full; certified ones give up their emptiest sequence only. These pieces are
    dealt anew, so partitions exchange them, and are packed again.
-3. This repeats until the total meets the bound over all pieces, an exchange
-   saves nothing, or the rounds are used up.
+3. This repeats until the total meets the bound over all pieces or an exchange
+   saves nothing.
 
 The driver sees one count per length and the totals of a round, never pieces.
 
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import zlib
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,6 @@ from .words import row_slices
 
 END_ID = 0
 PARTITION_PIECES = 50_000
-ROUNDS = 4
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -129,7 +129,7 @@ def _pack_group(table: pa.Table, capacity: int, round_number: int) -> pa.Table:
     loose = fills < capacity
     if len(fills) == bound:
         loose &= np.arange(len(fills)) == np.argmin(fills)
-    numbers = (round_number << 56) + (table.column("group")[0].as_py() << 24) + sequence
+    numbers = (round_number << 48) + (table.column("group")[0].as_py() << 24) + sequence
     return pa.table(
         {
             "row": table.column("row"),
@@ -153,9 +153,12 @@ def _pack_round(waiting: DataFrame, capacity: int, groups: int, round_number: in
 
 
 def pack_best_fit(
-    pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIECES, rounds: int = ROUNDS
+    pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIECES, rounds: int | None = None
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``, whose ``length`` lies in 1 to ``capacity``."""
+    """Add ``sequence_id`` and ``offset`` to ``pieces``, whose ``length`` lies in 1 to ``capacity``.
+
+    ``rounds`` ends the exchange early, at the price of more sequences.
+    """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     waiting = materialize(
         pieces.select(
@@ -169,7 +172,7 @@ def pack_best_fit(
     for length, n in waiting.groupBy("length").count().collect():
         counts[length] = n
     bound, settled, settled_sequences, before = sequence_bound(counts, capacity), [], 0, None
-    for round_number in range(rounds):
+    for round_number in count() if rounds is None else range(rounds):
         groups = max(1, -(-waiting.count() // partition_pieces))
         packed = _pack_round(waiting, capacity, groups, round_number)
         # Each sequence has one piece at offset 0.

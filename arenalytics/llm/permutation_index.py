@@ -3,17 +3,23 @@
 A fixed set of pivots is drawn from the vectors. Each vector is represented by
 the order of its nearest pivots, and is posted in the inverted file of each of
 them with its place in that order. A query reads the files of its own nearest
-pivots and adds up how far the places differ (the footrule distance; a vector
-missing from a file counts as standing at its end). Vectors with the smallest
-distance are ranked again by their exact inner product.
+pivots only and adds up how far the places differ (the footrule distance; a
+vector missing from a file counts as standing at its end). Vectors with the
+smallest distance are ranked again by their exact inner product.
+
+Pivots are compared by direction, while the inner product also grows with a
+vector's length. So one dimension is added that gives all indexed vectors the
+length of the longest; queries have 0 there. Directions then order vectors as
+their inner products do.
 
 Every row is indexed; only the pivots come from a bounded sample
 (``PIVOT_SAMPLE`` rows). The share of rows ranked again stays the same at every
 size, so recall does too.
 
 Null, empty and zero vectors and those with null or non-finite components take
-no part; vectors are compared with those of equal length. Rows with the query's
-own id are no candidates for it. Ties go to the smaller id. An empty table
+no part; vectors are compared with those of equal length. Every row but the
+query's own is a candidate, also one with its id, and each of several query
+rows with one id has its own hits. Ties go to the smaller id. An empty table
 gives an empty result. Other columns are ignored.
 """
 
@@ -24,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .vectors import hits_table, matrix, search_blocks, usable
+from .vectors import hits_table, matrix, numbered, search_blocks
 
-PIVOTS = 128
+PIVOTS = 512
 NEAREST = 128
 PIVOT_SAMPLE = 2_000
 PIVOT_SEED = 31
@@ -34,55 +40,72 @@ PIVOT_SEED = 31
 RERANKED, LEAST_RERANKED = 0.25, 200
 
 
-def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> dict[int, np.ndarray]:
-    """Directions of up to ``pivots`` different sampled vectors for each vector length."""
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(PIVOT_SEED)), "vec_id").limit(PIVOT_SAMPLE)
-    by_length: dict[int, dict] = {}
+def of_equal_length(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """``vectors`` with one more dimension, all as long as ``longest``."""
+    rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
+    return np.c_[vectors, rest]
+
+
+def choose_pivots(vectors: DataFrame, longest: float, pivots: int = PIVOTS) -> dict[int, np.ndarray]:
+    """Directions of up to ``pivots`` different sampled vectors for each number of dimensions."""
+    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding", F.lit(PIVOT_SEED)), "vec_id").limit(PIVOT_SAMPLE)
+    by_size: dict[int, dict] = {}
     for row in sample.select("embedding").toLocalIterator():
-        by_length.setdefault(len(row.embedding), {})[tuple(row.embedding)] = None
-    found = {}
-    for length, different in by_length.items():
-        chosen = np.array(list(different)[:pivots], np.float64)
-        found[length] = chosen / np.linalg.norm(chosen, axis=1, keepdims=True)
-    return found
+        by_size.setdefault(len(row.embedding), {})[tuple(row.embedding)] = None
+    return {n: of_equal_length(np.array(list(some)[:pivots], np.float64), longest) / longest for n, some in by_size.items()}
+
+
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
+    """The ``nearest`` pivots of each vector, in order."""
+    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :nearest]
+
+
+class InvertedFiles:
+    """Per pivot the vectors that have it among their nearest, and its place in their order."""
 
+    def __init__(self, orders: np.ndarray, pivots: int):
+        posted = np.argsort(orders, axis=None, kind="stable")
+        self.rows, self.places = posted // orders.shape[1], (posted % orders.shape[1]).astype(np.int32)
+        self.starts = np.searchsorted(orders.ravel()[posted], np.arange(pivots + 1))
+        self.vectors, self.nearest = orders.shape
 
-def pivot_places(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
-    """Place of each pivot (rows) in each vector's order (columns); ``nearest`` for those further away."""
-    order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
-    places = np.empty(order.shape, np.int16)
-    np.put_along_axis(places, order, np.arange(order.shape[1], dtype=np.int16)[None], axis=1)
-    return np.minimum(places, nearest).T.copy()
+    def distances(self, order: np.ndarray) -> np.ndarray:
+        """Footrule distance of every vector to a query with this order of pivots."""
+        missing = self.nearest - np.arange(len(order))
+        total = np.full(self.vectors, missing.sum(), np.int64)
+        for place, pivot in enumerate(order):
+            file = slice(self.starts[pivot], self.starts[pivot + 1])
+            total[self.rows[file]] += np.abs(self.places[file] - place) - missing[place]
+        return total
 
 
-def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], nearest: int, k: int) -> pa.Table:
+def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], longest: float, nearest: int, k: int) -> pa.Table:
     queries, vectors = matrix(some, "embedding"), matrix(rows, "embedding")
     directions = pivots.get(vectors.shape[1])
-    if directions is None:  # a length that the sample has not met: every row is ranked
-        directions = np.zeros((1, vectors.shape[1]))
-    query_ids, ids = some["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-    # One row per pivot: its inverted file, with the place of every vector of the block.
-    files, wanted = pivot_places(vectors, directions, nearest), pivot_places(queries, directions, nearest)
-    depth = len(ids) if len(directions) == 1 else max(LEAST_RERANKED, k + 1, int(np.ceil(RERANKED * len(ids))))
-    tie_break, found = np.arange(len(ids)), []
+    depth = max(LEAST_RERANKED, k + 1, int(np.ceil(RERANKED * len(vectors))))
+    # Few rows, or a number of dimensions that the sample has not met: every row is ranked.
+    every = directions is None or depth >= len(vectors)
+    if not every:
+        nearest = min(nearest, len(directions))
+        files = InvertedFiles(nearest_pivots(of_equal_length(vectors, longest), directions, nearest), len(directions))
+        orders = nearest_pivots(np.c_[queries, np.zeros(len(queries))], directions, nearest)
+    query_rows, numbers, places = some["row"].to_numpy(), rows["row"].to_numpy(), np.arange(len(vectors))
+    found = []
     for i, query in enumerate(queries):
-        distance = np.zeros(len(ids), np.int64)
-        for pivot in np.flatnonzero(wanted[:, i] < nearest):
-            distance += np.abs(files[pivot] - wanted[pivot, i])
-        near = tie_break
-        if depth < len(ids):
-            near = np.argpartition(distance * len(ids) + tie_break, depth)[:depth]
-        near = np.sort(near[ids[near] != query_ids[i]])
+        near = places if every else np.argpartition(files.distances(orders[i]) * len(places) + places, depth)[:depth]
+        near = np.sort(near[numbers[near] != query_rows[i]])
         scores = (vectors[near] * query).sum(axis=1)
         best = np.lexsort((near, -scores))[:k]
-        found.append((np.full(len(best), query_ids[i]), ids[near[best]], scores[best]))
-    return hits_table(*map(np.concatenate, zip(*found)))
+        found.append((i, near[best], scores[best]))
+    return hits_table(some, rows, found)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS, nearest: int = NEAREST, **blocks) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the rows of ``vectors`` where ``is_query`` holds, against all rows."""
-    embedding = F.col("embedding")
-    rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(usable(embedding))
-    rows = rows.where("vec_id is not null").where(F.exists(embedding, lambda x: x != 0))
-    chosen = choose_pivots(rows, pivots)
-    return search_blocks(rows, rows.where("is_query"), lambda q, r: _search(q, r, chosen, nearest, k), "double", k, **blocks)
+    rows = numbered(vectors.where(F.exists("embedding", lambda x: x != 0)), is_query)
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    longest = float(rows.agg(F.sqrt(F.max(squares))).first()[0] or 1.0)
+    chosen = choose_pivots(rows, longest, pivots)
+    return search_blocks(
+        rows, rows.where("is_query"), lambda q, r: _search(q, r, chosen, longest, nearest, k), "double", k, **blocks
+    )

@@ -44,12 +44,14 @@ def interleave_shards(
 ) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (place within it, from 0) to ``docs``."""
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    # All values of a row count, so that rows with a null or repeated id spread too.
+    hashed = [id_column, *(c for c, kind in docs.dtypes if c in kept and c != id_column and "map<" not in kind)]
     rows = materialize(
         docs.select(
             F.struct(*kept).alias("row"),
             # Never null, so that it can be a join key.
             F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("source"),
-            F.xxhash64(F.col(id_column), F.lit(SHUFFLE_SEED)).alias("hash"),
+            F.xxhash64(*hashed, F.lit(SHUFFLE_SEED)).alias("hash"),
         ),
         "rows",
     )

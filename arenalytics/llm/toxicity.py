@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .linear import fit_logistic, sigmoid
-from .words import known_rows, row_slices, segment_sums, text_groups, word_codes
+from .words import known_rows, row_schema, row_slices, segment_sums, text_groups, word_codes
 
 SAMPLE_ROWS = 8_000
 SAMPLE_SEED = 23
@@ -217,7 +217,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain, keep: list[str]) -> Da
     """Columns ``keep`` of ``docs`` with a column ``<category>_probability`` for each category."""
     rows = docs.select(F.struct(*keep).alias("row"), "text")
     numbers = range(len(model.categories))
-    schema = ", ".join([f"row {rows.schema['row'].dataType.simpleString()}", *[f"p{k} double" for k in numbers]])
+    schema = row_schema(rows, ", ".join(f"p{k} double" for k in numbers))
     return rows.mapInArrow(lambda batches: _score_batches(batches, model), schema).select(
         "row.*", *[F.col(f"p{k}").alias(f"{c}_probability") for k, c in enumerate(model.categories)]
     )

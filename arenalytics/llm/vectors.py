@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..runtime import materialize
+
 BLOCK_ROWS = 8_192
 BLOCK_QUERIES = 2_048
 
@@ -25,6 +27,12 @@ def matrix(table: pa.Table, column: str) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(table), -1)
 
 
+def numbered(vectors: DataFrame, is_query: Column) -> DataFrame:
+    """Usable vectors with a written number each, by which rows of one ``vec_id`` are told apart."""
+    rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(usable(F.col("embedding")))
+    return materialize(rows.where("vec_id is not null").withColumn("row", F.monotonically_increasing_id()), "vectors")
+
+
 def search_blocks(
     vectors: DataFrame,
     queries: DataFrame,
@@ -36,18 +44,18 @@ def search_blocks(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best hits of each query over all blocks.
 
-    ``vectors`` and ``queries`` hold ``vec_id`` and ``embedding``. Both are
-    dealt to blocks of bounded size by their id and length; ``search`` gets one
-    block of queries and one of vectors of equal length, each sorted by id, and
-    returns ``(query_id, vec_id, score)`` with at least the block's ``k`` best.
+    ``vectors`` and ``queries`` come from ``numbered``. Both are dealt to blocks
+    of bounded size by their number and length; ``search`` gets one block of
+    queries and one of vectors of equal length, each sorted by id and number,
+    and returns ``hits_table`` with at least the block's ``k`` best.
     """
     row_blocks = max(1, -(-vectors.count() // block_rows))
     query_blocks = max(1, -(-queries.count() // block_queries))
 
     def dealt(rows, own, own_blocks, other, other_blocks):
-        place = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
+        place = F.pmod(F.xxhash64("row"), F.lit(own_blocks)).cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
-        return rows.select("vec_id", "embedding", F.size("embedding").alias("dims"), place, every)
+        return rows.select("row", "vec_id", "embedding", F.size("embedding").alias("dims"), place, every)
 
     keys = ["dims", "row_block", "query_block"]
     left = dealt(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy(*keys)
@@ -55,14 +63,21 @@ def search_blocks(
 
     def compare(some: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(some) or not len(rows):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.int64() if score_type == "long" else pa.float64())})
-        return search(some.sort_by("vec_id"), rows.sort_by("vec_id"))
-
-    hits = left.cogroup(right).applyInArrow(compare, f"query_id long, vec_id long, score {score_type}")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            none, kind = np.zeros(0, np.int64), np.int64 if score_type == "long" else np.float64
+            return pa.table({"query": none, "query_id": none, "row": none, "vec_id": none, "score": np.zeros(0, kind)})
+        order = [("vec_id", "ascending"), ("row", "ascending")]
+        return search(some.sort_by(order), rows.sort_by(order))
+
+    schema = f"query long, query_id long, row long, vec_id long, score {score_type}"
+    hits = left.cogroup(right).applyInArrow(compare, schema)
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
     ranked = hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def hits_table(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+def hits_table(queries: pa.Table, rows: pa.Table, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Hits from ``(place of the query, places of its hits, their scores)`` for each query of a block."""
+    asked = pa.array(np.repeat([q for q, _, _ in found], [len(at) for _, at, _ in found]))
+    hit, scores = (pa.array(np.concatenate(x)) for x in list(zip(*found))[1:])
+    columns = [queries["row"].take(asked), queries["vec_id"].take(asked), rows["row"].take(hit), rows["vec_id"].take(hit), scores]
+    return pa.table(columns, names=["query", "query_id", "row", "vec_id", "score"])

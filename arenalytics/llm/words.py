@@ -13,11 +13,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 # Characters of text handled at a time; bounds the words held in memory.
 GROUP_CHARS = 2_000_000
 
 
+def row_schema(rows: DataFrame, added: str) -> T.StructType:
+    """The column ``row`` of ``rows``, whatever its fields are named, and the columns ``added``."""
+    return T.StructType([rows.schema["row"], *T.StructType.fromDDL(added).fields])
+
+
 def row_slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that only a few texts are unpacked at a time."""
     for batch in batches:

@@ -20,6 +20,11 @@ from arenalytics.runtime import materialize
 from arenalytics.tables import table_path
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """The text, and all columns of the row in one, so that none can clash with a stage's own."""
+    return docs.select(F.struct("*").alias("whole"), "text")
+
+
 def keep_clear_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; those without one or between two go.
 
@@ -28,27 +33,27 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     model = language.fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict_languages(docs, model, docs.columns)
-    return found.where(~F.col("ambiguous") & (F.col("lang_pred") != language.UNDETERMINED)).select(*docs.columns)
+    found = language.predict_languages(_whole_rows(docs), model, ["whole"])
+    return found.where(~F.col("ambiguous") & (F.col("lang_pred") != language.UNDETERMINED)).select("whole.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier chain does not find toxic."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     model = toxicity.fit_chain(docs, labels, TOXICITY_CATEGORIES)
-    scored = toxicity.score_toxicity(docs, model, docs.columns)
-    return scored.where(F.col("toxic_probability") < toxicity.THRESHOLD).select(*docs.columns)
+    scored = toxicity.score_toxicity(_whole_rows(docs), model, ["whole"])
+    return scored.where(F.col("toxic_probability") < toxicity.THRESHOLD).select("whole.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id, a null id only if there is no other."""
     # Ids may repeat or be null, so rows are told apart by a written number.
-    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    rows = materialize(_whole_rows(docs).withColumn("row_number", F.monotonically_increasing_id()), "numbered")
     groups = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_number")
-    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
+    first = rows.select("row_number", F.col("whole.doc_id").alias("doc_id")).join(groups, "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select("whole.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def test_texts_between_two_languages_are_marked(spark):
 
 
 def test_odd_texts_and_missing_labels(spark):
-    texts = [*odd_texts(), "123 !!"]
+    texts = [*odd_texts(), "123 !!", "½ ² ①", "x² ①"]
     docs = frame(spark, texts)
     unlabelled = frame(spark, texts, langs=[None] * len(texts))
     assert language.fit_languages(unlabelled) is None

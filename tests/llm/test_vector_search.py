@@ -52,6 +52,26 @@ def test_permutation_index_recall_and_scores(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_recall_with_vectors_of_unequal_length(spark):
+    x = vectors(2000, 3) * np.random.default_rng(3).uniform(0.2, 3, (2000, 1)).astype("f4")
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)
+    hits, exact = 0, x.astype("f8")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(frame, F.col("vec_id") % 20 == 0, 20).collect()}
+    for q in range(0, 2000, 20):
+        scores = (exact * exact[q]).sum(1)
+        scores[q] = -(10**9)
+        hits += sum((q, i) in found for i in best(scores, np.arange(2000), 20).tolist())
+    assert hits / len(found) >= 0.9
+
+
+def test_each_repeated_query_row_has_its_own_hits(spark):
+    rows = [(0, [1.0, 0.0], 0), (0, [1.0, 0.0], 0), (1, [0.5, 0.0], 0), (2, [0.25, 0.0], 0), (3, [0.125, 1.0], 0)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    for search in (exact_top_k, nearest_neighbours):
+        found = sorted((r.query_id, r["rank"], r.vec_id) for r in search(frame, F.col("vec_id") == 0, 3).collect())
+        assert found == [(0, 1, 0), (0, 1, 0), (0, 2, 1), (0, 2, 1), (0, 3, 2), (0, 3, 2)]
+
+
 def test_few_and_no_candidates(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [1.0, 0.0], 0), (2, [3.0], 0)], SCHEMA)
     for search in (exact_top_k, nearest_neighbours):
