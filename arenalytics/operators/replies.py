@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import replies as fr
-from ..operators.geocoding import PLACE_COLUMNS
+from .enrich import Service, recorded_service
+from .geocoding import ADMIN_COLUMNS, PLACE_COLUMNS
 
 
 def parse_geocode_replies(replies: DataFrame) -> DataFrame:
@@ -64,3 +65,43 @@ def resolved_places(replies: DataFrame) -> DataFrame:
     return resolved.join(parsed, resolved["final_reply_id"] == parsed["reply_id"]).select(
         F.col("request_key").alias("address"), *PLACE_COLUMNS
     )
+
+
+def _reason(message) -> F.Column:
+    """Why a reply holds no result: the service's own words, else the HTTP status."""
+    return F.coalesce(message, F.when(F.col("http_status") != 200, F.concat(F.lit("HTTP "), F.col("http_status"))), F.lit("no result"))
+
+
+def recorded_geocoder(replies: DataFrame) -> Service:
+    """The geocoder played back from its stored replies; asked for an ``address``."""
+    body = F.from_json("body", fr.GEOCODE_REPLY_SCHEMA)
+    has_body = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    found = F.coalesce(has_body & (F.length(body["address"]) > 0), F.lit(False))
+    fields = fr.parse_geocode_reply("body")
+    rows = replies.where(F.col("service") == "geocode").select(
+        F.col("request_key").alias("address"),
+        "reply_id",
+        *[F.when(has_body, fields[c]).alias(c) for c in PLACE_COLUMNS],
+        F.when(fr.transient_http("http_status"), "retry").when(found, "ok").otherwise("not_found").alias("outcome"),
+        F.when(~found, _reason(body["status"])).alias("reason"),
+    )
+    return recorded_service(rows, ["address"], "reply_id")
+
+
+def recorded_subdivisions(replies: DataFrame) -> Service:
+    """The administrative service played back from its stored replies; asked for a ``latitude`` and ``longitude``.
+
+    Points are compared as numbers, however the request wrote them.
+    """
+    body = F.from_json("body", fr.ADMIN_REPLY_SCHEMA)
+    outcome, fields = fr.admin_outcome("body", "http_status"), fr.parse_admin_reply("body")
+    point = F.split("request_key", ",")
+    rows = replies.where(F.col("service") == "admin").select(
+        F.get(point, 0).try_cast("double").alias("latitude"),
+        F.get(point, 1).try_cast("double").alias("longitude"),
+        "reply_id",
+        *[F.when(outcome == "ok", fields[c]).alias(c) for c in ADMIN_COLUMNS],
+        F.when(outcome == "error", "not_found").otherwise(outcome).alias("outcome"),
+        F.when(outcome != "ok", _reason(body["status"]["message"])).alias("reason"),
+    )
+    return recorded_service(rows.na.drop("any", subset=["latitude", "longitude"]), ["latitude", "longitude"], "reply_id")

@@ -155,8 +155,8 @@ def session_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     table, rows = run_folder(spark, "sessions_table"), valid(spark, tables_dir)
     later = F.coalesce(F.year("end") >= UPSERT_YEAR, F.lit(False))
-    merge_sessions(spark, table, 0, rows.where(~later))
-    return merge_sessions(spark, table, 1, rows.where(later))
+    merge_sessions(table, rows.where(~later))
+    return merge_sessions(table, rows.where(later))
 
 
 def new_venues_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:

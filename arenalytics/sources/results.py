@@ -1,26 +1,17 @@
 """Result tables in a lasting place, replaced as a whole.
 
-Each run writes its rows to a folder of its own and then adds one line to the
-table's list of versions. Readers open the last version listed, so they see
-either the old rows or the new ones, and a failed run changes nothing. Earlier
-versions stay until an operator removes them.
+They are ordinary Spark tables with a fixed folder each: any session that
+shares the catalogue opens them by name, any other reader by folder. Writing a
+table again leaves the new rows only.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from .sinks import write_table
 
 #: Session setting that names the folder of result tables.
 RESULTS_SETTING = "spark.arenalytics.results.dir"
 
-_VERSIONS = "version long, folder string"
-
 
 def results_root(spark: SparkSession) -> str:
     """Folder of result tables: the setting, else one in the session's warehouse."""
@@ -28,36 +19,20 @@ def results_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _current(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    try:
-        last = spark.read.schema(_VERSIONS).parquet(f"{table}/versions").agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
-    return (last["version"], last["folder"]) if last else (0, None)
-
-
 def result_path(spark: SparkSession, name: str) -> str:
-    """Folder with the current rows of a result table."""
-    table = f"{results_root(spark)}/{name}"
-    folder = _current(spark, table)[1]
-    if folder is None:
-        raise ValueError(f"result table {name} has not been written yet")
-    return f"{table}/{folder}"
+    """Folder of a result table."""
+    return f"{results_root(spark)}/{name}"
 
 
 def replace_result(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Make ``df`` the content of result table ``name``; returns it as read back."""
     spark = df.sparkSession
-    table = f"{results_root(spark)}/{name}"
-    folder = f"rows-{uuid.uuid4().hex}"
-    write_table(df, f"{table}/{folder}", partition_by)
-    version = _current(spark, table)[0] + 1
-    spark.createDataFrame([(version, folder)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{table}/versions")
-    return spark.read.schema(df.schema).parquet(f"{table}/{folder}").select(*df.columns)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df  # files follow the data, not the tasks
+    writer = rows.write.mode("overwrite").format("parquet").option("path", result_path(spark, name))
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+    return read_result(spark, name).select(*df.columns)
 
 
 def read_result(spark: SparkSession, name: str) -> DataFrame:
     """Current rows of a result table."""
-    return spark.read.parquet(result_path(spark, name))
+    return spark.table(name) if spark.catalog.tableExists(name) else spark.read.parquet(result_path(spark, name))

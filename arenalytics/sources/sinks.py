@@ -24,18 +24,6 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, target: str, jdbc_url: str | None = None, properties=None) -> None:
-    """Replace a result table.
-
-    ``target`` is a Parquet path, or a table name when ``jdbc_url`` is given
-    (the frame is then written through JDBC with overwrite semantics).
-    """
-    if jdbc_url:
-        df.write.mode("overwrite").jdbc(jdbc_url, target, properties=properties or {})
-    else:
-        write_table(df, target)
-
-
 def write_prepared(df: DataFrame, all_path: str, valid_path: str, valid_rule, partition_by=("year",)) -> DataFrame:
     """Write every enriched row, then the valid rows as a second output.
 

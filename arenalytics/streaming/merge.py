@@ -1,15 +1,19 @@
-"""Keyed merges into versioned Parquet tables.
+"""Keyed merges into Parquet tables.
 
-A table is a folder of versions ``v=<n>``; version n is written from
+``merge_latest`` keeps a folder of versions ``v=<n>``; version n is written from
 version n-1 plus the new rows, so a merge never reads and overwrites the
 same files, a failed merge leaves the previous version intact, and
 repeating a merge with the same version number rewrites the same result.
+``merge_sessions`` overwrites the partitions that a merge touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..runtime import materialize
 
 
 def version_path(table_root: str, version: int) -> str:
@@ -42,69 +46,32 @@ def merge_latest(
     return spark.read.parquet(out)
 
 
-# Width of the id ranges the sessions table is stored in. Ids grow in arrival
-# order, so a merge of new sessions touches the last few ranges only, plus
-# the few older ranges holding re-exported ids.
+# Width of the id ranges the sessions table is partitioned by. Ids grow in
+# arrival order, so a merge of new sessions touches the last few ranges only,
+# plus the few older ranges holding re-exported ids.
 SESSION_BUCKET_WIDTH = 1_000_000
 
 
-def _manifest_path(table_root: str, version: int) -> str:
-    return f"{table_root.rstrip('/')}/_manifest/v={version:012d}"
-
-
-def _bucket_path(table_root: str, version: int, bucket: int) -> str:
-    return f"{table_root.rstrip('/')}/data/v={version:012d}/bucket={bucket}"
-
-
-def _manifest(spark: SparkSession, table_root: str, version: int) -> dict[int, int]:
-    """Bucket -> version holding its current rows (one small row per bucket)."""
-    if version < 0:
-        return {}
-    return {r.bucket: r.version for r in spark.read.parquet(_manifest_path(table_root, version)).collect()}
-
-
-def read_sessions_table(spark: SparkSession, table_root: str, version: int) -> DataFrame:
-    """The sessions table as of ``version``: each bucket read from the version that last wrote it."""
-    paths = [_bucket_path(table_root, v, b) for b, v in sorted(_manifest(spark, table_root, version).items())]
-    if not paths:
-        raise ValueError(f"no data in version {version} of {table_root}")
-    return spark.read.parquet(*paths)
-
-
-def merge_sessions(
-    spark: SparkSession,
-    table_root: str,
-    version: int,
-    new_rows: DataFrame,
-    bucket_width: int = SESSION_BUCKET_WIDTH,
-) -> DataFrame:
-    """Merge valid session rows by ``id``; a later merge replaces earlier versions of an id.
+def merge_sessions(table: str, new_rows: DataFrame, bucket_width: int = SESSION_BUCKET_WIDTH) -> DataFrame:
+    """Merge session rows by ``id`` into the Parquet table in folder ``table``; returns the whole table.
 
-    The table is stored in id-range buckets. Version ``version`` rewrites
-    only the buckets that ``new_rows`` touch, from their current rows plus
-    the new ones, and records in a small manifest which version holds each
-    bucket. Within one merge, repeated ids keep one of their rows
-    (identical rows collapse to that row). Re-running a version rewrites the
-    same buckets from the same inputs.
+    New rows replace earlier versions of their ids; of several new rows of one
+    id, one stays. Only the id ranges that ``new_rows`` touch are read and
+    written again (dynamic partition overwrite), so repeating a merge changes
+    nothing. The first merge creates the table, also from no rows.
     """
-    bucket = F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint")
-    cols = new_rows.columns
-    incoming = new_rows.withColumns({"bucket": bucket, "_merge_version": F.lit(version)})
-    touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
-    previous = _manifest(spark, table_root, version - 1)
-    prev_paths = [_bucket_path(table_root, previous[b], b) for b in touched if b in previous]
-    rows = incoming
-    if prev_paths:
-        old = spark.read.parquet(*prev_paths).select(*cols)
-        rows = old.withColumns({"bucket": bucket, "_merge_version": F.lit(-1)}).unionByName(rows)
-    rest = [c for c in cols if c != "id"]
-    best = rows.groupBy("bucket", "id").agg(F.max(F.struct("_merge_version", *rest)).alias("r"))
-    merged = best.select("bucket", "id", *[F.col(f"r.{c}").alias(c) for c in rest]).select("bucket", *cols)
-    # Each range is written by few tasks, whatever the number of shuffle partitions.
-    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_root.rstrip('/')}/data/v={version:012d}")
-    manifest = dict(previous)
-    manifest.update({b: version for b in touched})
-    spark.createDataFrame(sorted(manifest.items()), "bucket bigint, version int").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(_manifest_path(table_root, version))
-    return read_sessions_table(spark, table_root, version)
+    spark, columns = new_rows.sparkSession, new_rows.columns
+    schema = T.StructType([*new_rows.schema.fields, T.StructField("bucket", T.LongType())])
+    incoming = new_rows.withColumn("bucket", F.floor(F.col("id") / F.lit(bucket_width)).cast("bigint"))
+    # Appending nothing creates the folder, so that there is a table to read.
+    incoming.limit(0).write.mode("append").partitionBy("bucket").parquet(table)
+    current = spark.read.schema(schema).parquet(table)
+    touched = F.broadcast(incoming.select("bucket").distinct())  # one row per million ids
+    rows = current.join(touched, "bucket", "left_semi").withColumn("is_new", F.lit(0)).unionByName(incoming.withColumn("is_new", F.lit(1)))
+    rest = [c for c in columns if c != "id"]
+    best = rows.groupBy("bucket", "id").agg(F.max(F.struct("is_new", *rest)).alias("r"))
+    merged = materialize(best.select("id", *[F.col(f"r.{c}").alias(c) for c in rest], "bucket").select(*columns, "bucket"), "merged")
+    merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(table)
+    return spark.read.schema(schema).parquet(table).select(*columns)

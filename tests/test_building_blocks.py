@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +56,9 @@ def test_enrich_distinct_retries_and_keeps_rows(spark):
         import tempfile
 
         if name.startswith("x"):
-            raise ValueError("no such place")
+            return None
+        if name.startswith("!"):
+            raise ValueError("a mistake in the resolver")
         if name.startswith("t"):
             marker = os.path.join(tempfile.gettempdir(), f"arenalytics-flaky-{os.getpid()}-{name}")
             if not os.path.exists(marker):
@@ -68,6 +71,8 @@ def test_enrich_distinct_retries_and_keeps_rows(spark):
     out = enrich_distinct(df, ["name"], flaky_resolver, schema, backoff=0.01, partitions=2)
     got = sorted(((r.name or ""), r.size) for r in out.collect())
     assert got == [("", None), ("ab", 2), ("ab", 2), ("tcd", 3), ("xyz", None)]
+    with pytest.raises(Exception, match="a mistake in the resolver"):
+        enrich_distinct(spark.createDataFrame([("!",)], "name string"), ["name"], flaky_resolver, schema).count()
 
 
 def test_url_builders(spark):

@@ -2,10 +2,14 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
-from pyspark.sql import functions as F
-
+from arenalytics.functions.text import ustrip
 from arenalytics.operators import replies as rep
+from arenalytics.operators.enrich import ask_in_rounds, unresolved
+from arenalytics.operators.geocoding import ADMIN_COLUMNS, PLACE_COLUMNS
+from arenalytics.plans import replies
+from arenalytics.sources.results import read_result
 from arenalytics.streaming.merge import merge_latest, merge_sessions
 from arenalytics.tables import LOOKUP_REPLIES_SCHEMA
 
@@ -51,18 +55,79 @@ def test_merge_latest_is_order_independent(spark, tmp_root):
 def test_merge_sessions_keeps_one_row_per_id_newest_wins(spark, tmp_root):
     first = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id bigint, location string")
     second = spark.createDataFrame([(2, "b2"), (3, "c")], first.schema)
-    merge_sessions(spark, f"{tmp_root}/s", 0, first)
-    merged = merge_sessions(spark, f"{tmp_root}/s", 1, second)
-    assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "b2"), (3, "c")]
-    assert merged.groupBy("id").count().where(F.col("count") > 1).count() == 0
+    for _ in range(2):  # repeating a merge changes nothing
+        merge_sessions(f"{tmp_root}/s", first.where("id < 2 or location = 'b'"))
+        merged = merge_sessions(f"{tmp_root}/s", second)
+        assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2, "b2"), (3, "c")]
 
 
-def test_merge_sessions_rewrites_only_touched_buckets(spark, tmp_root):
-    root = f"{tmp_root}/buckets"
+def test_merge_sessions_rewrites_only_touched_ranges(spark, tmp_root):
+    root = f"{tmp_root}/ranges"
+    files = lambda part: sorted(p.name for p in Path(f"{root}/bucket={part}").glob("*.parquet"))
     first = spark.createDataFrame([(1, "a"), (2_500_000, "b")], "id bigint, location string")
-    merge_sessions(spark, root, 0, first)
-    second = spark.createDataFrame([(2_500_000, "b2"), (2_600_000, "c")], first.schema)
-    merged = merge_sessions(spark, root, 1, second)
+    merge_sessions(root, first)
+    untouched, touched = files(0), files(2)
+    merged = merge_sessions(root, spark.createDataFrame([(2_500_000, "b2"), (2_600_000, "c")], first.schema))
     assert sorted(map(tuple, merged.collect())) == [(1, "a"), (2_500_000, "b2"), (2_600_000, "c")]
-    manifest = {r.bucket: r.version for r in spark.read.parquet(f"{root}/_manifest/v={1:012d}").collect()}
-    assert manifest == {0: 0, 2: 1}
+    assert files(0) == untouched and files(2) != touched
+
+
+def test_merging_no_sessions_gives_an_empty_table(spark, tmp_root):
+    none = spark.createDataFrame([], "id bigint, location string")
+    merge_sessions(f"{tmp_root}/none", none)
+    assert merge_sessions(f"{tmp_root}/none", none).collect() == []
+
+
+def reply(i, service, key, http, **body):
+    return i, service, key, T, http, json.dumps(body) if body else None
+
+
+def test_lookups_ask_again_only_for_passing_failures(spark):
+    """Made-up replies: retried, given up after three attempts, final failures, and keys nobody answers."""
+    place = dict(address="1 Rue X", latitude=1.5, longitude=-2.0, address_components=[{"long_name": "Y", "types": ["locality"]}])
+    rows = [
+        reply(9, "geocode", "late", 200, **place), reply(3, "geocode", "late", 429), reply(5, "geocode", "late", 503),
+        *[reply(10 + i, "geocode", "tired", 500) for i in range(3)], reply(20, "geocode", "tired", 200, **place),
+        reply(30, "geocode", "zero", 200, status="ZERO_RESULTS", results=[]), reply(31, "geocode", "zero", 200, **place),
+        reply(40, "geocode", "once", 500), reply(41, "geocode", "gone", 404),
+    ]
+    stored = spark.createDataFrame(rows, LOOKUP_REPLIES_SCHEMA)
+    keys = spark.createDataFrame([(k,) for k in ["late", "late", "tired", "zero", "once", "gone", "never", None]], "address string")
+    asked = []
+
+    def counted(waiting, attempt):
+        asked.append(sorted(r.address for r in waiting.collect()))
+        return rep.recorded_geocoder(stored)(waiting, attempt)
+
+    settled = ask_in_rounds(keys, counted)
+    found = {r.address: (r.attempts, r.outcome, r.reason, r.latitude, r.city) for r in settled.collect()}
+    assert found == {
+        "late": (3, "ok", None, 1.5, "Y"), "tired": (3, "retry", "HTTP 500", None, None),
+        "zero": (1, "not_found", "ZERO_RESULTS", None, None), "once": (2, "not_found", "no reply", None, None),
+        "gone": (1, "not_found", "HTTP 404", None, None), "never": (1, "not_found", "no reply", None, None),
+    }
+    assert asked == [["gone", "late", "never", "once", "tired", "zero"], ["late", "once", "tired"], ["late", "tired"]]
+    assert {r.address for r in unresolved(settled).collect()} == set(found) - {"late"}
+
+
+def test_points_are_compared_as_numbers(spark):
+    rows = [
+        reply(1, "admin", "48.80,2.0", 200, status={"value": 18, "message": "hourly limit"}),
+        reply(2, "admin", "48.8,2", 200, countryCode="FR", adminName1="R", geonames=[{"adminCodes1": {"ISO3166_2": "HDF"}}]),
+        reply(3, "admin", "1,1", 200, status={"value": 15, "message": "no result"}), reply(4, "admin", "odd", 200, countryCode="XX"),
+    ]
+    points = spark.createDataFrame([(48.8, 2.0), (1.0, 1.0), (None, 2.0)], "latitude double, longitude double")
+    settled = ask_in_rounds(points, rep.recorded_subdivisions(spark.createDataFrame(rows, LOOKUP_REPLIES_SCHEMA)))
+    found = {(r.latitude, r.attempts, r.outcome, r.reason, r.country_iso2, r.iso_3166_2) for r in settled.collect()}
+    assert found == {(48.8, 2, "ok", None, "FR", "HDF"), (1.0, 1, "not_found", "no result", None, None)}
+
+
+def test_sessions_enriched_by_lookup_keep_their_rows(spark, sf001):
+    rows = replies.enrich_sessions_by_lookup(spark, sf001)
+    before = replies.attach_places_from_replies(spark, sf001)
+    assert rows.count() == before.count()
+    texts = rows.select(ustrip("location").alias("text"), *[c for c in rows.columns if c in PLACE_COLUMNS + ADMIN_COLUMNS]).distinct()
+    assert texts.groupBy("text").count().where("count > 1").count() == 0
+    assert rows.where("iso_3166_2 is not null").count() > 0
+    report = read_result(spark, "unresolved_lookups")
+    assert report.where("reason is null or attempts > 3 or outcome = 'ok'").count() == 0

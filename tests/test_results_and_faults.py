@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from arenalytics.functions.calendar import calendar_features
@@ -17,11 +18,15 @@ from helpers import raw_rows, session
 
 
 def test_second_run_replaces_the_result_table(spark):
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException):
         results.read_result(spark, "made_up")
-    for n in (3, 5):
+    for n in (5, 3):
         assert results.replace_result(spark.range(n), "made_up").count() == n
-        assert results.read_result(spark, "made_up").count() == n
+        assert spark.table("made_up").count() == spark.read.parquet(results.result_path(spark, "made_up")).count() == n
+    # A new session may not know the table yet, though its rows are in place.
+    spark.sql("drop table made_up")
+    assert results.read_result(spark, "made_up").count() == 3
+    assert results.replace_result(spark.range(4), "made_up").count() == results.read_result(spark, "made_up").count() == 4
 
 
 def test_unreadable_listing_file_stops_the_run(spark):
