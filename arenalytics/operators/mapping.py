@@ -35,8 +35,12 @@ def cluster_points(mapped: DataFrame, zooms=ZOOM_LEVELS, cell_px: int = CELL_PIX
 
 
 def exact_mean(col: str) -> F.Column:
-    """Mean of a coordinate summed exactly as a decimal, so it does not depend on row order."""
-    return F.avg(F.col(col).cast(T.DecimalType(38, 18))).cast("double")
+    """Mean of a coordinate summed exactly as a decimal, so it does not depend on row order.
+
+    Values far outside any map do not fit; groups that hold one are averaged as doubles.
+    """
+    fits = F.max(F.abs(F.col(col))) < 1e9
+    return F.when(fits, F.avg(F.col(col).try_cast(T.DecimalType(38, 18))).cast("double")).otherwise(F.avg(col))
 
 
 RADIUS_SCHEMA = T.StructType(

@@ -10,11 +10,14 @@ from ..functions.text import has_text, match_key
 from ..operators import catalog as cat
 from ..operators import geocoding as geo
 from ..operators import mapping
-from ..runtime import run_folder
+from ..operators.addresses import place_addresses
+from ..operators.nearest import nearest_by_kind
+from ..runtime import materialize, run_folder
 from ..sources import sinks
 from ..sources.results import replace_result, result_path
 from ..sources.listings import read_listing_files as parse_listing_files
 from ..tables import read_table
+from . import enrichment
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -198,3 +201,17 @@ def geocode_catalog_addresses(spark: SparkSession, tables_dir: str) -> DataFrame
             F.coalesce("found", F.lit(False)).alias("found"),
         )
     )
+
+
+def nearest_competitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each own venue the nearest mapped venue of every competitor, and how far it is."""
+    own = materialize(enrichment.geocode_venues(spark, tables_dir).select("address", "latitude", "longitude"), "own-venues")
+    found = nearest_by_kind(geo.distinct_coordinates(own), cat.mappable(catalog_frame(spark, tables_dir)), "provider", "key")
+    return own.join(found, ["latitude", "longitude"]).select("address", "provider", "key", "distance_km")
+
+
+def place_typed_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of the addresses that visitors typed, in spite of slips and another word order."""
+    typed = read_table(spark, tables_dir, "typed_addresses").select("entry_id", "address")
+    placed = place_addresses(typed, read_table(spark, tables_dir, "address_gazetteer"))
+    return placed.select("entry_id", "distance", "place_id", "formatted_address", "latitude", "longitude", "city", "country")

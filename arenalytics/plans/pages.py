@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import extraction
 from ..operators import pages as pg
+from ..operators.crawling import crawl
 from ..tables import read_table
 
 
@@ -66,3 +68,9 @@ def page_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Venue catalogue built from stored pages across page shapes, geocoded against the gazetteer."""
     return pg.catalog_from_pages(_pages(spark, tables_dir), read_table(spark, tables_dir, "gazetteer"))
+
+
+def crawl_venue_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every URL that the providers' sites link to from their start pages: venue pages, index pages and pages to fetch."""
+    starts = read_table(spark, tables_dir, "providers").select("provider", F.col("site_url").alias("url"))
+    return crawl(starts, read_table(spark, tables_dir, "site_pages"))

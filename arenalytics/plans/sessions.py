@@ -9,7 +9,7 @@ from ..functions.calendar import calendar_features as add_calendar
 from ..functions.calendar import hour_label, weekday_name
 from ..functions.text import is_blank
 from ..operators import attendance as att
-from ..operators import cleaning
+from ..operators import cleaning, players
 from ..runtime import bounded_dimension, run_folder
 from ..sources import sinks
 from ..sources.results import replace_result
@@ -167,3 +167,19 @@ def new_venues_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attendance_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year change of each established venue's sessions."""
     return att.attendance_growth(valid(spark, tables_dir))
+
+
+def _analysed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.filter_years(valid(spark, tables_dir), att.FIRST_YEAR, att.LAST_YEAR)
+
+
+def player_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many players of each starting year played in each later year."""
+    return players.retention(_analysed(spark, tables_dir))
+
+
+def active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players of each month and of the twelve months up to it, from one stored sketch a month."""
+    sketches = run_folder(spark, "player_sketches")
+    players.add_to_sketches(sketches, _analysed(spark, tables_dir))
+    return players.active_players(spark, sketches)

@@ -131,7 +131,31 @@ LOOKUP_REPLIES_SCHEMA = T.StructType(
     ]
 )
 
+TYPED_ADDRESSES_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("entered_at", T.TimestampNTZType()),
+        T.StructField("address", T.StringType()),
+    ]
+)
+
+ADDRESS_GAZETTEER_SCHEMA = T.StructType(
+    [
+        T.StructField("place_id", T.LongType()),
+        T.StructField("source_address", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("formatted_address", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "typed_addresses": TYPED_ADDRESSES_SCHEMA,
+    "address_gazetteer": ADDRESS_GAZETTEER_SCHEMA,
+    "site_pages": PROVIDER_PAGES_SCHEMA,
     "play_sessions": RAW_SESSION_SCHEMA,
     "gazetteer": GAZETTEER_SCHEMA,
     "boundaries": BOUNDARIES_SCHEMA,
