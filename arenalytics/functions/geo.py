@@ -13,40 +13,6 @@ MERCATOR_MAX_LAT = 85.05112878
 # Mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.0088
 
-# Even-odd ray casting over all rings of a polygon (outer ring and holes
-# together): counts the edges crossed by a ray from (x, y) towards +x.
-# Rings are closed (last vertex repeats the first). The CASE guards keep the
-# division away from horizontal edges, which never cross the ray.
-_CROSSINGS = """
-aggregate({rings}, 0, (acc, ring) -> acc + CASE WHEN size(ring) < 2 THEN 0 ELSE size(filter(
-    sequence(1, size(ring) - 1),
-    i -> CASE WHEN (ring[i - 1].lat > {y}) != (ring[i].lat > {y})
-              THEN {x} < (ring[i].lon - ring[i - 1].lon) * ({y} - ring[i - 1].lat)
-                         / (ring[i].lat - ring[i - 1].lat) + ring[i - 1].lon
-              ELSE false END)) END)
-"""
-
-
-def ring_crossings(rings: str, x: str, y: str) -> Column:
-    """Number of ring edges crossed by the ray from (x, y); odd means inside."""
-    return F.expr(_CROSSINGS.format(rings=rings, x=x, y=y))
-
-
-def contains_point(rings: str, x: str, y: str) -> Column:
-    """Even-odd point-in-polygon test: holes exclude, enclaves work by nesting."""
-    return (ring_crossings(rings, x, y) % 2) == 1
-
-
-def bbox(rings: str) -> dict[str, Column]:
-    """Bounding box of all vertices of a polygon."""
-    pts = F.flatten(F.col(rings))
-    return {
-        "min_x": F.array_min(F.transform(pts, lambda p: p["lon"])),
-        "max_x": F.array_max(F.transform(pts, lambda p: p["lon"])),
-        "min_y": F.array_min(F.transform(pts, lambda p: p["lat"])),
-        "max_y": F.array_max(F.transform(pts, lambda p: p["lat"])),
-    }
-
 
 def mercator_pixel_x(lon, zoom) -> Column:
     """Web Mercator pixel x at ``zoom`` (256-pixel tiles)."""

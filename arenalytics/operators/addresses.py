@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..runtime import materialize
 
@@ -32,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MOST_CHANGES = 2
 
 _WORD = re.compile(r"[^\W_]+")
+_TEXTS = T.ArrayType(T.StringType())
 
 
 def address_words(text: str) -> list[str]:
@@ -46,7 +48,7 @@ def shortened(word: str, letters: int) -> set[str]:
     return {"".join(left) for n in range(letters + 1) for left in combinations(word, max(len(word) - n, 0))}
 
 
-@F.pandas_udf("struct<numbers: array<string>, words: array<string>>")
+@F.pandas_udf(T.StructType().add("numbers", _TEXTS).add("words", _TEXTS))
 def _split(texts: pd.Series) -> pd.DataFrame:
     found = [sorted(address_words(t or "")) for t in texts]
     numbered = [[any(map(str.isdecimal, w)) for w in words] for words in found]
@@ -58,7 +60,7 @@ def _split(texts: pd.Series) -> pd.DataFrame:
     )
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(_TEXTS)
 def _forms(filed: pd.Series, counts: pd.Series) -> pd.Series:
     """Keys of the words in ``filed`` for an address of so many letter words."""
     letters = {0: 0, 1: 2, 2: 1}

@@ -8,12 +8,11 @@ dimension that session rows meet in a single join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import bbox, contains_point
 from ..functions.text import match_key, ustrip
-from ..runtime import bounded_dimension, broadcast_if_small
+from ..runtime import bounded_dimension, broadcast_if_small, materialize, row_limit
 
 PLACE_COLUMNS = [
     "formatted_address", "latitude", "longitude", "postal_code", "city",
@@ -101,47 +100,70 @@ def distinct_coordinates(df: DataFrame) -> DataFrame:
     return df.select("latitude", "longitude").na.drop("any").distinct()
 
 
-def boundary_cells(boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
-    """One row per (grid cell, boundary) whose bounding box touches the cell."""
-    b = boundaries.select("boundary_id", "country_iso2", "admin1_name", "rings").withColumns(bbox("rings"))
-    return (
-        b.withColumn("cell_x", F.explode(F.sequence(F.floor(F.col("min_x") / cell), F.floor(F.col("max_x") / cell))))
-        .withColumn("cell_y", F.explode(F.sequence(F.floor(F.col("min_y") / cell), F.floor(F.col("max_y") / cell))))
+def boundary_cover(boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
+    """Polygons split over grid cells: ``boundary_id, country_iso2, admin1_name, cell_x, cell_y, odd, edges``.
+
+    A point is inside if a ray from it towards larger x crosses an odd number
+    of edges. Edges that every ray from a cell crosses are only counted, and
+    ``odd`` says whether their number is; those that some rays may cross are
+    kept in ``edges``. A cell wholly inside keeps none, one wholly outside has
+    no row. So the cover grows with the length of the borders, and no row holds
+    more than the edges near its cell.
+    """
+    corner = lambda i, c: F.get(F.col("ring"), i)[c]
+    steps = F.when(F.size("ring") > 1, F.sequence(F.lit(1), F.size("ring") - 1))
+    edges = (
+        boundaries.select("boundary_id", F.explode("rings").alias("ring"))
+        .select("boundary_id", "ring", F.explode(steps).alias("i"))
+        .select("boundary_id", *[corner(F.col("i") - 1 + n, c).alias(f"{c}{n + 1}") for n in (0, 1) for c in ("lon", "lat")])
+    )
+    columns = edges.groupBy("boundary_id").agg(F.floor(F.min("lon1") / cell).alias("first_x"))
+    low, high = F.least("lat1", "lat2"), F.greatest("lat1", "lat2")
+    bands = F.explode(F.sequence(F.floor(low / cell), F.floor(high / cell)))
+    bottom, top = F.col("cell_y") * cell, (F.col("cell_y") + 1) * cell
+    x_at = lambda y: (F.col("lon2") - F.col("lon1")) * (y - F.col("lat1")) / (F.col("lat2") - F.col("lat1")) + F.col("lon1")
+    ends = x_at(F.greatest(low, bottom)), x_at(F.least(high, top))
+    # Edges within a hair of a cell are kept there, whatever the rounding.
+    hair = 1e-9
+    within = (
+        edges.where("lat1 != lat2")
+        .withColumn("cell_y", bands)
+        .withColumns({"left": F.least(*ends) - hair, "right": F.greatest(*ends) + hair, "across": (low <= bottom) & (high >= top)})
+        .join(columns, "boundary_id")
+        .withColumn("cell_x", F.explode(F.sequence("first_x", F.greatest("first_x", F.floor(F.col("right") / cell)))))
+    )
+    always = F.col("across") & (F.col("left") > (F.col("cell_x") + 1) * cell)
+    cells = within.groupBy("boundary_id", "cell_x", "cell_y").agg(
+        (F.count_if(always) % 2 == 1).alias("odd"), F.collect_list(F.when(~always, F.struct("lon1", "lat1", "lon2", "lat2"))).alias("edges")
     )
+    names = boundaries.select("boundary_id", "country_iso2", "admin1_name")
+    return cells.where(F.col("odd") | (F.size("edges") > 0)).join(names, "boundary_id")
 
 
-def _cell_rows(boundaries: DataFrame, cell: float) -> DataFrame:
-    """One row per (boundary, cell) pair, without the polygon payload: the size of the cell table."""
-    b = boundaries.select(F.col("rings")).withColumns(bbox("rings"))
-    nx = F.floor(F.col("max_x") / cell) - F.floor(F.col("min_x") / cell) + 1
-    ny = F.floor(F.col("max_y") / cell) - F.floor(F.col("min_y") / cell) + 1
-    return b.select(F.explode(F.sequence(F.lit(1), (nx * ny).cast("int"))).alias("i"))
+def _crossed(edge: Column) -> Column:
+    """Whether the ray from the point towards larger x crosses the edge; none crosses at both ends of it."""
+    y = F.col("latitude")
+    at = (edge["lon2"] - edge["lon1"]) * (y - edge["lat1"]) / (edge["lat2"] - edge["lat1"]) + edge["lon1"]
+    return ((edge["lat1"] > y) != (edge["lat2"] > y)) & (F.col("longitude") < at)
 
 
 def containing_boundary(df: DataFrame, boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """Add ``country_iso2`` and ``admin1_name`` of the polygon containing each row's point.
 
     ``df`` has ``latitude``, ``longitude`` and unique rows (a dimension or
-    distinct points). Rows meet candidate polygons through a broadcast
-    equi-join on grid cell, then a bounding-box test and even-odd ray
-    casting over all rings; the smallest containing boundary_id wins. A
-    point in no polygon, or without coordinates, gets nulls.
+    distinct points). Rows meet the cover of the polygons by grid cell: in an
+    inner cell that decides, in others the even-odd rule over the edges near
+    the cell. The smallest containing boundary_id wins. A point in no polygon,
+    or without coordinates, gets nulls.
     """
-    cells = broadcast_if_small(boundary_cells(boundaries, cell), bound=_cell_rows(boundaries, cell))
-    keyed = df.withColumns(
-        {
-            "__cx": F.floor(F.col("longitude") / cell),
-            "__cy": F.floor(F.col("latitude") / cell),
-        }
-    )
-    joined = keyed.join(
-        cells.withColumnsRenamed({"cell_x": "__cx", "cell_y": "__cy"}), ["__cx", "__cy"], "left"
-    )
-    inside = (
-        (F.col("longitude") >= F.col("min_x")) & (F.col("longitude") <= F.col("max_x"))
-        & (F.col("latitude") >= F.col("min_y")) & (F.col("latitude") <= F.col("max_y"))
-        & contains_point("rings", "longitude", "latitude")
-    )
+    cover = materialize(boundary_cover(boundaries, cell), "boundary-cover")
+    # Each edge counts like a row of its own.
+    size = cover.agg(F.coalesce(F.sum(F.size("edges") + 1), F.lit(0))).first()[0]
+    cover = F.broadcast(cover) if size <= row_limit(cover) else cover
+    keyed = df.withColumns({"cell_x": F.floor(F.col("longitude") / cell), "cell_y": F.floor(F.col("latitude") / cell)})
+    joined = keyed.join(cover, ["cell_x", "cell_y"], "left")
+    crossed = F.size(F.filter("edges", _crossed)) % 2 == 1
+    inside = F.when(F.size("edges") == 0, F.col("odd")).otherwise(F.col("odd") != crossed)
     owner = F.min(F.when(inside, F.struct("boundary_id", "country_iso2", "admin1_name"))).alias("__b")
     return joined.groupBy(*[F.col(c) for c in df.columns]).agg(owner).select(
         *df.columns, F.col("__b.country_iso2").alias("country_iso2"), F.col("__b.admin1_name").alias("admin1_name")
@@ -172,11 +194,6 @@ def lookup_subdivision_codes(regions: DataFrame, codes: DataFrame) -> DataFrame:
     return keys.join(subdivision_codes_adm1(codes), ["country_iso2", "admin1_name"], "left")
 
 
-def point_subdivisions(points: DataFrame, boundaries: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per point: country_iso2, iso_3166_2 and admin1_name."""
-    return with_admin_columns(points.select("latitude", "longitude"), boundaries, codes)
-
-
 def with_admin_columns(df: DataFrame, boundaries: DataFrame, codes: DataFrame) -> DataFrame:
     """Add country_iso2, iso_3166_2 and admin1_name to rows with unique points or keys."""
     found = containing_boundary(df, boundaries)

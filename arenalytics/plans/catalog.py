@@ -104,6 +104,7 @@ def extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_country(spark, tables_dir, mapped: DataFrame) -> DataFrame:
+    mapped = materialize(mapped, "catalog")  # the listing files are parsed once
     pts = geo.distinct_coordinates(mapped)
     found = geo.reverse_geocode(pts, read_table(spark, tables_dir, "boundaries")).select(
         "latitude", "longitude", "country_iso2"

@@ -17,7 +17,7 @@ from ..operators import attendance as att
 from ..operators import cleaning
 from ..operators import geocoding as geo
 from ..operators.holidays import flag_holidays, holiday_days, holiday_flag
-from ..runtime import broadcast_if_small, run_folder
+from ..runtime import broadcast_if_small, materialize, run_folder
 from ..sources import sinks
 from ..tables import read_table
 from . import sessions
@@ -120,14 +120,17 @@ def _per_venue(cleaned: DataFrame, *keys) -> DataFrame:
     return cleaned.groupBy("location", *keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _with_dim(agg: DataFrame, dim: DataFrame, columns) -> DataFrame:
-    return geo.attach_by_location(agg, dim, columns)
+def _with_places(spark, tables_dir, per_venue: DataFrame, columns) -> DataFrame:
+    """Add place columns to rows counted per venue; the venues come from these rows, so the log is read once."""
+    per_venue = materialize(per_venue, "per-venue")
+    tables = [read_table(spark, tables_dir, t) for t in ("boundaries", "subdivision_codes")] if set(columns) & set(geo.ADMIN_COLUMNS) else []
+    return geo.attach_by_location(per_venue, geo.venue_dimension(per_venue, _gazetteer(spark, tables_dir), *tables), columns)
 
 
 def geocode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: distinct venues, texts looked up, rows with coordinates and distinct points."""
     cleaned = sessions.cleaned(spark, tables_dir)
-    per = _with_dim(_per_venue(cleaned), venue_places(spark, tables_dir), ["latitude", "longitude"])
+    per = _with_places(spark, tables_dir, _per_venue(cleaned), ["latitude", "longitude"])
     key = ustrip("location")
     has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return per.agg(
@@ -169,18 +172,14 @@ def coordinate_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points shared by several distinct venue names (exact location values)."""
     cleaned = sessions.cleaned(spark, tables_dir)
     names = cleaned.where(F.col("location").isNotNull()).select("location").distinct()
-    placed = _with_dim(names, venue_places(spark, tables_dir), ["latitude", "longitude"])
+    placed = _with_places(spark, tables_dir, names, ["latitude", "longitude"])
     return geo.coordinate_collisions(placed)
 
 
 def subdivision_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: rows with an ISO code, countries found, rows ready or not for holiday checks."""
     cleaned = sessions.cleaned(spark, tables_dir)
-    per = _with_dim(
-        _per_venue(cleaned, F.col("end").isNotNull().alias("has_date")),
-        venue_places(spark, tables_dir, with_admin=True),
-        ["country_iso2", "iso_3166_2"],
-    )
+    per = _with_places(spark, tables_dir, _per_venue(cleaned, F.col("end").isNotNull().alias("has_date")), ["country_iso2", "iso_3166_2"])
     complete = F.col("country_iso2").isNotNull() & F.col("iso_3166_2").isNotNull() & F.col("has_date")
     return per.agg(
         F.coalesce(F.sum(F.when(F.col("iso_3166_2").isNotNull(), F.col("rows"))), F.lit(0)).cast("bigint").alias("rows_with_iso_code"),
@@ -193,21 +192,13 @@ def subdivision_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regional_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid 2018-2025 sessions per year, country and subdivision."""
     rows = cleaning.filter_years(sessions.valid(spark, tables_dir), att.FIRST_YEAR, att.LAST_YEAR)
-    per = _with_dim(
-        _per_venue(rows, F.year("end").alias("year")),
-        venue_places(spark, tables_dir, with_admin=True),
-        ["country_iso2", "admin1_name"],
-    )
+    per = _with_places(spark, tables_dir, _per_venue(rows, F.year("end").alias("year")), ["country_iso2", "admin1_name"])
     return per.groupBy("year", "country_iso2", "admin1_name").agg(F.sum("rows").cast("bigint").alias("players"))
 
 
 def _holiday_days_of_venues(spark, tables_dir, base: DataFrame, *keys) -> DataFrame:
     """Aggregate ``base`` by (location, date, keys), add admin columns and the holiday flag."""
-    per = _with_dim(
-        _per_venue(base, F.to_date("end").alias("date"), *keys),
-        venue_places(spark, tables_dir, with_admin=True),
-        ["country", "country_iso2", "iso_3166_2"],
-    )
+    per = _with_places(spark, tables_dir, _per_venue(base, F.to_date("end").alias("date"), *keys), ["country", "country_iso2", "iso_3166_2"])
     calendar = read_table(spark, tables_dir, "holiday_calendar")
     days = broadcast_if_small(holiday_days(calendar), bound=calendar)
     return per.join(days, ["country_iso2", "date"], "left").withColumn("is_holiday", holiday_flag())
