@@ -10,6 +10,7 @@ from ..functions.calendar import hour_label, weekday_name
 from ..functions.text import is_blank
 from ..operators import attendance as att
 from ..operators import cleaning, players
+from ..operators.forecast import weekly_forecast
 from ..runtime import bounded_dimension, run_folder
 from ..sources import sinks
 from ..sources.results import replace_result
@@ -183,3 +184,10 @@ def active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     sketches = run_folder(spark, "player_sketches")
     players.add_to_sketches(sketches, _analysed(spark, tables_dir))
     return players.active_players(spark, sketches)
+
+
+def attendance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions expected at each venue in the next eight weeks, and what was expected for the last eight."""
+    placeholder = F.lit(cleaning.SENTINEL_TIME).cast("timestamp_ntz")
+    rows = valid(spark, tables_dir).where(F.col("id_location").isNotNull() & (F.col("end") != placeholder))
+    return weekly_forecast(rows)
