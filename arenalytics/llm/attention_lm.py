@@ -54,6 +54,8 @@ SEED = 5
 ROUNDS, RATE = 64, 0.06
 #: Subword ids that a part of the training texts holds at least.
 PART_IDS = 50_000
+#: Subword ids that a task of a training round reads, and at least for each number it sends.
+TASK_IDS, IDS_A_SUM = 20_000_000, 100
 _WINDOWS_AT_ONCE = 128
 _NEVER = -30.0
 
@@ -429,10 +431,17 @@ def _sum_batches(batches, sums_of):
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "value"])
 
 
-def summed(sequences: DataFrame, sums_of, size: int) -> np.ndarray:
-    """``sums_of`` over the column ``symbols`` of all rows; only the ``size`` sums reach the driver."""
-    # One task per core, as each task sends its own sums.
-    rows = sequences.select("symbols").coalesce(sequences.sparkSession.sparkContext.defaultParallelism)
+def task_count(spark, ids: int, sums: int = 0) -> int:
+    """Tasks for ``ids`` subword ids: their size stays the same however large the corpus is.
+
+    A task that sends ``sums`` numbers of its own reads enough ids to make up for it.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-ids // max(TASK_IDS, IDS_A_SUM * sums)))
+
+
+def summed(sequences: DataFrame, sums_of, size: int, ids: int) -> np.ndarray:
+    """``sums_of`` over the column ``symbols`` of all rows, which hold about ``ids``; only the ``size`` sums reach the driver."""
+    rows = sequences.select("symbols").coalesce(task_count(sequences.sparkSession, ids, size))
     parts = rows.mapInArrow(lambda b: _sum_batches(b, sums_of), "place long, value double")
     found = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(size)
@@ -447,14 +456,14 @@ def train_attention(training: DataFrame, vocabulary: str, counts: Counts, ids: i
     rows = training.select(F.pmod(F.monotonically_increasing_id(), F.lit(parts)).alias("part"), "text")
     rows = rows.mapInArrow(lambda b: _sequence_batches(b, vocabulary, counts), "part long, symbols binary")
     path = run_folder(spark, "sequences")
-    # One file per core and part, so that all cores share each round.
-    rows.repartition(spark.sparkContext.defaultParallelism).write.partitionBy("part").parquet(path)
+    # Each task writes one file per part, so that all tasks share each round.
+    rows.repartition(task_count(spark, ids // parts)).write.partitionBy("part").parquet(path)
     sequences = spark.read.schema("symbols binary, part long").parquet(path)
-    shared = summed(sequences, lambda s, lengths: shared_texts(s, lengths, n), n * n).reshape(n, n)
+    shared = summed(sequences, lambda s, lengths: shared_texts(s, lengths, n), n * n, ids).reshape(n, n)
     attention = AttentionModel(counts, symbol_classes(counts, shared))
     size = sum(w.size for w in attention.weights.values()) + 2
     if shared.any():
-        attention.train(lambda model, i: summed(sequences.where(F.col("part") == i % parts), model.gradient_sums, size))
+        attention.train(lambda model, i: summed(sequences.where(F.col("part") == i % parts), model.gradient_sums, size, ids // parts))
     return attention
 
 
