@@ -64,11 +64,6 @@ def strip_prefix(col, prefix: str) -> Column:
     return F.when(c.startswith(prefix), F.substring(c, len(prefix) + 1, 1 << 30)).otherwise(c)
 
 
-def strip_contact_scheme(col) -> Column:
-    """Remove a leading ``mailto:`` or ``tel:`` from a link target."""
-    return F.regexp_replace(_c(col), r"^(mailto:|tel:)", "")
-
-
 def find_phone(col) -> Column:
     """First phone-like run in the text (leftmost, longest), or null."""
     found = F.regexp_extract(_c(col), f"({PHONE_PATTERN})", 1)
@@ -113,25 +108,6 @@ def keep_prefixed(col, prefixes) -> Column:
     return F.filter(_c(col), keep)
 
 
-def drop_values(col, values) -> Column:
-    """Drop array entries equal to one of ``values``; order and repeats kept."""
-    values = list(values)
-    return F.filter(_c(col), lambda x: F.coalesce(~x.isin(values), F.lit(True)))
-
-
-def first_or_default(col, default=None) -> Column:
-    """First element of an array, or ``default`` when it is empty or null."""
-    first = F.get(_c(col), 0)
-    return first if default is None else F.coalesce(first, F.lit(default))
-
-
-def last_or_default(col, default=None) -> Column:
-    """Last element of an array, or ``default`` when it is empty or null."""
-    arr = _c(col)
-    last = F.when(F.size(arr) > 0, F.element_at(arr, -1))
-    return last if default is None else F.coalesce(last, F.lit(default))
-
-
 def as_array(col) -> Column:
     """A JSON list text as ``array<string>``; any other value as a one-element array.
 

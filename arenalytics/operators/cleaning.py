@@ -60,11 +60,6 @@ def exclude_test_venues(df: DataFrame, sites=TEST_SITES, aliases=VENUE_ALIASES)
     return recode_values(exclude_values(df, "location", sites), "location", aliases)
 
 
-def drop_incomplete(df: DataFrame, columns) -> DataFrame:
-    """Project ``columns`` and drop rows holding a null (or NaN) in any of them."""
-    return df.select(*columns).na.drop("any")
-
-
 def positive_duration(col: str = "duration", floating: bool = False) -> Column:
     """Duration strictly above zero; null fails, and so does NaN for float columns.
 

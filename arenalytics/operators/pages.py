@@ -233,13 +233,19 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def catalog_from_pages(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
+#: Layout of providers whose pages only name their venues; the name is what gets looked up.
+NAMES_ONLY = "coords_only"
+
+
+def catalog_from_pages(pages: DataFrame, providers: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Venue catalogue from stored pages across providers.
 
     Latest fetch per URL; index links lead to detail pages (fields and
     phone fallbacks); card, accordion and side-panel pages list venues
-    directly. Addresses are geocoded against the gazetteer. One row per
-    (provider, key), the most recently fetched wins.
+    directly. Providers that publish no addresses are taken by the labels of
+    their index links. Addresses, or else such labels, are geocoded against the
+    gazetteer. One row per (provider, key) of the listed ``providers``, the most
+    recently fetched wins.
     """
     meta = materialize(latest_fetches(pages), "latest_fetches")
     current = pages.join(bounded_dimension(meta.select("page_id")), "page_id", "left_semi")
@@ -267,19 +273,27 @@ def catalog_from_pages(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.get(keep_prefixed("phones", PHONE_PREFIXES), 0).alias("phone"), none.alias("email"), none.alias("site"),
         F.col("first_address").alias("address"), F.lit("side_panel").alias("shape"), F.lit(0).alias("position"),
     )
-    entries = details.unionByName(cards).unionByName(blocks).unionByName(panels).join(meta, "page_id")
+    known = broadcast_if_small(providers.select("provider", (F.col("layout") == NAMES_ONLY).alias("names_only")))
+    named = meta.join(known.where("names_only"), "provider", "left_semi").select("page_id", "url")
+    labels = page_links(named, m).where(has_text("label")).select(
+        "page_id", F.col("label").alias("key"), F.col("label").alias("name"), *[none.alias(c) for c in ("phone", "email", "site", "address")],
+        F.lit("link").alias("shape"), "position",
+    )
+    shapes = details.unionByName(cards).unionByName(blocks).unionByName(panels).unionByName(labels)
+    entries = shapes.join(meta, "page_id").join(known, "provider")
     entries = entries.withColumns({c: null_if_in(c, PLACEHOLDERS) for c in ("phone", "address")})
     latest_entry = entries.groupBy("provider", "key").agg(
         F.max(F.struct(F.col("fetched_at"), F.col("page_id"), (-F.col("position")).alias("neg_position"),
-                       "name", "phone", "email", "site", "address", "shape")).alias("e")
-    ).select("provider", "key", *[F.col(f"e.{c}").alias(c) for c in ("name", "phone", "email", "site", "address", "shape")])
+                       "name", "phone", "email", "site", "address", "shape", "names_only")).alias("e")
+    ).select("provider", "key", *[F.col(f"e.{c}").alias(c) for c in ("name", "phone", "email", "site", "address", "shape", "names_only")])
+    asked = F.when(has_text("address"), F.col("address")).when(F.col("names_only"), F.col("name"))
     best = broadcast_if_small(best_gazetteer_places(gazetteer).select("match_key", "latitude", "longitude"), bound=gazetteer)
-    placed = latest_entry.withColumn("match_key", F.when(has_text("address"), match_key("address"))).join(
+    placed = latest_entry.withColumn("match_key", match_key(asked)).join(
         best, "match_key", "left"
     )
     status = (
         F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), "ok")
-        .when(~has_text("address"), "empty_address")
+        .when(F.col("match_key").isNull(), "empty_address")
         .otherwise("not_found")
     )
     return placed.select(

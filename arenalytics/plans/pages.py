@@ -67,7 +67,9 @@ def page_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Venue catalogue built from stored pages across page shapes, geocoded against the gazetteer."""
-    return pg.catalog_from_pages(_pages(spark, tables_dir), read_table(spark, tables_dir, "gazetteer"))
+    gazetteer, addresses = (read_table(spark, tables_dir, t) for t in ("gazetteer", "address_gazetteer"))
+    places = gazetteer.unionByName(addresses.drop("place_id"), allowMissingColumns=True)
+    return pg.catalog_from_pages(_pages(spark, tables_dir), read_table(spark, tables_dir, "providers"), places)
 
 
 def crawl_venue_sites(spark: SparkSession, tables_dir: str) -> DataFrame:

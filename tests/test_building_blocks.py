@@ -49,18 +49,19 @@ def test_union_providers_tags_and_fills(spark):
     assert got == [("A", "k1", "p1", None), ("B", "k1", None, "addr")]
 
 
-def test_enrich_distinct_retries_and_keeps_rows(spark):
+def test_enrich_distinct_retries_and_keeps_rows(spark, tmp_path):
+    met = str(tmp_path)  # shared by all worker processes
+
     def flaky_resolver(name):
         # made-up lookup: fails once transiently for names starting with "t", permanently for "x"
         import os
-        import tempfile
 
         if name.startswith("x"):
             return None
         if name.startswith("!"):
             raise ValueError("a mistake in the resolver")
         if name.startswith("t"):
-            marker = os.path.join(tempfile.gettempdir(), f"arenalytics-flaky-{os.getpid()}-{name}")
+            marker = os.path.join(met, name)
             if not os.path.exists(marker):
                 open(marker, "w").close()
                 raise TransientLookupError("try later")

@@ -147,14 +147,21 @@ def test_nested_containers_count_for_every_enclosing_block(spark):
 
 
 def test_catalog_from_pages_shapes(spark, pages):
-    from arenalytics.tables import GAZETTEER_SCHEMA
-
-    gazetteer = spark.createDataFrame([("Lyon", 1, "Lyon FR", 45.0, 4.0, None, "Lyon", "d", "r", "France")], GAZETTEER_SCHEMA)
-    got = sorted(tuple(r) for r in pg.catalog_from_pages(pages, gazetteer).collect())
+    from arenalytics.tables import GAZETTEER_SCHEMA, PROVIDERS_SCHEMA
+
+    places = [("Lyon", 1, "Lyon FR", 45.0, 4.0, None, "Lyon", "d", "r", "France"), (" a1", 1, "A1 FR", 46.0, 5.0, None, "A", "d", "r", "France")]
+    gazetteer = spark.createDataFrame(places, GAZETTEER_SCHEMA)
+    providers = spark.createDataFrame([("P", 1, "#1", None, ["key"], "contact5"), ("Q", 2, "#2", None, ["key"], "coords_only")], PROVIDERS_SCHEMA)
+    index = '<a class="loc-link" href="/lyon"> Lyon </a><a class="loc-link" href="/x">Nowhere</a><a class="loc-link">Coming soon</a>'
+    more = [(70, "Q", "https://q.example/", dt.datetime(2024, 1, 1), index), (71, "Unlisted", "https://u.example/", dt.datetime(2024, 1, 1), index)]
+    pages = pages.select(*PROVIDER_PAGES_SCHEMA.fieldNames()).union(spark.createDataFrame(more, PROVIDER_PAGES_SCHEMA))
+    got = sorted(tuple(r) for r in pg.catalog_from_pages(pages, providers, gazetteer).collect())
     assert got == [
         ("P", "Lyon", "Lyon", "T", None, None, "A", None, None, "not_found", "accordion"),
-        ("P", "N1", "N1", None, None, None, "A1", None, None, "not_found", "card"),
+        ("P", "N1", "N1", None, None, None, "A1", 46.0, 5.0, "ok", "card"),
         ("P", "https://p.example/locations/a-0", "Alpha", "0102030405", "a@p.example", "https://a.example",
          "1 rue Neuve,    Ville", None, None, "not_found", "detail"),
-        ("P", "https://p.example/venue/x", None, "+33 1", None, None, "A1", None, None, "not_found", "side_panel"),
+        ("P", "https://p.example/venue/x", None, "+33 1", None, None, "A1", 46.0, 5.0, "ok", "side_panel"),
+        ("Q", "Lyon", "Lyon", None, None, None, None, 45.0, 4.0, "ok", "link"),
+        ("Q", "Nowhere", "Nowhere", None, None, None, None, None, None, "not_found", "link"),
     ]
