@@ -8,9 +8,8 @@ vector missing from a file counts as standing at its end). Vectors with the
 smallest distance are ranked again by their exact inner product.
 
 Pivots are compared by direction, while the inner product also grows with a
-vector's length. So one dimension is added that gives all indexed vectors the
-length of the longest; queries have 0 there. Directions then order vectors as
-their inner products do.
+vector's length. So vectors are ranked apart in bands of similar length, and the
+nearest of every band are ranked again.
 
 Every row is indexed; only the pivots come from a bounded sample
 (``PIVOT_SAMPLE`` rows). The share of rows ranked again stays the same at every
@@ -32,32 +31,37 @@ from pyspark.sql import functions as F
 
 from .vectors import hits_table, matrix, numbered, search_blocks
 
-PIVOTS = 512
-NEAREST = 128
+PIVOTS = 1_000
+NEAREST = 96
 PIVOT_SAMPLE = 2_000
 PIVOT_SEED = 31
 #: Share of a block's rows whose inner product is computed, and the least number.
 RERANKED, LEAST_RERANKED = 0.25, 200
+#: Bands of similar length in a block, if lengths differ by more than this factor.
+BANDS, ALIKE = 8, 1.1
 
 
-def of_equal_length(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """``vectors`` with one more dimension, all as long as ``longest``."""
-    rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
-    return np.c_[vectors, rest]
+def length_bands(vectors: np.ndarray) -> list[np.ndarray]:
+    """Rows by similar length; one band if all lengths are alike."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return np.array_split(np.argsort(lengths, kind="stable"), 1 if lengths.max() <= ALIKE * lengths.min() else BANDS)
 
 
-def choose_pivots(vectors: DataFrame, longest: float, pivots: int = PIVOTS) -> dict[int, np.ndarray]:
+def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> dict[int, np.ndarray]:
     """Directions of up to ``pivots`` different sampled vectors for each number of dimensions."""
     sample = vectors.orderBy(F.xxhash64("vec_id", "embedding", F.lit(PIVOT_SEED)), "vec_id").limit(PIVOT_SAMPLE)
     by_size: dict[int, dict] = {}
     for row in sample.select("embedding").toLocalIterator():
         by_size.setdefault(len(row.embedding), {})[tuple(row.embedding)] = None
-    return {n: of_equal_length(np.array(list(some)[:pivots], np.float64), longest) / longest for n, some in by_size.items()}
+    chosen = {n: np.array(list(some)[:pivots], np.float64) for n, some in by_size.items()}
+    return {n: some / np.linalg.norm(some, axis=1, keepdims=True) for n, some in chosen.items()}
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
     """The ``nearest`` pivots of each vector, in order."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :nearest]
+    far = -(vectors @ pivots.T)
+    some = np.sort(np.argpartition(far, min(nearest, far.shape[1] - 1), axis=1)[:, :nearest], axis=1)
+    return np.take_along_axis(some, np.argsort(np.take_along_axis(far, some, axis=1), axis=1, kind="stable"), axis=1)
 
 
 class InvertedFiles:
@@ -71,15 +75,22 @@ class InvertedFiles:
 
     def distances(self, order: np.ndarray) -> np.ndarray:
         """Footrule distance of every vector to a query with this order of pivots."""
-        missing = self.nearest - np.arange(len(order))
-        total = np.full(self.vectors, missing.sum(), np.int64)
-        for place, pivot in enumerate(order):
-            file = slice(self.starts[pivot], self.starts[pivot + 1])
-            total[self.rows[file]] += np.abs(self.places[file] - place) - missing[place]
-        return total
+        files = [slice(self.starts[pivot], self.starts[pivot + 1]) for pivot in order]
+        own = np.repeat(np.arange(len(order), dtype=np.int32), self.starts[order + 1] - self.starts[order])
+        # Where both have a pivot, the difference of its places stands in for the place at the end.
+        less = np.abs(np.concatenate([self.places[f] for f in files]) - own) - (self.nearest - own)
+        missing = (self.nearest - np.arange(len(order))).sum()
+        return missing + np.bincount(np.concatenate([self.rows[f] for f in files]), less, self.vectors).astype(np.int64)
 
 
-def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], longest: float, nearest: int, k: int) -> pa.Table:
+def closest(distances: np.ndarray, bands: list[np.ndarray], depth: int) -> np.ndarray:
+    """About ``depth`` rows with the smallest distances, an equal share of each band; ties go to the row that comes first."""
+    order = distances * len(distances) + np.arange(len(distances))
+    each = -(-depth // len(bands))
+    return np.concatenate([b if len(b) <= each else b[np.argpartition(order[b], each)[:each]] for b in bands])
+
+
+def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], nearest: int, k: int) -> pa.Table:
     queries, vectors = matrix(some, "embedding"), matrix(rows, "embedding")
     directions = pivots.get(vectors.shape[1])
     depth = max(LEAST_RERANKED, k + 1, int(np.ceil(RERANKED * len(vectors))))
@@ -87,14 +98,14 @@ def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], longe
     every = directions is None or depth >= len(vectors)
     if not every:
         nearest = min(nearest, len(directions))
-        files = InvertedFiles(nearest_pivots(of_equal_length(vectors, longest), directions, nearest), len(directions))
-        orders = nearest_pivots(np.c_[queries, np.zeros(len(queries))], directions, nearest)
+        files = InvertedFiles(nearest_pivots(vectors, directions, nearest), len(directions))
+        orders, bands = nearest_pivots(queries, directions, nearest), length_bands(vectors)
     query_rows, numbers, places = some["row"].to_numpy(), rows["row"].to_numpy(), np.arange(len(vectors))
     found = []
     for i, query in enumerate(queries):
-        near = places if every else np.argpartition(files.distances(orders[i]) * len(places) + places, depth)[:depth]
+        near = places if every else closest(files.distances(orders[i]), bands, depth)
         near = np.sort(near[numbers[near] != query_rows[i]])
-        scores = (vectors[near] * query).sum(axis=1)
+        scores = np.einsum("ij,j->i", vectors[near], query)
         best = np.lexsort((near, -scores))[:k]
         found.append((i, near[best], scores[best]))
     return hits_table(some, rows, found)
@@ -103,9 +114,5 @@ def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], longe
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOTS, nearest: int = NEAREST, **blocks) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the rows of ``vectors`` where ``is_query`` holds, against all rows."""
     rows = numbered(vectors.where(F.exists("embedding", lambda x: x != 0)), is_query)
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    longest = float(rows.agg(F.sqrt(F.max(squares))).first()[0] or 1.0)
-    chosen = choose_pivots(rows, longest, pivots)
-    return search_blocks(
-        rows, rows.where("is_query"), lambda q, r: _search(q, r, chosen, longest, nearest, k), "double", k, **blocks
-    )
+    chosen = choose_pivots(rows, pivots)
+    return search_blocks(rows, rows.where("is_query"), lambda q, r: _search(q, r, chosen, nearest, k), "double", k, **blocks)
