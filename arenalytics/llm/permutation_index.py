@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from .vectors import hits_table, matrix, numbered, search_blocks
 
 PIVOTS = 1_000
-NEAREST = 96
+NEAREST = 64
 PIVOT_SAMPLE = 2_000
 PIVOT_SEED = 31
 #: Share of a block's rows whose inner product is computed, and the least number.
-RERANKED, LEAST_RERANKED = 0.25, 200
+RERANKED, LEAST_RERANKED = 0.4, 200
 #: Bands of similar length in a block, if lengths differ by more than this factor.
 BANDS, ALIKE = 8, 1.1
 
@@ -90,6 +90,19 @@ def closest(distances: np.ndarray, bands: list[np.ndarray], depth: int) -> np.nd
     return np.concatenate([b if len(b) <= each else b[np.argpartition(order[b], each)[:each]] for b in bands])
 
 
+def leading(vectors: np.ndarray, query: np.ndarray, k: int, longest: float) -> np.ndarray:
+    """Rows that may be among the ``k`` best inner products, by single precision with room for its error.
+
+    No vector is longer than ``longest``.
+    """
+    if len(vectors) <= k:
+        return np.arange(len(vectors))
+    scores = np.einsum("ij,j->i", vectors, query)
+    least = np.partition(scores, len(scores) - k)[len(scores) - k]
+    room = 1e-5 * np.linalg.norm(query) * longest
+    return np.flatnonzero(~(scores < least - room))
+
+
 def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], nearest: int, k: int) -> pa.Table:
     queries, vectors = matrix(some, "embedding"), matrix(rows, "embedding")
     directions = pivots.get(vectors.shape[1])
@@ -100,11 +113,14 @@ def _search(some: pa.Table, rows: pa.Table, pivots: dict[int, np.ndarray], neare
         nearest = min(nearest, len(directions))
         files = InvertedFiles(nearest_pivots(vectors, directions, nearest), len(directions))
         orders, bands = nearest_pivots(queries, directions, nearest), length_bands(vectors)
+    short, short_queries = vectors.astype(np.float32), queries.astype(np.float32)
+    longest = np.linalg.norm(short, axis=1).max()
     query_rows, numbers, places = some["row"].to_numpy(), rows["row"].to_numpy(), np.arange(len(vectors))
     found = []
     for i, query in enumerate(queries):
         near = places if every else closest(files.distances(orders[i]), bands, depth)
         near = np.sort(near[numbers[near] != query_rows[i]])
+        near = near[leading(short[near], short_queries[i], k, longest)]
         scores = np.einsum("ij,j->i", vectors[near], query)
         best = np.lexsort((near, -scores))[:k]
         found.append((i, near[best], scores[best]))
