@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..tables import PROVIDER_LISTINGS_SCHEMA
@@ -50,5 +51,9 @@ def upsert_catalog(
     return query
 
 
-def latest_catalog(spark: SparkSession, table_root: str, version: int) -> DataFrame:
-    return catalog_view(spark.read.parquet(version_path(table_root, version)))
+def latest_catalog(spark: SparkSession, table_root: str, version: int | None = None) -> DataFrame:
+    """The catalogue as of ``version``, by default the newest with rows; merges never remove any."""
+    versions = spark.read.parquet(table_root)
+    if version is None:
+        version = versions.agg(F.max("v")).first()[0]
+    return catalog_view(versions.drop("v") if version is None else spark.read.parquet(version_path(table_root, version)))
