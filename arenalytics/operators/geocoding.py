@@ -112,12 +112,14 @@ def boundary_cover(boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFra
     """
     corner = lambda i, c: F.get(F.col("ring"), i)[c]
     steps = F.when(F.size("ring") > 1, F.sequence(F.lit(1), F.size("ring") - 1))
+    west = F.array_min(F.transform(F.flatten("rings"), lambda p: p["lon"]))
+    kept = ["boundary_id", "country_iso2", "admin1_name", "first_x"]
     edges = (
-        boundaries.select("boundary_id", F.explode("rings").alias("ring"))
-        .select("boundary_id", "ring", F.explode(steps).alias("i"))
-        .select("boundary_id", *[corner(F.col("i") - 1 + n, c).alias(f"{c}{n + 1}") for n in (0, 1) for c in ("lon", "lat")])
+        boundaries.withColumn("first_x", F.floor(west / cell))
+        .select(*kept, F.explode("rings").alias("ring"))
+        .select(*kept, "ring", F.explode(steps).alias("i"))
+        .select(*kept, *[corner(F.col("i") - 1 + n, c).alias(f"{c}{n + 1}") for n in (0, 1) for c in ("lon", "lat")])
     )
-    columns = edges.groupBy("boundary_id").agg(F.floor(F.min("lon1") / cell).alias("first_x"))
     low, high = F.least("lat1", "lat2"), F.greatest("lat1", "lat2")
     bands = F.explode(F.sequence(F.floor(low / cell), F.floor(high / cell)))
     bottom, top = F.col("cell_y") * cell, (F.col("cell_y") + 1) * cell
@@ -129,15 +131,13 @@ def boundary_cover(boundaries: DataFrame, cell: float = CELL_DEGREES) -> DataFra
         edges.where("lat1 != lat2")
         .withColumn("cell_y", bands)
         .withColumns({"left": F.least(*ends) - hair, "right": F.greatest(*ends) + hair, "across": (low <= bottom) & (high >= top)})
-        .join(columns, "boundary_id")
         .withColumn("cell_x", F.explode(F.sequence("first_x", F.greatest("first_x", F.floor(F.col("right") / cell)))))
     )
     always = F.col("across") & (F.col("left") > (F.col("cell_x") + 1) * cell)
-    cells = within.groupBy("boundary_id", "cell_x", "cell_y").agg(
+    cells = within.groupBy(*kept[:-1], "cell_x", "cell_y").agg(
         (F.count_if(always) % 2 == 1).alias("odd"), F.collect_list(F.when(~always, F.struct("lon1", "lat1", "lon2", "lat2"))).alias("edges")
     )
-    names = boundaries.select("boundary_id", "country_iso2", "admin1_name")
-    return cells.where(F.col("odd") | (F.size("edges") > 0)).join(names, "boundary_id")
+    return cells.where(F.col("odd") | (F.size("edges") > 0))
 
 
 def _crossed(edge: Column) -> Column:
