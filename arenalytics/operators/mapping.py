@@ -1,7 +1,9 @@
-"""Map-ready tables: grid clusters per zoom level and radius clusters of markers."""
+"""Map-ready tables: grid clusters per zoom level, radius clusters of markers and their tree."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,10 +70,15 @@ def marker_spots(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CELL_P
         "zoom", F.explode(F.array(*[F.lit(int(v)) for v in zooms]))
     )
     z = z.withColumns({"px": mercator_pixel_x("longitude", "zoom"), "py": mercator_pixel_y("latitude", "zoom")})
-    side = radius_px / 1.4143
     spots = z.groupBy("provider", "zoom", "px", "py").agg(
         F.count(F.lit(1)).alias("points"), F.sum("latitude").alias("sum_lat"), F.sum("longitude").alias("sum_lon")
     )
+    return _with_turns(spots, radius_px)
+
+
+def _with_turns(spots: DataFrame, radius_px: float) -> DataFrame:
+    """Add the grid cell and the turn of each position: most markers first, ties by position."""
+    side = radius_px / 1.4143
     return spots.withColumns(
         {
             "cx": F.floor(F.col("px") / side),
@@ -116,6 +123,16 @@ def cluster_seeds(spots: DataFrame, radius_px: float) -> DataFrame:
     return seeds
 
 
+_SUMS = ["points", "sum_lat", "sum_lon"]
+
+
+def _with_cluster(spots: DataFrame, radius_px: float) -> DataFrame:
+    """Each position with the ``seed`` of its cluster: the nearest earlier one within the radius (ties to the earlier)."""
+    pairs = spots.join(_in_reach(cluster_seeds(spots, radius_px), "seed"), _CELL).withColumn("d2", _squared_distance())
+    pairs = pairs.where((F.col("d2") <= float(radius_px) ** 2) & (F.col("seed") <= F.col("turn")))
+    return pairs.groupBy("provider", "zoom", "px", "py", *_SUMS).agg(F.min_by("seed", F.struct("d2", "seed")).alias("seed"))
+
+
 def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CELL_PIXELS) -> DataFrame:
     """Radius clustering of markers per provider and zoom, like a browser marker-cluster layer.
 
@@ -126,15 +143,10 @@ def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CEL
     seeds near a cell. Cluster positions are the means of their markers.
     """
     spots = materialize(marker_spots(mapped, zooms, radius_px), "radius-spots")
-    seeds = cluster_seeds(spots, radius_px)
-    pairs = spots.join(_in_reach(seeds, "seed"), _CELL).withColumn("d2", _squared_distance())
-    pairs = pairs.where((F.col("d2") <= float(radius_px) ** 2) & (F.col("seed") <= F.col("turn")))
-    sums = ["points", "sum_lat", "sum_lon"]
-    joined = pairs.groupBy("provider", "zoom", "px", "py", *sums).agg(F.min_by("seed", F.struct("d2", "seed")).alias("seed"))
-    return joined.groupBy("provider", "zoom", "seed").agg(
+    return _with_cluster(spots, radius_px).groupBy("provider", "zoom", "seed").agg(
         F.sum(F.col("px") * F.col("points")).alias("sx"),
         F.sum(F.col("py") * F.col("points")).alias("sy"),
-        *[F.sum(c).alias(c) for c in sums],
+        *[F.sum(c).alias(c) for c in _SUMS],
     ).select(
         "provider",
         F.col("zoom").cast("int").alias("zoom"),
@@ -144,3 +156,46 @@ def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CEL
         (F.col("sum_lat") / F.col("points")).alias("latitude"),
         (F.col("sum_lon") / F.col("points")).alias("longitude"),
     )
+
+
+def cluster_tree(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CELL_PIXELS) -> DataFrame:
+    """Radius clusters that belong together across zoom levels, each with its ``parent`` one level up.
+
+    The deepest zoom clusters the markers, and every other zoom clusters the
+    clusters of the next deeper one, which take turns as in
+    ``radius_clusters``. So zooming in splits a cluster into its children,
+    whose ``points`` add up to its own. A cluster stands at the position it
+    grew from for the next level; ``latitude`` and ``longitude`` are the means
+    of its markers. ``parent`` is null at the lowest zoom.
+    """
+    levels = sorted(set(zooms), reverse=True)
+    # Positions in pixels of zoom 0; scaling them by powers of two is exact.
+    found = marker_spots(mapped, (0,), radius_px).select("provider", F.col("px").alias("x"), F.col("py").alias("y"), *_SUMS)
+    tree = []
+    for deeper, zoom in zip([None, *levels], levels):
+        scale = 2.0**zoom
+        pixels = found.select("provider", F.lit(zoom).alias("zoom"), (F.col("x") * scale).alias("px"), (F.col("y") * scale).alias("py"), *_SUMS)
+        spots = materialize(_with_turns(pixels, radius_px), "tree-spots")
+        members = materialize(_with_cluster(spots, radius_px), "tree-members")
+        if deeper is not None:
+            tree.append(_tree_rows(members, deeper, F.col("px") / scale, F.col("py") / scale, _tree_name(zoom, F.col("seed.x") / scale, F.col("seed.y") / scale)))
+        found = members.groupBy("provider", (F.col("seed.x") / scale).alias("x"), (F.col("seed.y") / scale).alias("y")).agg(
+            *[F.sum(c).alias(c) for c in _SUMS]
+        )
+    return reduce(DataFrame.unionByName, tree, _tree_rows(found, levels[-1], F.col("x"), F.col("y"), F.lit(None).cast("string")))
+
+
+def _tree_name(zoom: int, x: F.Column, y: F.Column) -> F.Column:
+    return F.concat_ws("/", F.lit(str(zoom)), x.cast("string"), y.cast("string"))
+
+
+def _tree_rows(clusters: DataFrame, zoom: int, x: F.Column, y: F.Column, parent: F.Column) -> DataFrame:
+    return clusters.select(
+        "provider",
+        F.lit(zoom).alias("zoom"),
+        _tree_name(zoom, x, y).alias("cluster"),
+        parent.alias("parent"),
+        "points",
+        (F.col("sum_lat") / F.col("points")).alias("latitude"),
+        (F.col("sum_lon") / F.col("points")).alias("longitude"),
+    )

@@ -153,6 +153,11 @@ def marker_clusters_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mapping.radius_clusters(cat.mappable(catalog_frame(spark, tables_dir)))
 
 
+def marker_cluster_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of each provider's markers at every zoom level, each with the cluster it joins when zooming out."""
+    return mapping.cluster_tree(cat.mappable(catalog_frame(spark, tables_dir)))
+
+
 def map_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish marker, cluster and ranking tables for the map; return one row per table."""
     providers = read_table(spark, tables_dir, "providers")

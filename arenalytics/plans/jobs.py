@@ -73,6 +73,7 @@ JOBS = {
     "cluster_points": catalog.cluster_points,
     "map_markers": catalog.map_markers,
     "marker_clusters_radius": catalog.marker_clusters_radius,
+    "marker_cluster_tree": catalog.marker_cluster_tree,
     "map_publication": catalog.map_publication,
     "export_catalog_csv": catalog.export_catalog_csv,
     "export_listings_jsonl": catalog.export_listings_jsonl,

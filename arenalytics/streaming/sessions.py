@@ -61,10 +61,13 @@ def ingest_valid_sessions(
     return query
 
 
+ATTENDANCE_SCHEMA = "year int, venue string, players bigint"
+
+
 def live_attendance(
     spark: SparkSession,
     landing_dir: str,
-    result_path: str,
+    changes_path: str,
     checkpoint_path: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
@@ -72,32 +75,33 @@ def live_attendance(
     last_year: int = att.LAST_YEAR,
     state_partitions: int = 16,
 ):
-    """Keep the established-attendance table current as session files land.
-
-    Counts per (year, venue) are streaming state, checkpointed by Spark, so
-    each row counts once across restarts. Late rows simply add to their own
-    year and may lower a venue's first year. After every batch the full
-    count table (one row per venue and year, small) is turned into
-    established attendance and replaces the result table; replaying a batch
-    rewrites the same result.
-
-    The state holds one row per venue and year, so it is kept in
-    ``state_partitions`` partitions (fixed in the checkpoint at the first
-    start) rather than the session's shuffle width.
+    """Keep established attendance current as session files land; read it with ``current_attendance``.
+
+    The streaming state is one row per venue with its sessions of each year,
+    checkpointed by Spark, so each session counts once across restarts. A
+    batch appends the established years of the venues it has sessions of and
+    leaves all others alone, so it writes in proportion to its changes. Late
+    sessions add to their own year and may lower a venue's first year.
+
+    Counts only grow, so the largest one of a venue and year is the current
+    one, and a batch written again after a failure changes nothing.
+
+    The state is kept in ``state_partitions`` partitions (fixed in the
+    checkpoint at the first start) rather than the session's shuffle width.
     """
+    years = range(first_year, last_year + 1)
     rows = att.attendance_rows(valid_session_stream(spark, landing_dir, files_per_batch), first_year, last_year)
-    counts = rows.groupBy("year", F.col("location").alias("venue")).agg(F.count(F.lit(1)).alias("players"))
+    venues = rows.groupBy(F.col("location").alias("venue")).agg(*[F.count_if(F.col("year") == y).alias(f"in_{y}") for y in years])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        est = (
-            att.with_first_year(batch)
-            .where(F.col("year") > F.col("first_year"))
-            .select(F.col("year").cast("int"), "venue", "players")
-        )
-        est.write.mode("overwrite").parquet(result_path)
+        opened = F.coalesce(*[F.when(F.col(f"in_{y}") > 0, y) for y in years])
+        counts = F.array(*[F.struct(F.lit(y).alias("year"), F.col(f"in_{y}").alias("players")) for y in years])
+        changed = batch.select("venue", opened.alias("first_year"), F.inline(counts))
+        established = changed.where("year > first_year and players > 0").select("year", "venue", "players")
+        established.coalesce(1).write.mode("append").parquet(changes_path)
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        venues.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_path)
     )
@@ -111,3 +115,9 @@ def live_attendance(
     if available_now:
         query.awaitTermination()
     return query
+
+
+def current_attendance(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Established attendance per year and venue after the last batch of ``live_attendance``."""
+    changes = spark.read.schema(ATTENDANCE_SCHEMA).parquet(changes_path)
+    return changes.groupBy("year", "venue").agg(F.max("players").alias("players"))

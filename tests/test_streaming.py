@@ -47,16 +47,29 @@ def test_live_attendance_counts_late_rows_in_their_year(spark, tmp_root):
     late = [session(5, "b", 2019), session(6, "a", 2021)]
     land(raw_rows(spark, early), f"{root}/landing")
     stream_sessions.live_attendance(spark, f"{root}/landing", f"{root}/result", f"{root}/ckpt", state_partitions=2)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/result").collect())
+    got = sorted(tuple(r) for r in stream_sessions.current_attendance(spark, f"{root}/result").collect())
     assert got == [(2021, "a", 1), (2022, "b", 1)]
     land(raw_rows(spark, late), f"{root}/landing")
     stream_sessions.live_attendance(spark, f"{root}/landing", f"{root}/result", f"{root}/ckpt", state_partitions=2)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/result").collect())
+    got = sorted(tuple(r) for r in stream_sessions.current_attendance(spark, f"{root}/result").collect())
     everything = cleaning.valid_sessions(cleaning.exclude_test_venues(conform_session_columns(raw_rows(spark, early + late))))
     assert got == sorted(tuple(r) for r in att.established_attendance(everything).collect())
     assert got == [(2021, "a", 2), (2021, "b", 1), (2022, "b", 1)]
 
 
+def test_live_attendance_writes_changed_venues_only(spark, tmp_root):
+    root = f"{tmp_root}/changes"
+    run = lambda: stream_sessions.live_attendance(spark, f"{root}/landing", f"{root}/result", f"{root}/ckpt", state_partitions=2)
+    written = lambda: sorted(tuple(r) for r in spark.read.parquet(f"{root}/result").collect())
+    land(raw_rows(spark, [session(1, "a", 2020), session(2, "a", 2021), session(3, "b", 2021), session(4, "b", 2022)]), f"{root}/landing")
+    run()
+    run()  # nothing new has landed
+    assert written() == [(2021, "a", 1), (2022, "b", 1)]
+    land(raw_rows(spark, [session(5, "a", 2021)]), f"{root}/landing")
+    run()
+    assert written() == [(2021, "a", 1), (2021, "a", 2), (2022, "b", 1)]
+
+
 def test_catalog_upsert_is_independent_of_arrival_order(spark, tmp_root):
     providers = spark.createDataFrame([("P", 1, "#000", None, ["key"], "addr_phone_coords")], PROVIDERS_SCHEMA)
     t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
