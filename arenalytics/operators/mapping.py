@@ -169,32 +169,32 @@ def cluster_tree(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CELL_P
     of its markers. ``parent`` is null at the lowest zoom.
     """
     levels = sorted(set(zooms), reverse=True)
-    # Positions in pixels of zoom 0; scaling them by powers of two is exact.
-    found = marker_spots(mapped, (0,), radius_px).select("provider", F.col("px").alias("x"), F.col("py").alias("y"), *_SUMS)
-    tree = []
-    for deeper, zoom in zip([None, *levels], levels):
-        scale = 2.0**zoom
-        pixels = found.select("provider", F.lit(zoom).alias("zoom"), (F.col("x") * scale).alias("px"), (F.col("y") * scale).alias("py"), *_SUMS)
-        spots = materialize(_with_turns(pixels, radius_px), "tree-spots")
-        members = materialize(_with_cluster(spots, radius_px), "tree-members")
-        if deeper is not None:
-            tree.append(_tree_rows(members, deeper, F.col("px") / scale, F.col("py") / scale, _tree_name(zoom, F.col("seed.x") / scale, F.col("seed.y") / scale)))
-        found = members.groupBy("provider", (F.col("seed.x") / scale).alias("x"), (F.col("seed.y") / scale).alias("y")).agg(
+    spots, tree = marker_spots(mapped, levels[:1], radius_px), []
+    # Zoom and position stay columns, so that all levels share their compiled code.
+    for steps in [0, *[deeper - zoom for deeper, zoom in zip(levels, levels[1:])]]:
+        if steps:
+            higher = {c: F.col(c) / 2.0**steps for c in ("px", "py")}
+            spots = _with_turns(clusters.withColumns({"zoom": F.col("zoom") - steps, **higher}), radius_px)
+        members = materialize(_with_cluster(materialize(spots, "tree-spots"), radius_px), "tree-members")
+        if steps:
+            deeper = members.withColumns({"parent": _tree_name("zoom", "seed.x", "seed.y"), "zoom": F.col("zoom") + steps})
+            tree.append(_tree_rows(deeper.withColumns({c: F.col(c) * 2.0**steps for c in ("px", "py")})))
+        clusters = members.groupBy("provider", "zoom", F.col("seed.x").alias("px"), F.col("seed.y").alias("py")).agg(
             *[F.sum(c).alias(c) for c in _SUMS]
         )
-    return reduce(DataFrame.unionByName, tree, _tree_rows(found, levels[-1], F.col("x"), F.col("y"), F.lit(None).cast("string")))
+    return reduce(DataFrame.unionByName, tree, _tree_rows(clusters.withColumn("parent", F.lit(None).cast("string"))))
 
 
-def _tree_name(zoom: int, x: F.Column, y: F.Column) -> F.Column:
-    return F.concat_ws("/", F.lit(str(zoom)), x.cast("string"), y.cast("string"))
+def _tree_name(*columns: str) -> F.Column:
+    return F.concat_ws("/", *[F.col(c).cast("string") for c in columns])
 
 
-def _tree_rows(clusters: DataFrame, zoom: int, x: F.Column, y: F.Column, parent: F.Column) -> DataFrame:
+def _tree_rows(clusters: DataFrame) -> DataFrame:
     return clusters.select(
         "provider",
-        F.lit(zoom).alias("zoom"),
-        _tree_name(zoom, x, y).alias("cluster"),
-        parent.alias("parent"),
+        "zoom",
+        _tree_name("zoom", "px", "py").alias("cluster"),
+        "parent",
         "points",
         (F.col("sum_lat") / F.col("points")).alias("latitude"),
         (F.col("sum_lon") / F.col("points")).alias("longitude"),
