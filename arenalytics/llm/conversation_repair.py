@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from os.path import commonprefix
 
@@ -89,7 +89,6 @@ def _with_inserts(stacks: tuple) -> dict:
     return tops
 
 
-@lru_cache(1 << 16)
 def read_turn(stacks: tuple, initial: str, removed: bool, cut_off: bool) -> tuple[int, str, tuple]:
     """``(cost, edits, stacks)`` after one more turn.
 
@@ -110,7 +109,6 @@ def read_turn(stacks: tuple, initial: str, removed: bool, cut_off: bool) -> tupl
     return least, agreed, tuple(sorted((cost - least, edits[len(agreed) :], stack) for cost, edits, stack in kept))
 
 
-@lru_cache(1 << 16)
 def finish(stacks: tuple) -> tuple[int, str]:
     """Cost and edits of the best way to end here."""
     return min(top[:2] for top in _with_inserts(stacks).values() if top[2][0] in _ACCEPTED)
@@ -119,8 +117,8 @@ def finish(stacks: tuple) -> tuple[int, str]:
 class Conversation:
     """One conversation, read turn by turn; ``repaired`` passes on its sound turns as soon as they are certain."""
 
-    def __init__(self, conv_id):
-        self.conv_id = conv_id
+    def __init__(self, conv_id, read: Callable = read_turn):
+        self.conv_id, self.read = conv_id, read
         self.stacks, self.cost, self.edits = ((0, "", _EMPTY_STACK),), 0, []
         self.blank = self.duplicate = self.truncated = self.illegal = 0
         self.turns, self.first, self.last, self.before = 0, None, None, None
@@ -142,7 +140,7 @@ class Conversation:
         self.seen.add(same)
         self.blank, self.duplicate, self.truncated = self.blank + blank, self.duplicate + duplicate, self.truncated + cut_off
         self.waiting.append((turn, role, text))
-        cost, edits, self.stacks = read_turn(self.stacks, initial, blank or duplicate, cut_off)
+        cost, edits, self.stacks = self.read(self.stacks, initial, blank or duplicate, cut_off)
         self.cost += cost
         yield from self._apply(edits)
 
@@ -170,6 +168,7 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Conversa
     """Each conversation with its repaired turns, which have to be read before the next one."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     row = next(rows, None)
+    read = lru_cache(1 << 16)(read_turn)  # made in the task, as cached functions can't be sent there by value
 
     def repaired(talk):
         nonlocal row
@@ -180,7 +179,7 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Conversa
         yield from talk.end()
 
     while row is not None:
-        talk = Conversation(row[0])
+        talk = Conversation(row[0], read)
         yield talk, repaired(talk)
 
 

@@ -3,9 +3,13 @@
 import hashlib
 import random
 import re
+import subprocess
+import sys
 from itertools import product
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from arenalytics.llm import conversation_repair as repair
 
@@ -127,3 +131,19 @@ def test_repaired_turns_gaps_and_odd_rows(spark):
     assert (report[None].blank, report[None].audit, report[2].gaps) == (1, "D", 0)
     assert (report[3].cost, report[3].audit, report[3].repaired_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
     assert repair.repair_report(turns.limit(0)).count() == 0
+
+
+def test_worker_code_runs_without_the_package(tmp_path):
+    """Executors may not have the package installed: the code they run has to arrive whole."""
+    batch = pa.RecordBatch.from_pylist(
+        [{"conv_id": 1, "is_turn": True, "turn": 0, "role": "user", "text": "Hello."}]  # a turn made up for the test
+    )
+    sent = tmp_path / "sent"
+    sent.write_bytes(cloudpickle.dumps((repair._report_batches, batch)))
+    program = (
+        "import sys; from pyspark import cloudpickle\n"
+        "read, batch = cloudpickle.loads(open(sys.argv[1], 'rb').read())\n"
+        "print(next(read(iter([batch]))).to_pylist()[0]['audit'])"
+    )
+    done = subprocess.run([sys.executable, "-I", "-c", program, str(sent)], capture_output=True, text=True, cwd=tmp_path)
+    assert done.stdout.strip() == "KI", done.stderr
