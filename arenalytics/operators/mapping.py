@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
 from functools import reduce
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +15,8 @@ from pyspark.sql import types as T
 from ..functions.geo import mercator_pixel_x, mercator_pixel_y
 from ..runtime import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ZOOM_LEVELS = tuple(range(0, 13))
 CELL_PIXELS = 40
 
@@ -125,9 +131,42 @@ def cluster_seeds(spots: DataFrame, radius_px: float) -> DataFrame:
 
 _SUMS = ["points", "sum_lat", "sum_lon"]
 
+#: Up to this many positions, one task takes those of a provider and zoom in turn; more are settled in rounds of joins.
+TASK_POSITIONS = 20_000
+
+
+def seeds_in_turn(positions: list[tuple], radius_px: float) -> list[tuple]:
+    """For each ``(x, y, points)`` the seed ``(-points, x, y)`` of its cluster, found in one sequential pass."""
+    side = radius_px * 1.01  # seeds within the radius lie in neighbouring cells, whatever the rounding
+    cells, joined = defaultdict(list), {}
+    for turn in sorted((-points, x, y) for x, y, points in positions):
+        _, x, y = turn
+        cx, cy = x // side, y // side
+        seeds = (s for dx in (-1, 0, 1) for dy in (-1, 0, 1) for s in cells.get((cx + dx, cy + dy), ()))
+        distances = (((s[1] - x) * (s[1] - x) + (s[2] - y) * (s[2] - y), s) for s in seeds)
+        near = min((d for d in distances if d[0] <= radius_px * radius_px), default=None)
+        if near is None:
+            cells[cx, cy].append(turn)
+        joined[x, y] = turn if near is None else near[1]
+    return [joined[x, y] for x, y, _ in positions]
+
+
+def _clustered_in_tasks(spots: DataFrame, radius_px: float) -> DataFrame:
+    rows = spots.select("provider", "zoom", "px", "py", *_SUMS)
+
+    def cluster(group: pd.DataFrame) -> pd.DataFrame:
+        seeds = seeds_in_turn(list(zip(group["px"], group["py"], group["points"])), radius_px)
+        return group.assign(**dict(zip(("w", "x", "y"), zip(*seeds))))
+
+    schema = T.StructType([*rows.schema.fields]).add("w", "long").add("x", "double").add("y", "double")
+    found = rows.groupBy("provider", "zoom").applyInPandas(cluster, schema)
+    return found.select(*rows.columns, F.struct("w", "x", "y").alias("seed"))
+
 
 def _with_cluster(spots: DataFrame, radius_px: float) -> DataFrame:
     """Each position with the ``seed`` of its cluster: the nearest earlier one within the radius (ties to the earlier)."""
+    if spots.count() <= TASK_POSITIONS:
+        return _clustered_in_tasks(spots, float(radius_px))
     pairs = spots.join(_in_reach(cluster_seeds(spots, radius_px), "seed"), _CELL).withColumn("d2", _squared_distance())
     pairs = pairs.where((F.col("d2") <= float(radius_px) ** 2) & (F.col("seed") <= F.col("turn")))
     return pairs.groupBy("provider", "zoom", "px", "py", *_SUMS).agg(F.min_by("seed", F.struct("d2", "seed")).alias("seed"))
@@ -139,8 +178,8 @@ def radius_clusters(mapped: DataFrame, zooms=ZOOM_LEVELS, radius_px: float = CEL
     Positions take turns, the one with most markers first (ties by position).
     Each joins the nearest earlier seed within ``radius_px`` pixels (ties to
     the earlier seed), else it starts a cluster. The result equals one
-    sequential pass over all positions, while no task holds more than the
-    seeds near a cell. Cluster positions are the means of their markers.
+    sequential pass over all positions, while no task holds more than
+    ``TASK_POSITIONS`` positions or the seeds near a cell. Cluster positions are the means of their markers.
     """
     spots = materialize(marker_spots(mapped, zooms, radius_px), "radius-spots")
     return _with_cluster(spots, radius_px).groupBy("provider", "zoom", "seed").agg(

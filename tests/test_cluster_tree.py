@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from arenalytics.operators import mapping
 
 RADIUS = float(mapping.CELL_PIXELS)
@@ -30,7 +32,9 @@ def sequential_tree(markers, zooms):
     return sorted(out)
 
 
-def test_tree_equals_a_sequential_pass_and_counts_add_up(spark):
+@pytest.mark.parametrize("task_positions", [0, mapping.TASK_POSITIONS])
+def test_tree_equals_a_sequential_pass_and_counts_add_up(spark, monkeypatch, task_positions):
+    monkeypatch.setattr(mapping, "TASK_POSITIONS", task_positions)
     rows = [("chain", 45.0 + (i % 3) * 1e-3, 2.0 + 0.011 * i) for i in range(25)] + [("chain", 45.0, 2.4)] * 6
     rows += [("far", 10.0, 20.0), ("far", -60.0, -179.9), ("far", 89.9, 179.9)]
     mapped = spark.createDataFrame(rows, "provider string, latitude double, longitude double")
@@ -52,3 +56,16 @@ def test_tree_equals_a_sequential_pass_and_counts_add_up(spark):
 def test_tree_of_no_markers_is_empty(spark):
     nothing = spark.createDataFrame([], "provider string, latitude double, longitude double")
     assert mapping.cluster_tree(nothing, (0, 1)).count() == 0
+
+
+def test_radius_clusters_are_the_same_in_one_task_and_in_rounds(spark, monkeypatch):
+    rows = [(f"p{i % 2}", 45.0 + (i * 37 % 101) * 2e-3, 2.0 + (i * 53 % 97) * 3e-3) for i in range(300)]
+    mapped = spark.createDataFrame(rows, "provider string, latitude double, longitude double")
+
+    def found():
+        clusters = mapping.radius_clusters(mapped, (6, 9, 11)).collect()
+        return sorted((c.provider, c.zoom, c.points, round(c.cluster_x, 6), round(c.cluster_y, 6)) for c in clusters)
+
+    in_one_task = found()
+    monkeypatch.setattr(mapping, "TASK_POSITIONS", 0)
+    assert in_one_task == found()
