@@ -75,24 +75,40 @@ def subdivision_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_subdivisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned session with place columns plus country code, ISO code and subdivision name."""
+    return _with_subdivisions(spark, tables_dir, sessions.cleaned(spark, tables_dir))
+
+
+def _with_subdivisions(spark: SparkSession, tables_dir: str, cleaned: DataFrame) -> DataFrame:
     return geo.attach_by_location(
-        sessions.cleaned(spark, tables_dir),
-        venue_places(spark, tables_dir, with_admin=True),
-        geo.PLACE_COLUMNS + geo.ADMIN_COLUMNS,
+        cleaned, venue_places(spark, tables_dir, with_admin=True), geo.PLACE_COLUMNS + geo.ADMIN_COLUMNS
     )
 
 
+def _with_holidays(spark: SparkSession, tables_dir: str, cleaned: DataFrame) -> DataFrame:
+    enriched = calendar_features(_with_subdivisions(spark, tables_dir, cleaned))
+    return flag_holidays(enriched, read_table(spark, tables_dir, "holiday_calendar"))
+
+
 def holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched sessions with calendar columns and a national or regional public-holiday flag."""
-    enriched = calendar_features(attach_subdivisions(spark, tables_dir))
-    return flag_holidays(enriched, read_table(spark, tables_dir, "holiday_calendar"))
+    return _with_holidays(spark, tables_dir, sessions.cleaned(spark, tables_dir))
+
+
+def enriched_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``holiday_flags`` with those of a year together, to be written by year.
+
+    They are shuffled once, in pieces of even size, before the enrichment
+    widens them; broadcast joins leave them where they are.
+    """
+    dated = sessions.cleaned(spark, tables_dir).withColumn("_year", F.year("end"))
+    return _with_holidays(spark, tables_dir, dated.hint("rebalance", "_year").drop("_year"))
 
 
 def prepared_valid_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all enriched rows and the valid enriched rows; return the valid output."""
     out = run_folder(spark, "prepared_sessions")
     return sinks.write_prepared(
-        holiday_flags(spark, tables_dir), f"{out}/clean", f"{out}/valid", cleaning.positive_duration()
+        enriched_by_year(spark, tables_dir), f"{out}/clean", f"{out}/valid", cleaning.positive_duration()
     )
 
 

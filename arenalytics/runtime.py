@@ -31,6 +31,14 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return max(width, _FIXED_BYTES) + 16
 
 
+def measured_bytes(df: DataFrame) -> int:
+    """Rough in-memory size of ``df``, with the texts as long as they are."""
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    length = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in texts), F.lit(0).cast("bigint"))
+    rows, in_texts = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(length), F.lit(0))).first()
+    return rows * (estimated_row_bytes(df) - len(texts) * (_VARIABLE_BYTES - 2 * _FIXED_BYTES)) + in_texts
+
+
 def row_limit(df: DataFrame, byte_limit: int = BROADCAST_BYTES_LIMIT) -> int:
     """Most rows of ``df`` that fit the broadcast budget."""
     return byte_limit // estimated_row_bytes(df)
@@ -80,13 +88,13 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 def bounded_dimension(dim: DataFrame, limit: int | None = None) -> DataFrame:
     """Materialise a dimension and mark it for broadcast only if its size is proven small.
 
-    The row count is measured on the materialised copy; above ``limit``
-    (by default, the rows that fit the byte budget for this schema) the
-    dimension is returned unmarked and joins against it are shuffled.
+    The size is measured on the materialised copy; above ``limit`` rows (by
+    default, above the byte budget) the dimension is returned unmarked and
+    joins against it are shuffled.
     """
     dim = materialize(dim, "dimension")
-    limit = row_limit(dim) if limit is None else limit
-    return F.broadcast(dim) if dim.count() <= limit else dim
+    small = measured_bytes(dim) <= BROADCAST_BYTES_LIMIT if limit is None else dim.count() <= limit
+    return F.broadcast(dim) if small else dim
 
 
 def broadcast_if_small(dim: DataFrame, limit: int | None = None, bound: DataFrame | None = None) -> DataFrame:

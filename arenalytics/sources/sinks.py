@@ -6,22 +6,39 @@ leaves a half-written result behind silently.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Partitions of which a task keeps a file open; it sorts its rows only if it meets more.
+OPEN_FILES = 32
+
+
+@contextmanager
+def open_files(spark: SparkSession, count: int = OPEN_FILES) -> Iterator[None]:
+    """Within it, writes by partition keep up to ``count`` files open in a task rather than sort, and maybe spill, its rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     """Overwrite a Parquet table at ``path``.
 
-    With ``partition_by``, rows are first brought together by those columns in
-    pieces of even size, so the number of files follows the data and not the
-    number of tasks.
+    With ``partition_by``, each task writes a file for every partition it has
+    rows of. So that few files result, the rows of a partition should lie
+    together, as they do after a rebalance by it or in a table written by it.
     """
-    if partition_by:
-        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(path)
+    writer = df.write.mode("overwrite")
+    with open_files(df.sparkSession):
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
 def write_prepared(df: DataFrame, all_path: str, valid_path: str, valid_rule, partition_by=("year",)) -> DataFrame:
@@ -30,8 +47,9 @@ def write_prepared(df: DataFrame, all_path: str, valid_path: str, valid_rule, pa
     Both outputs are partitioned by ``partition_by`` (the calendar year by
     default), so readers filtering on it skip whole folders. The valid
     output is computed from the written all-rows table, so the enrichment
-    runs once. Returns the valid output as read back, with the original
-    column order and types.
+    runs once. No row is shuffled: ``df`` should have the rows of a partition
+    together, and so has the written table. Returns the valid output as read
+    back, with the original column order and types.
     """
     spark = df.sparkSession
     parts = [c for c in partition_by if c in df.columns]

@@ -115,3 +115,14 @@ def test_broadcast_only_within_the_budget(spark):
     plan = lambda df: df._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in plan(marked).lower()
     assert "broadcast" not in plan(unmarked).lower()
+
+
+def test_dimensions_are_measured_by_their_texts(spark, monkeypatch):
+    from arenalytics import runtime
+
+    short = spark.range(100).selectExpr("id", "'ab' as name")
+    assert runtime.measured_bytes(short) == 100 * (8 + 16 + 16 + 2)
+    assert runtime.measured_bytes(short.selectExpr("id", "repeat(name, 500) as name")) == 100 * (8 + 16 + 16 + 1000)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES_LIMIT", 100 * 60)
+    plan = lambda dim: spark.range(5).join(runtime.bounded_dimension(dim), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan(short) and "broadcast" not in plan(short.withColumn("name", F.repeat("name", 500)))

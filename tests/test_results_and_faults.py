@@ -1,6 +1,7 @@
 """Result tables that are replaced, unreadable files, time zones and page markup. All inputs are made up."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -17,6 +18,25 @@ from arenalytics.tables import RAW_SESSION_SCHEMA, SCHEMAS, table_path
 from helpers import raw_rows, session
 
 
+
+def jobs_of(spark, action):
+    """Number of Spark jobs that ``action`` runs; a shuffle has one of its own."""
+    group = f"count-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_prepared_rows_are_written_without_another_shuffle(spark, tmp_path):
+    rows = spark.range(300).selectExpr("id", "id % 3 as year", "id % 2 as duration")
+    write = lambda: sinks.write_prepared(rows, f"{tmp_path}/all", f"{tmp_path}/valid", F.col("duration") > 0)
+    assert jobs_of(spark, write) == 2
+    assert spark.read.parquet(f"{tmp_path}/all").count() == 300 and spark.read.parquet(f"{tmp_path}/valid").count() == 150
+
+
 def test_second_run_replaces_the_result_table(spark):
     with pytest.raises(AnalysisException):
         results.read_result(spark, "made_up")
