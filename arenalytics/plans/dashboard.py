@@ -24,7 +24,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     Sessions are prepared once; attendance reads the written valid rows, from
     the folders of the analysed years only.
     """
-    prepared = replace_result(enrichment.holiday_flags(spark, tables_dir), "prepared_sessions", ["year"])
+    prepared = replace_result(enrichment.enriched_by_year(spark, tables_dir), "prepared_sessions", ["year"])
     valid = replace_result(prepared.where(cleaning.positive_duration()), "prepared_valid_sessions", ["year"])
     catalog.map_publication(spark, tables_dir)
     analysed = valid.where(F.col("year").between(att.FIRST_YEAR, att.LAST_YEAR))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .sinks import open_files
+
 #: Session setting that names the folder of result tables.
 RESULTS_SETTING = "spark.arenalytics.results.dir"
 
@@ -25,11 +27,14 @@ def result_path(spark: SparkSession, name: str) -> str:
 
 
 def replace_result(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Make ``df`` the content of result table ``name``; returns it as read back."""
+    """Make ``df`` the content of result table ``name``; returns it as read back.
+
+    With ``partition_by``, the rows of a partition should lie together, so that few files result.
+    """
     spark = df.sparkSession
-    rows = df.hint("rebalance", *partition_by) if partition_by else df  # files follow the data, not the tasks
-    writer = rows.write.mode("overwrite").format("parquet").option("path", result_path(spark, name))
-    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet").option("path", result_path(spark, name))
+    with open_files(spark):
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
     return read_result(spark, name).select(*df.columns)
 
 

@@ -37,6 +37,12 @@ def test_prepared_rows_are_written_without_another_shuffle(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/all").count() == 300 and spark.read.parquet(f"{tmp_path}/valid").count() == 150
 
 
+def test_result_by_year_is_written_without_another_shuffle(spark):
+    rows = spark.range(300).selectExpr("id", "id % 3 as year")
+    assert jobs_of(spark, lambda: results.replace_result(rows, "made_up_years", ["year"])) == 1
+    assert results.read_result(spark, "made_up_years").count() == 300
+
+
 def test_second_run_replaces_the_result_table(spark):
     with pytest.raises(AnalysisException):
         results.read_result(spark, "made_up")
