@@ -26,6 +26,17 @@ def test_prepare_sessions_writes_all_and_valid_outputs(spark):
     assert written.exceptAll(valid).count() == 0 and valid.exceptAll(written).count() == 0
 
 
+def test_prepared_outputs_have_few_files_a_year(spark):
+    tables = data_dir("sf0.01")
+    by_year = enrichment.enriched_by_year(spark, tables)
+    flagged = enrichment.holiday_flags(spark, tables)
+    assert by_year.columns == flagged.columns
+    assert by_year.exceptAll(flagged).count() == 0 and flagged.exceptAll(by_year).count() == 0
+    for r in enrichment.prepare_sessions(spark, tables).collect():
+        written = spark.read.parquet(r.path)
+        assert len(written.inputFiles()) <= written.select("year").distinct().count() + 2
+
+
 def test_map_publication_tables_match_their_builders(spark):
     tables = data_dir("sf0.01")
     published = {r.table: r for r in catalog_jobs.map_publication(spark, tables).collect()}
