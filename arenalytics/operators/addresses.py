@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
-from itertools import combinations
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -43,11 +42,6 @@ def address_words(text: str) -> list[str]:
     return _WORD.findall("".join(kept))
 
 
-def shortened(word: str, letters: int) -> set[str]:
-    """The word without up to ``letters`` of its letters."""
-    return {"".join(left) for n in range(letters + 1) for left in combinations(word, max(len(word) - n, 0))}
-
-
 @F.pandas_udf(T.StructType().add("numbers", _TEXTS).add("words", _TEXTS))
 def _split(texts: pd.Series) -> pd.DataFrame:
     found = [sorted(address_words(t or "")) for t in texts]
@@ -60,11 +54,18 @@ def _split(texts: pd.Series) -> pd.DataFrame:
     )
 
 
-@F.pandas_udf(_TEXTS)
-def _forms(filed: pd.Series, counts: pd.Series) -> pd.Series:
-    """Keys of the words in ``filed`` for an address of so many letter words."""
-    letters = {0: 0, 1: 2, 2: 1}
-    return pd.Series([sorted(set().union(*(shortened(w, letters.get(n, 0)) for w in words))) or [""] for words, n in zip(filed, counts)])
+def _one_less(word: Column) -> Column:
+    """The word without each of its letters in turn."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1)))
+    return F.transform(places, lambda i: F.concat(F.substr(word, F.lit(1), i - 1), F.substr(word, i + 1)))
+
+
+def _forms(filed: Column, count: Column) -> Column:
+    """Keys of the words in ``filed`` for an address of ``count`` letter words."""
+    one = F.flatten(F.transform(filed, _one_less))
+    two = F.flatten(F.transform(one, _one_less))
+    forms = F.when(count == 1, F.concat(filed, one, two)).when(count == 2, F.concat(filed, one)).otherwise(filed)
+    return F.when(F.size(filed) > 0, F.array_distinct(forms)).otherwise(F.array(F.lit("")))
 
 
 def _with_words(texts: DataFrame, column: str) -> DataFrame:
@@ -103,7 +104,7 @@ def candidates(typed: DataFrame, places: DataFrame) -> DataFrame:
     ranked = places.select("numbers", "words", F.explode_outer("words").alias("word")).join(frequency, "word", "left")
     by_rarity = F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("n", "word"))))
     filed = ranked.groupBy("numbers", "words").agg(F.slice(by_rarity, 1, MOST_CHANGES + 1)["word"].alias("filed"))
-    keyed = lambda rows, words: rows.withColumn("form", F.explode(_forms(words, F.size("words")))).withColumn("size", F.size("words"))
+    keyed = lambda rows, words: rows.withColumn("form", F.explode(_forms(F.col(words), F.size("words")))).withColumn("size", F.size("words"))
     theirs = keyed(filed, "filed").select("size", "numbers", "form", F.col("words").alias("place_words"))
     return keyed(typed, "words").join(theirs, ["size", "numbers", "form"]).select("numbers", "words", "place_words").distinct()
 
