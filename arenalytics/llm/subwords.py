@@ -1,10 +1,11 @@
-"""Subword ids of whole texts, with each distinct word encoded once.
-
-A byte-level BPE vocabulary splits a text before merging, and a single space
-that follows a visible character always starts a new part. A text can
-therefore be cut at those spaces and its words encoded on their own: the ids
-are the same as for the whole text, but the tokenizer sees each distinct word
-once.
+"""Subword ids of whole texts, with each distinct piece encoded once.
+
+A byte-level BPE vocabulary splits a text before merging, at places that
+neighbouring characters decide: before white space that follows a visible
+character, and between letters and other characters. A text can therefore be cut
+at such places and its pieces encoded on their own: the ids are the same as for
+the whole text, but the tokenizer sees each distinct piece once. Places that
+only a longer look could settle are left uncut.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 
-from .words import spread, text_groups, word_codes
+from .words import spread, text_groups
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -24,9 +26,33 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # How texts are split before merging; the rank file does not hold it.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space inside or at the end of a longer run of white space starts no part.
-_INNER_SPACE = re.compile(r"\s (?!\S)")
-_CUT = re.compile(r"(?<=\S) ")
+# Characters of text cut at a time; pieces stay in arrays, which take less room than lists of words.
+GROUP_CHARS = 4_000_000
+
+# A space and visible characters: such pieces can follow each other in one text.
+_SPACED = re.compile(r" \S+")
+
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES, np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
+_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
+_SPACE = np.isin(_BYTES, np.frombuffer(b" \t\n\v\f\r", np.uint8))
+# The last byte but one of every white space character outside ASCII.
+_SPACE_INSIDE = np.isin(_BYTES, [0xC2, 0x9A, 0x80, 0x81])
+# First bytes of characters outside ASCII none of which is white space.
+_VISIBLE_FIRST = (_BYTES >= 0xC3) & (_BYTES < 0xE0)
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece starts at each byte of the UTF-8 text ``data``."""
+    padded = np.concatenate([np.zeros(2, np.uint8), data])
+    earlier, last = padded[:-2], padded[1:-1]
+    letter, after_letter, after_visible = _LETTER[data], _LETTER[last], _VISIBLE[last]
+    starts = _SPACE[data] & (after_visible | (last >= 0x80) & ~_SPACE_INSIDE[earlier])
+    starts |= after_letter & ~letter & (data < 0x80)
+    # An apostrophe may belong to the letters after it, as in "it's".
+    starts |= letter & after_visible & ~after_letter & (last != ord("'"))
+    starts |= (last == ord("\n")) & _VISIBLE[earlier] & (_VISIBLE | _VISIBLE_FIRST)[data]
+    return starts
 
 
 def vocabulary_path(name: str = VOCABULARY_FILE, tokenizer_dir: str | None = None) -> str:
@@ -64,57 +90,57 @@ def _rank_vocabulary(path: str):
 
 
 class SubwordEncoder:
-    """Encodes texts to ids; remembers up to ``memory`` distinct words between calls."""
+    """Encodes texts to ids; remembers up to ``memory`` distinct pieces between calls."""
 
     def __init__(self, vocabulary: str, memory: int = 400_000):
         read = _rank_vocabulary if vocabulary.endswith(".tiktoken") else _json_vocabulary
         self._encode_texts, self.opens_word = read(vocabulary)
         self._memory = memory
-        self._words: dict[str, bytes] = {}
-
-    def _one_by_one(self, texts: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._encode_texts(texts)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as they stand after a space, most of them in one call."""
-        plain, text = words, " " + " ".join(words)
-        if text.count(" ") != len(words) or _INNER_SPACE.search(text):
-            plain = [w for w in words if w and " " not in w and not w[0].isspace()]
-            text = " " + " ".join(plain)
-        ids = np.array(self._encode_texts([text])[0], np.uint32)
+        self._pieces: dict[str, bytes] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, those that start with a space in one call."""
+        spaced = list(filter(_SPACED.fullmatch, pieces))
+        ids = np.array(self._encode_texts(["".join(spaced)])[0], np.uint32)
         cuts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist()
-        if len(cuts) == len(plain):
+        if len(cuts) == len(spaced):
             data = ids.tobytes()
-            self._words.update(zip(plain, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)]))))
-        rest = [w for w in words if w not in self._words]
-        self._words.update(zip(rest, self._one_by_one([" " + w for w in rest])))
+            self._pieces.update(zip(spaced, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)]))))
+        rest = [p for p in pieces if p not in self._pieces]
+        self._pieces.update(zip(rest, (array("I", ids).tobytes() for ids in self._encode_texts(rest))))
+
+    def _piece_ids(self, distinct: list[str]) -> list[bytes]:
+        if len(self._pieces) > self._memory:
+            self._pieces = {}
+        new = [p for p in distinct if p not in self._pieces]
+        if new:
+            self._learn(new)
+        return list(map(self._pieces.__getitem__, distinct))
 
     def word_ids(self, distinct: list[str]) -> list[bytes]:
         """Ids of each word as it stands after a space, as little-endian unsigned 32-bit integers."""
-        if len(self._words) > self._memory:
-            self._words = {}
-        new = [w for w in distinct if w not in self._words]
-        if new:
-            self._learn(new)
-        return list(map(self._words.__getitem__, distinct))
+        return self._piece_ids([" " + w for w in distinct])
 
     def _encode_group(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [_CUT.split(t) if _INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        codes, distinct, bounds = word_codes(parts)
-        # The first part of a text has no space before it and is encoded apart.
-        pieces = self.word_ids(distinct) + self._one_by_one([p[0] for p in parts])
-        codes = codes.astype(np.int64)
-        codes[bounds[:-1]] = len(distinct) + np.arange(len(texts))
+        joined = pa.array(texts, pa.large_string())
+        edges = np.frombuffer(joined.buffers()[1], np.int64, len(texts) + 1)
+        if not edges[-1]:
+            return np.zeros(0, np.dtype("<u4")), np.zeros(len(texts), np.int64)
+        starts = np.append(piece_starts(np.frombuffer(joined.buffers()[2], np.uint8, edges[-1])), True)
+        starts[edges] = True
+        bounds = np.flatnonzero(starts)
+        buffers = [None, pa.py_buffer(bounds), joined.buffers()[2]]
+        coded = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
+        codes, pieces = coded.indices.to_numpy(), self._piece_ids(coded.dictionary.to_pylist())
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         pool = np.frombuffer(b"".join(pieces), np.dtype("<u4"))
-        starts = np.cumsum(lengths) - lengths
-        per_word = lengths[codes]
-        ends = np.concatenate([[0], np.cumsum(per_word)])[bounds]
-        return pool[spread(per_word, starts[codes])], np.diff(ends)
+        per_piece = lengths[codes]
+        ends = np.concatenate([[0], np.cumsum(per_piece)])[np.searchsorted(bounds, edges)]
+        return pool[spread(per_piece, (np.cumsum(lengths) - lengths)[codes])], np.diff(ends)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)``: the ids of all texts one after the other, and how many each has."""
         if not texts:
             return np.zeros(0, np.dtype("<u4")), np.zeros(0, np.int64)
-        done = [self._encode_group(texts[a:b]) for a, b in text_groups(texts)]
+        done = [self._encode_group(texts[a:b]) for a, b in text_groups(texts, GROUP_CHARS)]
         return np.concatenate([ids for ids, _ in done]), np.concatenate([n for _, n in done])
