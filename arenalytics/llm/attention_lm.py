@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import materialize, run_folder
 from .subwords import SubwordEncoder
-from .words import row_schema, row_slices, segment_sums, spread, text_groups, word_codes
+from .words import row_schema, row_slices, segment_sums, spread, text_groups, unpacked, word_codes
 
 COMMON_WORDS = 1 << 17
 SYMBOLS = 1_000
@@ -366,7 +366,7 @@ def _piece_batches(batches, vocabulary):
     encoder = SubwordEncoder(vocabulary)
     size = len(encoder.opens_word)
     for batch in row_slices(batches):
-        ids, lengths = _ids(encoder, batch.column(0).to_pylist())
+        ids, lengths = _ids(encoder, unpacked(batch.column(0)))
         n = np.repeat(batch.column(1).to_numpy(), lengths)
         ends = np.cumsum(lengths)
         first = np.zeros(len(ids), bool)

@@ -18,7 +18,7 @@ from array import array
 import numpy as np
 import pyarrow as pa
 
-from .words import spread, text_groups
+from .words import spread, text_groups, unpacked
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -131,7 +131,7 @@ class SubwordEncoder:
         bounds = np.flatnonzero(starts)
         buffers = [None, pa.py_buffer(bounds), joined.buffers()[2]]
         coded = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
-        codes, pieces = coded.indices.to_numpy(), self._piece_ids(coded.dictionary.to_pylist())
+        codes, pieces = coded.indices.to_numpy(), self._piece_ids(unpacked(coded.dictionary))
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         pool = np.frombuffer(b"".join(pieces), np.dtype("<u4"))
         per_piece = lengths[codes]

@@ -44,6 +44,11 @@ def text_groups(texts: list[str], chars: int = GROUP_CHARS) -> Iterator[tuple[in
         yield start, len(texts)
 
 
+def unpacked(values: pa.Array) -> list:
+    """The same as ``to_pylist`` for strings and bytes, about ten times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def word_codes(words: list[list]) -> tuple[np.ndarray, list, np.ndarray]:
     """``(codes, distinct, bounds)``: text i holds ``distinct[c] for c in codes[bounds[i]:bounds[i+1]]``.
 
@@ -56,7 +61,7 @@ def word_codes(words: list[list]) -> tuple[np.ndarray, list, np.ndarray]:
         return np.zeros(0, np.int64), [], bounds
     kind = pa.large_binary() if isinstance(flat[0], bytes) else pa.large_string()
     coded = pa.array(flat, kind).dictionary_encode()
-    return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist(), bounds
+    return coded.indices.to_numpy(zero_copy_only=False), unpacked(coded.dictionary), bounds
 
 
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
