@@ -27,31 +27,42 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Characters of text cut at a time; pieces stay in arrays, which take less room than lists of words.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
+# New pieces given to a tokenizer at a time; it needs some hundred bytes for each of their characters.
+NEW_PIECES = 10_000
 
 # A space and visible characters: such pieces can follow each other in one text.
 _SPACED = re.compile(r" \S+")
 
 _BYTES = np.arange(256)
-_LETTER = np.isin(_BYTES, np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
-_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
-_SPACE = np.isin(_BYTES, np.frombuffer(b" \t\n\v\f\r", np.uint8))
+
+
+def _table(kind: np.ndarray) -> bytes:
+    """For ``bytes.translate``, which is many times faster than indexing: one for each byte of this kind."""
+    return kind.astype(np.uint8).tobytes()
+
+
+_LETTER = _table(np.isin(_BYTES, np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)))
+_VISIBLE = _table((_BYTES > 0x20) & (_BYTES < 0x7F))
+_SPACE = _table(np.isin(_BYTES, np.frombuffer(b" \t\n\v\f\r", np.uint8)))
 # The last byte but one of every white space character outside ASCII.
-_SPACE_INSIDE = np.isin(_BYTES, [0xC2, 0x9A, 0x80, 0x81])
+_SPACE_INSIDE = _table(np.isin(_BYTES, [0xC2, 0x9A, 0x80, 0x81]))
 # First bytes of characters outside ASCII none of which is white space.
-_VISIBLE_FIRST = (_BYTES >= 0xC3) & (_BYTES < 0xE0)
+_VISIBLE_FIRST = _table((_BYTES >= 0xC3) & (_BYTES < 0xE0))
 
 
 def piece_starts(data: np.ndarray) -> np.ndarray:
     """Whether a piece starts at each byte of the UTF-8 text ``data``."""
-    padded = np.concatenate([np.zeros(2, np.uint8), data])
-    earlier, last = padded[:-2], padded[1:-1]
-    letter, after_letter, after_visible = _LETTER[data], _LETTER[last], _VISIBLE[last]
-    starts = _SPACE[data] & (after_visible | (last >= 0x80) & ~_SPACE_INSIDE[earlier])
-    starts |= after_letter & ~letter & (data < 0x80)
+    padded = bytes(2) + data.tobytes()
+    earlier, last, here = slice(-2), slice(1, -1), slice(2, None)
+    of_kind = lambda table: np.frombuffer(padded.translate(table), bool)
+    letter, visible = of_kind(_LETTER), of_kind(_VISIBLE)
+    before = np.frombuffer(padded, np.uint8)[last]
+    starts = of_kind(_SPACE)[here] & (visible[last] | (before >= 0x80) & ~of_kind(_SPACE_INSIDE)[earlier])
+    starts |= letter[last] & ~letter[here] & (data < 0x80)
     # An apostrophe may belong to the letters after it, as in "it's".
-    starts |= letter & after_visible & ~after_letter & (last != ord("'"))
-    starts |= (last == ord("\n")) & _VISIBLE[earlier] & (_VISIBLE | _VISIBLE_FIRST)[data]
+    starts |= letter[here] & visible[last] & ~letter[last] & (before != ord("'"))
+    starts |= (before == ord("\n")) & visible[earlier] & (visible | of_kind(_VISIBLE_FIRST))[here]
     return starts
 
 
@@ -112,10 +123,15 @@ class SubwordEncoder:
     def _piece_ids(self, distinct: list[str]) -> list[bytes]:
         if len(self._pieces) > self._memory:
             self._pieces = {}
-        new = [p for p in distinct if p not in self._pieces]
-        if new:
+        found = list(map(self._pieces.get, distinct))
+        places = [i for i, ids in enumerate(found) if ids is None]
+        for start in range(0, len(places), NEW_PIECES):
+            some = places[start : start + NEW_PIECES]
+            new = [distinct[i] for i in some]
             self._learn(new)
-        return list(map(self._pieces.__getitem__, distinct))
+            for i, piece in zip(some, new):
+                found[i] = self._pieces[piece]
+        return found
 
     def word_ids(self, distinct: list[str]) -> list[bytes]:
         """Ids of each word as it stands after a space, as little-endian unsigned 32-bit integers."""

@@ -30,3 +30,13 @@ def test_a_word_is_encoded_once_whatever_follows_it():
     encoder._encode_texts = lambda texts: seen.extend(texts) or encode(texts)
     encoder.encode(["A harbour, a harbour.\nThe harbour; (harbour) harbour!", "Old harbour?"])
     assert "".join(seen).count(" harbour") == 1
+
+
+def test_tokenizer_gets_new_words_in_bounded_portions():
+    encoder = subwords.SubwordEncoder(subwords.vocabulary_path())
+    encode, given = encoder._encode_texts, []
+    encoder._encode_texts = lambda texts: given.append(sum(map(len, texts))) or encode(texts)
+    text = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(17_000))
+    ids, lengths = encoder.encode([text, text])
+    assert lengths.tolist() == [len(ids) // 2] * 2 and ids[: lengths[0]].tolist() == encode([text])[0]
+    assert max(given) < 0.7 * len(text)
