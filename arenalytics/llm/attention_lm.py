@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import materialize, run_folder
-from .subwords import SubwordEncoder
+from .subwords import SubwordEncoder, worker_encoder
 from .words import row_schema, row_slices, segment_sums, spread, text_groups, unpacked, word_codes
 
 COMMON_WORDS = 1 << 17
@@ -58,6 +58,8 @@ PART_IDS = 50_000
 TASK_IDS, IDS_A_SUM = 20_000_000, 100
 _WINDOWS_AT_ONCE = 128
 _NEVER = -30.0
+#: Exponents stay within this size, so that sums of exponentials stay finite.
+_LARGEST = np.float32(60)
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -172,57 +174,60 @@ class AttentionModel:
         self.distance = np.maximum(-ahead, 0)
         self.future = np.where(ahead > 0, _NEVER * 1e3, 0).astype(np.float32)
 
-    def forward(self, symbols: np.ndarray, inside: np.ndarray):
-        """Probability of each class after every scored position, and what training needs."""
+    def gradients(self, symbols, inside, targets):
+        """Mean loss over scored positions and its gradients; ``targets`` are the classes that follow.
+
+        Shares are left undivided: their totals come from a column of ones beside
+        the values and divide the much smaller sums.
+        """
         w = self.weights
+        real = inside[:, CONTEXT:].ravel()
+        total = real.sum()
+        flat = lambda m: m.reshape(-1, m.shape[-1])
         x = w["embed"][symbols]
         here = x[:, CONTEXT:]
-        q, k, v = here @ w["query"], x @ w["key"], x @ w["value"]
+        k = (w["embed"] @ w["key"])[symbols]
+        v = np.c_[w["embed"] @ w["value"], np.ones(len(w["embed"]), np.float32)][symbols]
+        q = (w["embed"] @ w["query"] * np.float32(WIDTH**-0.5))[symbols[:, CONTEXT:]]
         a = q @ k.transpose(0, 2, 1)
-        a *= np.float32(WIDTH**-0.5)
-        a += w["near"][self.distance] + self.future
-        a += np.where(inside, np.float32(0), np.float32(_NEVER * 1e3))[:, None]
-        a -= a.max(2, keepdims=True)
+        np.clip(a, -_LARGEST, _LARGEST, out=a)
         np.exp(a, out=a)
-        a /= a.sum(2, keepdims=True)
-        h = here + a @ v
+        a *= np.exp(w["near"][self.distance] + self.future)
+        opening = np.flatnonzero(~inside[:, 0])
+        a[opening] *= inside[opening][:, None]
+        read = a @ v
+        weight = read[..., -1:]
+        read = read[..., :-1] / weight
+        h = flat(here + read)
         z = h @ w["out"]
-        z += self.class_follow[symbols[:, CONTEXT:]]
-        z -= z.max(2, keepdims=True)
+        z += self.class_follow[symbols[:, CONTEXT:].ravel()]
+        np.clip(z, -_LARGEST, _LARGEST, out=z)
         np.exp(z, out=z)
-        z /= z.sum(2, keepdims=True)
-        return z, (x, here, q, k, v, a, h)
-
-    def gradients(self, symbols, inside, targets):
-        """Mean loss over scored positions and its gradients; ``targets`` are the classes that follow."""
-        w = self.weights
-        dz, (x, here, q, k, v, a, h) = self.forward(symbols, inside)
-        real = inside[:, CONTEXT:]
-        total = real.sum()
-        chance = np.take_along_axis(dz, targets[..., None], 2)
-        loss = -np.log(np.maximum(chance[..., 0][real], np.exp(_NEVER))).sum() / total
-        np.put_along_axis(dz, targets[..., None], chance - 1, 2)
-        dz *= (real / total).astype(np.float32)[..., None]
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        dh = dz @ w["out"].T
-        da = dh @ v.transpose(0, 2, 1)
-        dv = a.transpose(0, 2, 1) @ dh
-        ds = a * (da - (a * da).sum(2, keepdims=True))
-        scaled = ds * np.float32(WIDTH**-0.5)
-        dq, dk = scaled @ k, scaled.transpose(0, 2, 1) @ q
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, CONTEXT:] += dh + dq @ w["query"].T
+        z *= (1 / (z @ np.ones(z.shape[1], np.float32)))[:, None]
+        at = np.arange(len(z)), targets.ravel()
+        loss = -np.log(np.maximum(z[at][real], np.exp(_NEVER))).sum() / total
+        z[at] -= 1
+        z *= (real / total).astype(np.float32)[:, None]
+        dh = (z @ w["out"].T).reshape(here.shape)
+        slope = dh / weight
+        ds = np.concatenate([slope, -(slope * read).sum(2, keepdims=True)], 2) @ v.transpose(0, 2, 1)
+        ds *= a
+        dv = a.transpose(0, 2, 1) @ slope
+        dq, dk = ds @ k * np.float32(WIDTH**-0.5), ds.transpose(0, 2, 1) @ q
+        dx = (flat(dk) @ w["key"].T + flat(dv) @ w["value"].T).reshape(x.shape)
+        dx[:, CONTEXT:] += dh + (flat(dq) @ w["query"].T).reshape(here.shape)
         embed = np.zeros_like(w["embed"])
         order = np.argsort(symbols.ravel().astype(np.uint16), kind="stable")
-        met, begin = np.unique(symbols.ravel()[order], return_index=True)
-        embed[met] = np.add.reduceat(flat(dx)[order], begin, axis=0)
+        ordered = symbols.ravel()[order]
+        begin = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        embed[ordered[begin]] = np.add.reduceat(flat(dx)[order], begin, axis=0)
         return loss, {
             "embed": embed,
             "query": flat(here).T @ flat(dq),
             "key": flat(x).T @ flat(dk),
             "value": flat(x).T @ flat(dv),
             "near": np.bincount(self.distance.ravel(), ds.sum(0).ravel(), len(w["near"])).astype(np.float32),
-            "out": flat(h).T @ flat(dz),
+            "out": h.T @ z,
         }
 
     def gradient_sums(self, sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -264,7 +269,7 @@ class AttentionModel:
     def follow_chances(self, symbols: np.ndarray, inside: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of the class ``targets``, and of a new word, after every scored position.
 
-        The same sums as ``forward`` with fewer passes: later positions are
+        The same sums as in ``gradients`` with fewer passes: later positions are
         masked anyway, so only windows at the start of a text need a mask, and
         scores are small enough to do without a common shift.
         """
@@ -363,7 +368,7 @@ _OPENS, _CLOSES, _CONTINUES = range(3)
 
 def _piece_batches(batches, vocabulary):
     """Rows (kind, id before, id, n): where ids stand in words, summed over a batch of distinct words."""
-    encoder = SubwordEncoder(vocabulary)
+    encoder = worker_encoder(vocabulary)
     size = len(encoder.opens_word)
     for batch in row_slices(batches):
         ids, lengths = _ids(encoder, unpacked(batch.column(0)))
@@ -405,7 +410,7 @@ def _symbol_sequences(encoder, counts: Counts, texts: list[list[bytes]], end: bo
 
 def _sequence_batches(batches, vocabulary: str, counts: Counts):
     """Rows (part, symbols): each text from start to end, as unsigned 16-bit integers."""
-    encoder = SubwordEncoder(vocabulary)
+    encoder = worker_encoder(vocabulary)
     for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for start, stop in text_groups(texts):
@@ -532,7 +537,7 @@ def mixed_scores(model: LanguageModel, encoder: SubwordEncoder, texts: list[list
 
 
 def _score_batches(batches, model: LanguageModel):
-    encoder = SubwordEncoder(model.vocabulary)
+    encoder = worker_encoder(model.vocabulary)
     base = np.log10(model.tokens + 0.5 * (model.distinct + 1))
     for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]

@@ -14,6 +14,7 @@ import base64
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -160,3 +161,9 @@ class SubwordEncoder:
             return np.zeros(0, np.dtype("<u4")), np.zeros(0, np.int64)
         done = [self._encode_group(texts[a:b]) for a, b in text_groups(texts, GROUP_CHARS)]
         return np.concatenate([ids for ids, _ in done]), np.concatenate([n for _, n in done])
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> SubwordEncoder:
+    """One encoder for all tasks of a Python worker: later tasks know the pieces of earlier ones."""
+    return SubwordEncoder(vocabulary)

@@ -18,7 +18,6 @@ columns of the input are ignored.
 from __future__ import annotations
 
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .subwords import SubwordEncoder
+from .subwords import worker_encoder
 from .words import row_slices
 
 END_ID = 0
@@ -36,14 +35,8 @@ PAGE_BYTES = 256 * 1024
 _FILE_SCHEMA = "part int, doc_id long, part_start long, n_tokens long, ids array<int>"
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(vocabulary: str) -> SubwordEncoder:
-    """One encoder for all tasks of a Python worker: later tasks know the pieces of earlier ones."""
-    return SubwordEncoder(vocabulary)
-
-
 def _ids_of_batches(batches, vocabulary):
-    encoder = _worker_encoder(vocabulary)
+    encoder = worker_encoder(vocabulary)
     part, position = TaskContext.get().partitionId(), 0
     for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]

@@ -40,3 +40,12 @@ def test_tokenizer_gets_new_words_in_bounded_portions():
     ids, lengths = encoder.encode([text, text])
     assert lengths.tolist() == [len(ids) // 2] * 2 and ids[: lengths[0]].tolist() == encode([text])[0]
     assert max(given) < 0.7 * len(text)
+
+
+def test_tasks_of_a_worker_share_what_they_learned():
+    path = subwords.vocabulary_path(subwords.RANK_FILE)
+    subwords.worker_encoder(path).encode(["one two"])
+    encoder = subwords.worker_encoder(path)
+    encoder._encode_texts = None
+    assert encoder.encode([" two"])[1].tolist() == [1]
+    subwords.worker_encoder.cache_clear()
