@@ -33,6 +33,7 @@ from __future__ import annotations
 import copy
 import math
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import materialize, run_folder
-from .subwords import SubwordEncoder
-from .words import row_schema, row_slices, segment_sums, spread, text_groups, unpacked, word_codes
+from .subwords import SubwordEncoder, worker_encoder
+from .words import lower_word_codes, row_schema, row_slices, segment_sums, spread, text_groups, unpacked
 
 COMMON_WORDS = 1 << 17
 SYMBOLS = 1_000
@@ -56,11 +57,15 @@ ROUNDS, RATE = 64, 0.06
 PART_IDS = 50_000
 #: Subword ids that a task of a training round reads, and at least for each number it sends.
 TASK_IDS, IDS_A_SUM = 20_000_000, 100
-_WINDOWS_AT_ONCE = 128
+#: Windows whose steps stay in a processor's cache, and windows whose gradients are summed by symbol at once.
+_WINDOWS_AT_ONCE, _WINDOWS_A_SUM = 32, 512
 _NEVER = -30.0
+#: Exponents stay within this size, so that sums of exponentials stay finite.
+_LARGEST = 50
 
 
 def text_words(text: str | None) -> list[bytes]:
+    """The words of one text, as ``lower_word_codes`` finds them in many."""
     # Bytes fold only A-Z and split only at ASCII white space.
     return (text or "").encode().lower().split()
 
@@ -120,17 +125,14 @@ def id_counts(
     return Counts(symbol_of, share, opens, np.log(np.maximum(table, np.exp(_NEVER))))
 
 
-def rise(a: np.ndarray) -> np.ndarray:
-    """``(1 + a / 256) ** 256`` in place: close to the exponential and much faster.
+def rows_of(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places known to exist, in half the time."""
+    return np.take(table, places, axis=0, mode="clip")
 
-    Shares computed from it add up to one all the same.
-    """
-    a *= np.float32(1 / 256)
-    a += np.float32(1)
-    np.maximum(a, np.float32(0), out=a)
-    for _ in range(8):
-        np.multiply(a, a, out=a)
-    return a
+
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` over the rows of all windows; many small products are faster than one of long columns."""
+    return (a.transpose(0, 2, 1) @ b).sum(0)
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +147,23 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, places, begin[:, None]), inside
 
 
+@dataclass
+class SymbolVectors:
+    """What the layer makes of each symbol, which does not depend on its place.
+
+    The last row stands for places outside a text: its values are zero, also in
+    the last column, which is one for symbols and so sums the weights.
+    """
+
+    embed: np.ndarray
+    query: np.ndarray
+    key: np.ndarray
+    value: np.ndarray
+    own: np.ndarray  # its part in the scores of the classes that follow it
+    offsets: np.ndarray  # by places in a window: read (row) from (column)
+    steep: bool  # whether exponents could get too large
+
+
 class AttentionModel:
     """Class probabilities from one causal attention layer on top of the counts."""
 
@@ -168,63 +187,113 @@ class AttentionModel:
             "near": np.zeros(CONTEXT + SCORED, np.float32),
             "out": np.zeros((WIDTH, c), np.float32),
         }
-        ahead = np.arange(CONTEXT + SCORED) - np.arange(CONTEXT, CONTEXT + SCORED)[:, None]
+        ahead = np.arange(CONTEXT + SCORED)[:, None] - np.arange(CONTEXT, CONTEXT + SCORED)
         self.distance = np.maximum(-ahead, 0)
         self.future = np.where(ahead > 0, _NEVER * 1e3, 0).astype(np.float32)
 
-    def forward(self, symbols: np.ndarray, inside: np.ndarray):
-        """Probability of each class after every scored position, and what training needs."""
+    def vectors(self) -> SymbolVectors:
         w = self.weights
-        x = w["embed"][symbols]
-        here = x[:, CONTEXT:]
-        q, k, v = here @ w["query"], x @ w["key"], x @ w["value"]
-        a = q @ k.transpose(0, 2, 1)
-        a *= np.float32(WIDTH**-0.5)
-        a += w["near"][self.distance] + self.future
-        a += np.where(inside, np.float32(0), np.float32(_NEVER * 1e3))[:, None]
-        a -= a.max(2, keepdims=True)
+        embed = w["embed"]
+        query, key, value = embed @ w["query"] * embed.dtype.type(WIDTH**-0.5), embed @ w["key"], embed @ w["value"]
+        longest = lambda m: np.sqrt((m**2).sum(1).max())
+        steepest = max(longest(query) * longest(key), (longest(embed) + longest(value)) * longest(w["out"].T))
+        value = np.append(value, np.ones_like(value[:, :1]), axis=1)
+        tables = (np.append(m, np.zeros_like(m[:1]), axis=0) for m in (embed, query, key, value, embed @ w["out"] + self.class_follow))
+        return SymbolVectors(*tables, w["near"][self.distance] + self.future, steepest > _LARGEST)
+
+    def forward(self, symbols: np.ndarray, vectors: SymbolVectors):
+        """Weight of each class after every scored position (a row each), and what training needs.
+
+        Attention shares are left undivided: their total divides the much smaller sums of values.
+        """
+        here = symbols[:, CONTEXT:]
+        q, k, v = rows_of(vectors.query, here), rows_of(vectors.key, symbols), rows_of(vectors.value, symbols)
+        a = k @ q.transpose(0, 2, 1).copy()
+        if vectors.steep:
+            np.clip(a, -_LARGEST, _LARGEST, out=a)
+        a += vectors.offsets
         np.exp(a, out=a)
-        a /= a.sum(2, keepdims=True)
-        h = here + a @ v
-        z = h @ w["out"]
-        z += self.class_follow[symbols[:, CONTEXT:]]
-        z -= z.max(2, keepdims=True)
+        read = (a.transpose(0, 2, 1) @ v).reshape(-1, WIDTH + 1)
+        shares = read[:, -1:]
+        read = read[:, :-1] / shares
+        z = read @ self.weights["out"]
+        z += rows_of(vectors.own, here.ravel())
+        if vectors.steep:
+            np.clip(z, -_LARGEST, _LARGEST, out=z)
         np.exp(z, out=z)
-        z /= z.sum(2, keepdims=True)
-        return z, (x, here, q, k, v, a, h)
+        return z, (q, k, v, a, shares, read)
 
-    def gradients(self, symbols, inside, targets):
+    def gradients(self, symbols, inside, targets, vectors: SymbolVectors | None = None):
         """Mean loss over scored positions and its gradients; ``targets`` are the classes that follow."""
-        w = self.weights
-        dz, (x, here, q, k, v, a, h) = self.forward(symbols, inside)
-        real = inside[:, CONTEXT:]
-        total = real.sum()
-        chance = np.take_along_axis(dz, targets[..., None], 2)
-        loss = -np.log(np.maximum(chance[..., 0][real], np.exp(_NEVER))).sum() / total
-        np.put_along_axis(dz, targets[..., None], chance - 1, 2)
-        dz *= (real / total).astype(np.float32)[..., None]
-        flat = lambda m: m.reshape(-1, m.shape[-1])
-        dh = dz @ w["out"].T
-        da = dh @ v.transpose(0, 2, 1)
-        dv = a.transpose(0, 2, 1) @ dh
-        ds = a * (da - (a * da).sum(2, keepdims=True))
-        scaled = ds * np.float32(WIDTH**-0.5)
-        dq, dk = scaled @ k, scaled.transpose(0, 2, 1) @ q
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, CONTEXT:] += dh + dq @ w["query"].T
-        embed = np.zeros_like(w["embed"])
-        order = np.argsort(symbols.ravel().astype(np.uint16), kind="stable")
-        met, begin = np.unique(symbols.ravel()[order], return_index=True)
-        embed[met] = np.add.reduceat(flat(dx)[order], begin, axis=0)
+        w, vectors = self.weights, vectors or self.vectors()
+        outside, dtype = len(w["embed"]), w["embed"].dtype
+        symbols = np.where(inside, symbols, outside)
+        real = inside[:, CONTEXT:] / dtype.type(inside[:, CONTEXT:].sum())
+        back = np.concatenate([w["key"].T, w["value"].T]), w["query"].T.copy(), w["out"].T.copy()
+        dx = np.empty((*symbols.shape, WIDTH), dtype)
+        loss, sums = 0.0, [0.0] * 4
+        for start in range(0, len(symbols), _WINDOWS_AT_ONCE):
+            part = slice(start, start + _WINDOWS_AT_ONCE)
+            more, *found = self._slopes(symbols[part], real[part].reshape(-1, 1), targets[part].ravel(), vectors, back, dx[part])
+            loss += more
+            sums = [s + f for s, f in zip(sums, found)]
+        query, key_value, near, out = sums
+        # Rows of the same symbol, one after the other.
+        kinds = symbols.ravel().astype(np.uint16)
+        order = np.argsort(kinds, kind="stable")
+        kinds = kinds[order]
+        begin = np.flatnonzero(np.append(True, kinds[1:] != kinds[:-1]))
+        embed = np.zeros((outside + 1, WIDTH), dtype)
+        embed[kinds[begin]] = np.add.reduceat(rows_of(dx.reshape(-1, WIDTH), order).T.copy(), begin, axis=1).T
         return loss, {
-            "embed": embed,
-            "query": flat(here).T @ flat(dq),
-            "key": flat(x).T @ flat(dk),
-            "value": flat(x).T @ flat(dv),
-            "near": np.bincount(self.distance.ravel(), ds.sum(0).ravel(), len(w["near"])).astype(np.float32),
-            "out": flat(h).T @ flat(dz),
+            "embed": embed[:outside],
+            "query": query,
+            "key": key_value[:, :WIDTH],
+            "value": key_value[:, WIDTH:],
+            "near": np.bincount(self.distance.ravel(), near.ravel(), len(w["near"])).astype(np.float32),
+            "out": out,
         }
 
+    def _slopes(self, symbols, real, targets, vectors: SymbolVectors, back, dx):
+        """Loss of a few windows and its gradients by query, key and value, distance and class weights.
+
+        ``real`` is what each scored position counts. Those by the symbols' own
+        vectors are written to ``dx``.
+        """
+        back_key_value, back_query, back_out = back
+        by_window = lambda m: m.reshape(len(symbols), -1, m.shape[-1])
+        dz, (q, k, v, a, shares, read) = self.forward(symbols, vectors)
+        total = dz @ np.ones(dz.shape[1], dz.dtype)
+        places = np.arange(0, dz.size, dz.shape[1]) + targets
+        chance = dz.ravel()[places]
+        loss = -(np.log(np.maximum(chance / total, np.exp(_NEVER))) @ real[:, 0])
+        dz.ravel()[places] = chance - total
+        scale = real / total[:, None]
+        dh = dz @ back_out
+        dh *= scale
+        # The gradient of the undivided sums, and of their total in the last row.
+        dread = dh / shares
+        dsums = np.empty((len(symbols), WIDTH + 1, SCORED), dz.dtype)
+        dsums[:, :-1] = by_window(dread).transpose(0, 2, 1)
+        dsums[:, -1] = ((dread * read) @ np.full(WIDTH, -1, dz.dtype)).reshape(-1, SCORED)
+        x = rows_of(vectors.embed, symbols)
+        here = x[:, CONTEXT:]
+        read = by_window(read)
+        read += here
+        read *= by_window(scale)
+        ds = v @ dsums
+        ds *= a
+        dkv = np.empty((*symbols.shape, 2 * WIDTH), dz.dtype)
+        np.matmul(ds, q, out=dkv[..., :WIDTH])
+        np.matmul(a, by_window(dread), out=dkv[..., WIDTH:])
+        dq = ds.transpose(0, 2, 1) @ k
+        dq *= dq.dtype.type(WIDTH**-0.5)
+        np.matmul(dkv, back_key_value, out=dx)
+        dh = by_window(dh)
+        dh += dq @ back_query
+        dx[:, CONTEXT:] += dh
+        return loss, products(here, dq), products(x, dkv), ds.sum(0), products(read, by_window(dz))
+
     def gradient_sums(self, sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Gradients of all weights, one after the other, summed over every position; then the loss and the positions.
 
@@ -233,11 +302,11 @@ class AttentionModel:
         places, inside = windows(lengths - 1)
         # Each sequence has one symbol more than it has predictions.
         places += np.repeat(np.arange(len(lengths)), -(-(lengths - 1) // SCORED))[:, None]
+        vectors, following = self.vectors(), np.append(self.classes[sequences[1:]], 0)
         sums = np.zeros(sum(w.size for w in self.weights.values()) + 2)
-        for start in range(0, len(places), _WINDOWS_AT_ONCE):
-            at, real = places[start : start + _WINDOWS_AT_ONCE], inside[start : start + _WINDOWS_AT_ONCE]
-            targets = self.classes[sequences[np.minimum(at[:, CONTEXT:] + 1, len(sequences) - 1)]]
-            loss, slopes = self.gradients(sequences[at], real, targets)
+        for start in range(0, len(places), _WINDOWS_A_SUM):
+            at, real = places[start : start + _WINDOWS_A_SUM], inside[start : start + _WINDOWS_A_SUM]
+            loss, slopes = self.gradients(rows_of(sequences, at), real, rows_of(following, at[:, CONTEXT:]), vectors)
             sums += real[:, CONTEXT:].sum() * np.concatenate([*(slopes[name].ravel() for name in self.weights), [loss, 1]])
         return sums
 
@@ -261,49 +330,28 @@ class AttentionModel:
                 weights -= move.reshape(weights.shape).astype(np.float32)
         return losses
 
-    def follow_chances(self, symbols: np.ndarray, inside: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of the class ``targets``, and of a new word, after every scored position.
-
-        The same sums as ``forward`` with fewer passes: later positions are
-        masked anyway, so only windows at the start of a text need a mask, and
-        scores are small enough to do without a common shift.
-        """
-        here = symbols[:, CONTEXT:]
-        a = self.queries[here] @ self.keys[symbols].transpose(0, 2, 1)
-        a += self.offsets
-        opening = np.flatnonzero(~inside[:, 0])
-        a[opening] += np.where(inside[opening], np.float32(0), np.float32(_NEVER * 1e3))[:, None]
-        h = rise(a) @ self.values[symbols]
-        # The last column of the values is one, so the last sum is the total weight.
-        z = (h[..., :-1] / h[..., -1:]).reshape(-1, WIDTH) @ self.weights["out"]
-        z += self.own_part[here.ravel()]
-        wanted = z[np.arange(len(z)), targets.ravel()]
-        total, fresh = (rise(z) @ self.sums).T
-        return np.log(rise(wanted) / total).reshape(targets.shape), np.log(fresh / total).reshape(targets.shape)
-
     def score(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of what follows each symbol, and of a new word (or the end) following it.
 
         Texts run from start to last id and lie end to end.
         """
-        w = self.weights
-        # A symbol's vectors do not depend on its place, so they are computed once.
-        self.queries = w["embed"] @ w["query"] * np.float32(WIDTH**-0.5)
-        self.keys = w["embed"] @ w["key"]
-        self.values = np.c_[w["embed"] @ w["value"], np.ones(len(w["embed"]), np.float32)]
-        self.own_part = w["embed"] @ w["out"] + self.class_follow
-        self.offsets = w["near"][self.distance] + self.future
-        self.sums = np.stack([np.ones(len(self.class_opens)), self.class_opens], axis=1).astype(np.float32)
+        vectors, outside = self.vectors(), len(self.weights["embed"])
         following = np.append(symbols[1:], self.counts.end)
         following[np.cumsum(lengths) - 1] = self.counts.end
         wanted = self.classes[following]
+        sums = np.stack([np.ones(len(self.class_opens)), self.class_opens]).astype(np.float32)
         places, inside = windows(lengths)
         chance, fresh = np.zeros(len(symbols), np.float32), np.zeros(len(symbols), np.float32)
+        done = 0
         for start in range(0, len(places), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            at, real = places[part][:, CONTEXT:], inside[part][:, CONTEXT:]
-            found = self.follow_chances(symbols[places[part]], inside[part], wanted[at])
-            chance[at[real]], fresh[at[real]] = found[0][real], found[1][real]
+            at, real = places[start : start + _WINDOWS_AT_ONCE], inside[start : start + _WINDOWS_AT_ONCE]
+            z, _ = self.forward(np.where(real, rows_of(symbols, at), outside), vectors)
+            real = np.flatnonzero(real[:, CONTEXT:])
+            # Scored positions come in the order of the symbols.
+            part = slice(done, done := done + len(real))
+            total, opening = (np.log(z @ s)[real] for s in sums)
+            chance[part] = np.log(z.ravel()[real * z.shape[1] + wanted[part]]) - total
+            fresh[part] = opening - total
         return chance + self.within[symbols, following], fresh
 
 
@@ -346,16 +394,15 @@ def _count_batches(batches):
     for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(0).to_pylist()]
         for start, stop in text_groups(texts):
-            codes, distinct, _ = word_codes([text_words(t) for t in texts[start:stop]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct, pa.binary()), pa.array(np.bincount(codes, minlength=len(distinct)))], names=["word", "n"]
-            )
+            codes, distinct, _ = lower_word_codes(texts[start:stop])
+            numbers = np.bincount(codes, minlength=len(distinct))
+            yield pa.RecordBatch.from_arrays([distinct.cast(pa.binary()), pa.array(numbers)], names=["word", "n"])
 
 
 def _ids(encoder: SubwordEncoder, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words one after the other, and how many each has."""
-    pieces = encoder.word_ids([w.decode() for w in words])
-    return np.frombuffer(b"".join(pieces), "<u4").astype(np.int64), np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+    ids, lengths = encoder.joined_word_ids(list(map(bytes.decode, words)))
+    return ids.astype(np.int64), lengths
 
 
 _OPENS, _CLOSES, _CONTINUES = range(3)
@@ -363,7 +410,7 @@ _OPENS, _CLOSES, _CONTINUES = range(3)
 
 def _piece_batches(batches, vocabulary):
     """Rows (kind, id before, id, n): where ids stand in words, summed over a batch of distinct words."""
-    encoder = SubwordEncoder(vocabulary)
+    encoder = worker_encoder(vocabulary)
     size = len(encoder.opens_word)
     for batch in row_slices(batches):
         ids, lengths = _ids(encoder, unpacked(batch.column(0)))
@@ -386,9 +433,8 @@ def _symbol_batches(batches, symbol_of):
         yield pa.RecordBatch.from_arrays([before, after, batch.column(2)], names=["before", "id", "n"])
 
 
-def _symbol_sequences(encoder, counts: Counts, texts: list[list[bytes]], end: bool):
-    """Symbols of texts laid end to end and their lengths; ids of each word and their log share in their symbols."""
-    codes, distinct, bounds = word_codes(texts)
+def _symbol_sequences(encoder, counts: Counts, codes: np.ndarray, distinct: list[bytes], bounds: np.ndarray, end: bool):
+    """Symbols of texts (``word_codes``) laid end to end and their lengths; ids of each word and their log share in their symbols."""
     ids, lengths = _ids(encoder, distinct)
     starts = np.cumsum(lengths) - lengths
     per_word = lengths[codes] if len(codes) else np.zeros(0, np.int64)
@@ -405,11 +451,12 @@ def _symbol_sequences(encoder, counts: Counts, texts: list[list[bytes]], end: bo
 
 def _sequence_batches(batches, vocabulary: str, counts: Counts):
     """Rows (part, symbols): each text from start to end, as unsigned 16-bit integers."""
-    encoder = SubwordEncoder(vocabulary)
+    encoder = worker_encoder(vocabulary)
     for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for start, stop in text_groups(texts):
-            symbols, sizes, *_ = _symbol_sequences(encoder, counts, [text_words(t) for t in texts[start:stop]], True)
+            codes, distinct, bounds = lower_word_codes(texts[start:stop])
+            symbols, sizes, *_ = _symbol_sequences(encoder, counts, codes, unpacked(distinct), bounds, True)
             edges = np.append(0, 2 * np.cumsum(sizes)).astype(np.int32)
             data = [None, pa.py_buffer(edges), pa.py_buffer(symbols.astype("<u2"))]
             rows = pa.Array.from_buffers(pa.binary(), len(sizes), data)
@@ -509,16 +556,18 @@ def fit_language_model(training: DataFrame, vocabulary: str) -> tuple[LanguageMo
     return LanguageModel(vocabulary, attention, common, totals["n"] + texts, distinct, texts), words
 
 
-def mixed_scores(model: LanguageModel, encoder: SubwordEncoder, texts: list[list[bytes]], bounds: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log probability of each text without its rare words, and the ids' part in that of each rare word.
+def mixed_scores(
+    model: LanguageModel, encoder: SubwordEncoder, codes: np.ndarray, distinct: list[bytes], bounds: np.ndarray, number: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of each text (``word_codes``) without its rare words, and the ids' part in that of each rare word.
 
     ``number`` counts the words in training and is -1 for rare ones.
     """
-    symbols, sizes, pieces, shares = _symbol_sequences(encoder, model.attention.counts, texts, False)
+    symbols, sizes, pieces, shares = _symbol_sequences(encoder, model.attention.counts, codes, distinct, bounds, False)
     chance, fresh = model.attention.score(symbols, sizes)
     upto = np.append(0, np.cumsum(chance, dtype=np.float64))
     # Each text has one start symbol before its ids.
-    stop = np.cumsum(pieces) + np.repeat(np.arange(len(texts)), np.diff(bounds))
+    stop = np.cumsum(pieces) + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     start = stop - pieces
     rest = np.log(1 - SHARE_WEIGHT)
     own = upto[stop] - upto[start] - fresh[start] + fresh[stop] + shares + rest
@@ -532,19 +581,19 @@ def mixed_scores(model: LanguageModel, encoder: SubwordEncoder, texts: list[list
 
 
 def _score_batches(batches, model: LanguageModel):
-    encoder = SubwordEncoder(model.vocabulary)
+    encoder = worker_encoder(model.vocabulary)
     base = np.log10(model.tokens + 0.5 * (model.distinct + 1))
     for batch in row_slices(batches):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for start, stop in text_groups(texts):
-            words = [text_words(t) for t in texts[start:stop]]
-            codes, distinct, bounds = word_codes(words)
-            number = np.fromiter((model.common.get(w, -1) for w in distinct), np.int64, len(distinct))[codes] if len(codes) else codes
-            chances, own = mixed_scores(model, encoder, words, bounds, number)
+            codes, words, bounds = lower_word_codes(texts[start:stop])
+            distinct = unpacked(words)
+            number = np.fromiter(map(model.common.get, distinct, repeat(-1)), np.int64, len(distinct))[codes]
+            chances, own = mixed_scores(model, encoder, codes, distinct, bounds, number)
             common = number >= 0
             rare = np.concatenate([[0], np.cumsum(~common)])[bounds].astype(np.int32)
             travelling = pa.StructArray.from_arrays(
-                [pa.array(distinct, pa.binary()).take(pa.array(codes[~common])), pa.array(own)], names=["word", "own"]
+                [words.cast(pa.binary()).take(pa.array(codes[~common])), pa.array(own)], names=["word", "own"]
             )
             ends = np.log10(model.texts + 0.5) - base
             tokens = np.diff(bounds) + 1

@@ -15,6 +15,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +139,28 @@ class SubwordEncoder:
         """Ids of each word as it stands after a space, as little-endian unsigned 32-bit integers."""
         return self._piece_ids([" " + w for w in distinct])
 
+    def joined_word_ids(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after the other, each as it stands after a space, and how many each has.
+
+        Nothing is remembered: for words that are mostly new this is several times faster.
+        """
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(distinct), NEW_PIECES):
+            words = distinct[start : start + NEW_PIECES]
+            text = " " + " ".join(words)
+            # White space inside a word could join the space after it.
+            if len(text.split()) == len(words):
+                found = np.array(self._encode_texts([text])[0], np.uint32)
+                opening = np.flatnonzero(self.opens_word[found])
+                if len(opening) == len(words):
+                    ids.append(found)
+                    lengths.append(np.diff(opening, append=len(found)))
+                    continue
+            pieces = self._encode_texts([" " + w for w in words])
+            ids.append(np.fromiter(chain.from_iterable(pieces), np.uint32))
+            lengths.append(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _encode_group(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined = pa.array(texts, pa.large_string())
         edges = np.frombuffer(joined.buffers()[1], np.int64, len(texts) + 1)

@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 # Characters of text handled at a time; bounds the words held in memory.
 GROUP_CHARS = 2_000_000
 
+WHITE_SPACE = b" \t\n\v\f\r"
+# For ``bytes.translate``: one for each byte of white space.
+_SPACE = bytes(b in WHITE_SPACE for b in range(256))
+
 
 def row_schema(rows: DataFrame, added: str) -> T.StructType:
     """The column ``row`` of ``rows``, whatever its fields are named, and the columns ``added``."""
@@ -64,6 +68,25 @@ def word_codes(words: list[list]) -> tuple[np.ndarray, list, np.ndarray]:
     return coded.indices.to_numpy(zero_copy_only=False), unpacked(coded.dictionary), bounds
 
 
+def lower_word_codes(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """``word_codes`` of the texts' words between ASCII white space, with A-Z in lower case.
+
+    The distinct words stay an Arrow array. No word becomes an object of its own,
+    which takes a third of the time.
+    """
+    data = [t.encode() for t in texts]
+    # With white space at both ends, words start and stop in turns.
+    joined = b" ".join([b"", *data, b""]).lower()
+    space = np.frombuffer(joined.translate(_SPACE), bool)
+    turns = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, stops = turns[::2], turns[1::2]
+    offsets = np.append(0, np.cumsum(stops - starts))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, WHITE_SPACE))]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    edges = np.append(0, np.cumsum(np.fromiter(map(len, data), np.int64, len(data)) + 1))
+    return coded.indices.to_numpy(), coded.dictionary, np.searchsorted(starts, edges + 1)
+
+
 def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values[bounds[i]:bounds[i+1]]`` for each i, zero for empty segments."""
     out = np.zeros((len(bounds) - 1, *values.shape[1:]), np.float64)

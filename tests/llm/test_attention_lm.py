@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.llm import attention_lm as lm
 from arenalytics.llm.subwords import RANK_FILE, vocabulary_path
+from arenalytics.llm.words import lower_word_codes
 from texts import SYLLABLES, frame, odd_texts
 
 
@@ -55,6 +56,26 @@ def test_what_may_follow_adds_up_to_one_and_only_the_past_counts():
     assert np.allclose(whole[:49], part[:49], atol=1e-5)
 
 
+def test_scores_stay_finite_with_large_weights():
+    model, rng = small_model()
+    for name in ("embed", "out"):
+        model.weights[name] *= 40
+    symbols = np.concatenate([[7], rng.integers(0, 6, 70)])
+    assert all(np.isfinite(s).all() for s in model.score(symbols, np.array([71])))
+    assert np.isfinite(model.gradient_sums(np.append(symbols, 6), np.array([72]))).all()
+
+
+def test_words_found_column_wise_are_those_of_each_text():
+    texts = [t or "" for t in odd_texts()] + ["", " \t", "A\x1cb \x85c  D", " \u00c9a\u00a0 b", "a"]
+    codes, distinct, bounds = lower_word_codes(texts)
+    words = [distinct[int(c)].as_py() for c in codes]
+    assert [words[a:b] for a, b in zip(bounds, bounds[1:])] == [lm.text_words(t) for t in texts]
+    encoder = lm.SubwordEncoder(vocabulary_path(RANK_FILE))
+    ids, lengths = lm._ids(encoder, words)
+    alone = encoder.word_ids([w.decode() for w in words])
+    assert ids.astype("<u4").tobytes() == b"".join(alone) and (4 * lengths).tolist() == list(map(len, alone))
+
+
 def test_every_position_is_scored_once():
     lengths = np.array([1, 31, 32, 33, 100])
     places, inside = lm.windows(lengths)
