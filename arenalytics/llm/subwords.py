@@ -15,7 +15,6 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +141,7 @@ class SubwordEncoder:
     def joined_word_ids(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after the other, each as it stands after a space, and how many each has.
 
-        Nothing is remembered: for words that are mostly new this is several times faster.
+        Words are encoded together and not remembered, which is several times faster if most are new.
         """
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for start in range(0, len(distinct), NEW_PIECES):
@@ -156,9 +155,9 @@ class SubwordEncoder:
                     ids.append(found)
                     lengths.append(np.diff(opening, append=len(found)))
                     continue
-            pieces = self._encode_texts([" " + w for w in words])
-            ids.append(np.fromiter(chain.from_iterable(pieces), np.uint32))
-            lengths.append(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+            pieces = self.word_ids(words)
+            ids.append(np.frombuffer(b"".join(pieces), np.uint32))
+            lengths.append(np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4)
         return np.concatenate(ids), np.concatenate(lengths)
 
     def _encode_group(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -72,8 +72,8 @@ def test_words_found_column_wise_are_those_of_each_text():
     assert [words[a:b] for a, b in zip(bounds, bounds[1:])] == [lm.text_words(t) for t in texts]
     encoder = lm.SubwordEncoder(vocabulary_path(RANK_FILE))
     ids, lengths = lm._ids(encoder, words)
-    alone = encoder.word_ids([w.decode() for w in words])
-    assert ids.astype("<u4").tobytes() == b"".join(alone) and (4 * lengths).tolist() == list(map(len, alone))
+    alone = encoder.encode([" " + w.decode() for w in words])
+    assert ids.tolist() == alone[0].tolist() and lengths.tolist() == alone[1].tolist()
 
 
 def test_every_position_is_scored_once():
